@@ -119,3 +119,16 @@ def final_click_blacklist(blacklist: DataFrame, bans: DataFrame) -> DataFrame:
     banned = (bans.join(blacklist.select("userid"), "userid", "left_anti")
               .select("userid", F.lit("banned").alias("source")))
     return stored.unionByName(banned)
+
+
+def flag_accepted(clicks: DataFrame, blacklist: DataFrame, bans: DataFrame,
+                  batch_ms: int = DEFAULT_BATCH_MS) -> DataFrame:
+    """Every click with its batch and an ``accepted`` flag, for reports
+    that need both the valid and the accepted volume in one pass."""
+    listed = (blacklist.select("userid").where(F.col("userid").isNotNull()).distinct()
+              .withColumn("listed", F.lit(True)))
+    joined = (with_batch(clicks, batch_ms).join(listed, "userid", "left")
+              .join(bans.select("userid", "ban_batch"), "userid", "left"))
+    accepted = (F.col("listed").isNull()
+                & (F.col("ban_batch").isNull() | (F.col("batch") <= F.col("ban_batch"))))
+    return joined.withColumn("accepted", accepted).drop("listed", "ban_batch")

@@ -1,0 +1,65 @@
+"""Bounded-memory summaries: heavy hitters by Misra-Gries.
+
+Each partition keeps at most ``k`` counters while it reads its rows in
+Arrow batches.  Summaries merge by adding counters and subtracting the
+(k+1)-th largest value (Agarwal et al., "Mergeable summaries", 2012), so a
+count is underestimated by at most n / (k + 1) over the whole input.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def _reduce(counts: pd.Series, k: int) -> pd.Series:
+    if len(counts) <= k:
+        return counts
+    cut = counts.nlargest(k + 1).iloc[-1]
+    counts = counts - cut
+    return counts[counts > 0]
+
+
+def _summaries(column: str, k: int):
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="int64")
+        total = 0
+        for batch in batches:
+            values = batch[column]
+            total += len(values)
+            summary = _reduce(summary.add(values.value_counts(dropna=True), fill_value=0), k)
+        out = pd.DataFrame({"item": summary.index.astype(object),
+                            "n": summary.values.astype("int64"),
+                            "is_total": False})
+        yield pd.concat([out, pd.DataFrame({"item": [None], "n": [total], "is_total": [True]})])
+    return summarize
+
+
+def heavy_hitters(df: DataFrame, column: str, share: float, k: int = 1999) -> DataFrame:
+    """Items of ``column`` holding at least ``share`` of the rows.
+
+    Returns (item, count_est, n): every item with a true share >= ``share``
+    is reported, none below ``share - 1/(k+1)``, and count_est is within
+    n/(k+1) below the true count.  One pass; each task holds at most ``k``
+    counters plus one Arrow batch.
+    """
+    partial = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
+        _summaries(column, k), "item string, n bigint, is_total boolean")
+    # Merge: at most k counters per task plus one total row, so the merged
+    # table is bounded by (k + 1) x tasks rows and fits one final task.
+    merged = partial.groupBy("is_total", "item").agg(F.sum("n").alias("n"))
+    whole = Window.partitionBy()
+    ranked = merged.withColumn(
+        "r", F.row_number().over(Window.orderBy(F.col("is_total"), F.desc("n"), "item")))
+    n_rows = F.sum(F.when(F.col("is_total"), F.col("n"))).over(whole)
+    cut = F.coalesce(F.max(F.when(F.col("r") == k + 1, F.col("n"))).over(whole), F.lit(0))
+    adjusted = (ranked.withColumn("n_rows", n_rows).withColumn("cut", cut)
+                .where(~F.col("is_total"))
+                .withColumn("count_est", F.col("n") - F.col("cut")))
+    floor = F.lit(share - 1.0 / (k + 1))
+    return (adjusted.where((F.col("count_est") > 0)
+                           & (F.col("count_est") >= floor * F.col("n_rows")))
+            .select("item", "count_est", F.col("n_rows").alias("n")))
