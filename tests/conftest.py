@@ -29,8 +29,9 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
     })
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="adpulse-state-"))
+    if not session.conf.get("spark.checkpoint.dir", None) and \
+            not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="adpulse-state-"))
     yield session
 
 
