@@ -61,6 +61,20 @@ def _crossings(key_batches: DataFrame, threshold: int) -> DataFrame:
             .select("userid", "batch"))
 
 
+def _new_bans(kept: DataFrame, base_counts: DataFrame, threshold: int) -> DataFrame:
+    """(userid, ban_batch) from clicks (with dt and batch) of users not yet
+    banned, with counters starting at ``base_counts`` (dt, userid, adid,
+    clicks)."""
+    # Pre-aggregate to one row per (key, batch) before the ranking shuffle.
+    per_batch = kept.groupBy(*USER_KEY, "batch").agg(F.count(F.lit(1)).alias("n"))
+    base = (base_counts.groupBy(*USER_KEY)
+            .agg(F.sum(F.coalesce(F.col("clicks"), F.lit(0))).alias("base")))
+    with_base = (per_batch.join(base, USER_KEY, "left")
+                 .withColumn("base", F.coalesce(F.col("base"), F.lit(0))))
+    return (_crossings(with_base, threshold)
+            .groupBy("userid").agg(F.min("batch").alias("ban_batch")))
+
+
 def dynamic_blacklist(clicks: DataFrame, blacklist: DataFrame, stored_counts: DataFrame,
                       threshold: int = DEFAULT_THRESHOLD,
                       batch_ms: int = DEFAULT_BATCH_MS) -> DataFrame:
@@ -71,14 +85,29 @@ def dynamic_blacklist(clicks: DataFrame, blacklist: DataFrame, stored_counts: Da
     stored before the log.
     """
     kept = with_batch(with_time_keys(drop_blacklisted(clicks, blacklist)), batch_ms)
-    # Pre-aggregate to one row per (key, batch) before the ranking shuffle.
-    per_batch = kept.groupBy(*USER_KEY, "batch").agg(F.count(F.lit(1)).alias("n"))
-    stored = (stored_counts.groupBy(*USER_KEY)
-              .agg(F.sum(F.coalesce(F.col("clicks"), F.lit(0))).alias("base")))
-    with_base = (per_batch.join(stored, USER_KEY, "left")
-                 .withColumn("base", F.coalesce(F.col("base"), F.lit(0))))
-    return (_crossings(with_base, threshold)
-            .groupBy("userid").agg(F.min("batch").alias("ban_batch")))
+    return _new_bans(kept, stored_counts, threshold)
+
+
+def monitor_step(clicks: DataFrame, blacklist: DataFrame, base_counts: DataFrame,
+                 prior_bans: DataFrame, threshold: int = DEFAULT_THRESHOLD,
+                 batch_ms: int = DEFAULT_BATCH_MS) -> tuple[DataFrame, DataFrame]:
+    """One step of the monitor over a slice of the log.
+
+    ``base_counts`` are the counters before the slice (stored values plus
+    earlier accepted clicks, several rows per key allowed) and
+    ``prior_bans`` the bans made before it.  Returns (accepted clicks with
+    dt, hm and batch; new bans).  Over the whole log with no prior state it
+    equals the batch form.
+    """
+    timed = with_batch(with_time_keys(drop_blacklisted(clicks, blacklist)), batch_ms)
+    kept = (timed.join(prior_bans.select("userid", F.col("ban_batch").alias("prior")),
+                       "userid", "left")
+            .where(F.col("prior").isNull() | (F.col("batch") <= F.col("prior"))))
+    bans = _new_bans(kept.where(F.col("prior").isNull()), base_counts, threshold)
+    accepted = (kept.join(bans, "userid", "left")
+                .where(F.col("ban_batch").isNull() | (F.col("batch") <= F.col("ban_batch")))
+                .drop("prior", "ban_batch"))
+    return accepted, bans
 
 
 def accepted_clicks(clicks: DataFrame, blacklist: DataFrame, bans: DataFrame,
