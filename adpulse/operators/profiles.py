@@ -40,14 +40,19 @@ def page_label_profiles(kv: DataFrame) -> DataFrame:
 
 
 def ad_ctr_values(kv: DataFrame) -> DataFrame:
-    """(ad_id, ctr): the first list element read as a finite decimal."""
+    """(ad_id, ctr): the first list element read as a finite decimal.
+
+    One row per ad: when an export repeats a key with different valid
+    rates, the lowest is kept.
+    """
     rows = kv.where(F.col("store_key").rlike(CTR_KEY))
     text = F.regexp_replace(F.get("store_values", 0), r"^\s+|\s+$", "")
     ctr = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
     out = rows.select(F.substring("store_key", 5, 1 << 30).try_cast("bigint").alias("ad_id"),
                       ctr.alias("ctr"))
     finite = ~F.isnan("ctr") & (F.abs("ctr") != F.lit(float("inf")))
-    return out.where(F.col("ad_id").isNotNull() & F.col("ctr").isNotNull() & finite)
+    return (out.where(F.col("ad_id").isNotNull() & F.col("ctr").isNotNull() & finite)
+            .groupBy("ad_id").agg(F.min("ctr").alias("ctr")))
 
 
 def request_blacklist_users(kv: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ requests with the whole catalog.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -91,3 +91,29 @@ def select_winner(labels: DataFrame, best: DataFrame) -> DataFrame:
                     (-F.col("w.neg_id")).alias("ad_id"),
                     F.col("w.url").alias("url"),
                     F.col("w.score").alias("score")))
+
+
+def labelled_candidates(labels: DataFrame, catalog: DataFrame) -> DataFrame:
+    """(request_id, ad_id): for requests with labels, every ad carrying one
+    of them (catalog labels trimmed on the right, case kept)."""
+    ad_labels = (catalog.where(F.col("label").isNotNull())
+                 .select("ad_id", F.rtrim("label").alias("label")).distinct())
+    return (labels.select("request_id", F.explode("labels").alias("label"))
+            .join(ad_labels, "label").select("request_id", "ad_id").distinct())
+
+
+def catalog_wide_requests(labels: DataFrame) -> DataFrame:
+    """(request_id): requests without labels, for which every ad is a
+    candidate.  Kept as a list of requests rather than expanded against
+    the catalog, which would multiply the two tables."""
+    return labels.where(F.size("labels") == 0).select("request_id")
+
+
+def rank_scored(candidates: DataFrame, scored: DataFrame) -> DataFrame:
+    """(request_id, ad_id, score, rank): scored candidates ranked per
+    request by score descending, ties to the lower ad_id."""
+    order = Window.partitionBy("request_id").orderBy(F.desc("score"), "ad_id")
+    return (candidates.join(scored.select("ad_id", "score"), "ad_id")
+            .withColumn("rank", F.row_number().over(order))
+            .select("request_id", "ad_id", "score", "rank"))
+

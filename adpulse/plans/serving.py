@@ -212,11 +212,12 @@ WHERE rtrim(v, ' ') <> ''
 """
 
 AD_CTR_VALUES_SQL = r"""
-SELECT TRY_CAST(substr(store_key, 5) AS BIGINT) AS ad_id, CAST(t AS DOUBLE) AS ctr
+SELECT TRY_CAST(substr(store_key, 5) AS BIGINT) AS ad_id, min(CAST(t AS DOUBLE)) AS ctr
 FROM (SELECT store_key, regexp_replace(store_values[1], '^\s+|\s+$', '', 'g') AS t
       FROM kv_dump WHERE regexp_full_match(store_key, 'ctr:[0-9]+'))
 WHERE regexp_full_match(t, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
   AND isfinite(CAST(t AS DOUBLE)) AND TRY_CAST(substr(store_key, 5) AS BIGINT) IS NOT NULL
+GROUP BY 1
 """
 
 REQUEST_BLACKLIST_USERS_SQL = """
