@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adpulse.operators import blacklist as B
 from adpulse.operators import clicks as K
+from adpulse.session import materialize
 from adpulse.sources.tables import read_table
 
 
@@ -59,17 +60,24 @@ def detect_click_fraud(spark: SparkSession, base: str,
     return counts.where(F.col("clicks") >= threshold).select("userid").distinct()
 
 
+def monitor_clicks_input(spark: SparkSession, base: str) -> DataFrame:
+    """Parsed, de-duplicated clicks, materialized once: the ban loop and the
+    accepted-click filter both read them."""
+    return materialize(_clicks(spark, base))
+
+
 def dynamic_blacklist(spark: SparkSession, base: str,
                       threshold: int = B.DEFAULT_THRESHOLD,
                       batch_ms: int = B.DEFAULT_BATCH_MS) -> DataFrame:
-    return B.dynamic_blacklist(_clicks(spark, base), read_table(spark, base, "black_list"),
+    return B.dynamic_blacklist(monitor_clicks_input(spark, base),
+                               read_table(spark, base, "black_list"),
                                read_table(spark, base, "user_ad_count"), threshold, batch_ms)
 
 
 def accepted(spark: SparkSession, base: str, threshold: int = B.DEFAULT_THRESHOLD,
              batch_ms: int = B.DEFAULT_BATCH_MS) -> DataFrame:
     """Accepted clicks (with batch) of the monitor over the whole log."""
-    clicks = _clicks(spark, base)
+    clicks = monitor_clicks_input(spark, base)
     blacklist = read_table(spark, base, "black_list")
     bans = B.dynamic_blacklist(clicks, blacklist, read_table(spark, base, "user_ad_count"),
                                threshold, batch_ms)

@@ -15,6 +15,7 @@ from adpulse.operators import sketches
 from adpulse.operators import trends as T
 from adpulse.plans.clicks import (ACCEPTED_TIMED_CLICKS_SQL, PARSED_CLICKS_SQL,
                                   TIMED_CLICKS_SQL, accepted)
+from adpulse.session import materialize
 from adpulse.sources.tables import read_table
 
 # End of the log's arrival span; the default "now" of the trend reports.
@@ -69,7 +70,7 @@ def top_ads_per_city_day(spark: SparkSession, base: str) -> DataFrame:
 
 
 def hourly_click_volume(spark: SparkSession, base: str) -> DataFrame:
-    clicks = _clicks(spark, base)
+    clicks = materialize(_clicks(spark, base))
     blacklist = read_table(spark, base, "black_list")
     bans = B.dynamic_blacklist(clicks, blacklist, read_table(spark, base, "user_ad_count"))
     return R.hourly_click_volume(B.flag_accepted(clicks, blacklist, bans))

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC rendering of timestamps, adaptive
 # execution (runtime coalescing, skew-join splitting, broadcast conversion
@@ -62,3 +63,18 @@ def state_path(spark: SparkSession, job: str, *keys: str) -> str:
     """
     digest = hashlib.sha1("\x00".join(keys).encode("utf-8")).hexdigest()[:16]
     return os.path.join(checkpoint_root(spark), "adpulse", job, digest)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and
+    read it back, cutting its lineage.
+
+    Used where a job reads the same derived table several times (the parsed
+    click log feeds both the ban loop and the accepted-click filter), so the
+    raw input is scanned and shuffled once; a lost executor re-reads the
+    checkpoint instead of recomputing from the raw log.
+    """
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_root(spark), "adpulse", "materialized", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
