@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -48,18 +48,16 @@ def heavy_hitters(df: DataFrame, column: str, share: float, k: int = 1999) -> Da
     """
     partial = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
         _summaries(column, k), "item string, n bigint, is_total boolean")
-    # Merge: at most k counters per task plus one total row, so the merged
-    # table is bounded by (k + 1) x tasks rows and fits one final task.
-    merged = partial.groupBy("is_total", "item").agg(F.sum("n").alias("n"))
-    whole = Window.partitionBy()
-    ranked = merged.withColumn(
-        "r", F.row_number().over(Window.orderBy(F.col("is_total"), F.desc("n"), "item")))
-    n_rows = F.sum(F.when(F.col("is_total"), F.col("n"))).over(whole)
-    cut = F.coalesce(F.max(F.when(F.col("r") == k + 1, F.col("n"))).over(whole), F.lit(0))
-    adjusted = (ranked.withColumn("n_rows", n_rows).withColumn("cut", cut)
-                .where(~F.col("is_total"))
-                .withColumn("count_est", F.col("n") - F.col("cut")))
+    # Merge: counters add up per item (a distributed aggregate); the cut is
+    # the (k+1)-th largest merged counter, found by a top-(k+1) that keeps
+    # k+1 rows per partition before its final step; both the cut and the
+    # row total enter the filter as scalar subqueries.
+    counters = (partial.where(~F.col("is_total")).groupBy("item")
+                .agg(F.sum("n").alias("n")))
+    n_rows = partial.where(F.col("is_total")).agg(F.sum("n")).scalar()
+    top = counters.orderBy(F.desc("n"), "item").limit(k + 1)
+    cut = top.agg(F.when(F.count(F.lit(1)) > k, F.min("n")).otherwise(F.lit(0))).scalar()
+    estimate = F.col("n") - cut
     floor = F.lit(share - 1.0 / (k + 1))
-    return (adjusted.where((F.col("count_est") > 0)
-                           & (F.col("count_est") >= floor * F.col("n_rows")))
-            .select("item", "count_est", F.col("n_rows").alias("n")))
+    return (counters.where((estimate > 0) & (estimate >= floor * n_rows))
+            .select("item", estimate.alias("count_est"), n_rows.alias("n")))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,18 +42,22 @@ def build_session(app_name: str = "adpulse", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for state, from ``spark.checkpoint.dir``.
 
-    Raises when the setting is absent: state written to a local folder would
-    be lost with its executor.
+    When the setting is absent and Spark runs in local mode (one machine,
+    as in tests), a fresh folder is created for the session.  On a cluster
+    an absent setting raises: state written to one machine's disk would be
+    lost with it.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if root:
+        return root
+    if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
             "(for example an HDFS or object-store folder) before running "
             "jobs that keep state")
-    return root
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="adpulse-state-"))
+    return sc.getCheckpointDir()
 
 
 def state_path(spark: SparkSession, job: str, *keys: str) -> str:
