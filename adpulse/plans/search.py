@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from adpulse.operators import search as S
 from adpulse.operators.reports import approx_distinct
-from adpulse.session import state_path
-from adpulse.sources.tables import read_table, table_path
+from adpulse.session import run_path
+from adpulse.sources.tables import read_table
 
 INDEX_COLUMNS = {
     "documents": ["path", "line_no", "url", "dl"],
@@ -115,13 +115,9 @@ def index_keyword_lines(spark: SparkSession, lines: DataFrame, index_dir: str,
     write_index(spark, docs, postings, index_dir, mode)
 
 
-def index_dir_for(spark: SparkSession, base: str) -> str:
-    return state_path(spark, "keyword_index", table_path(base, "keyword_lines"))
-
-
 def ensure_index(spark: SparkSession, base: str) -> str:
-    """Build (or rebuild) the index of ``base``'s keyword lines."""
-    index_dir = index_dir_for(spark, base)
+    """Build the index of ``base``'s keyword lines in a new folder."""
+    index_dir = run_path(spark, "keyword_index")
     index_keyword_lines(spark, read_table(spark, base, "keyword_lines"), index_dir)
     return index_dir
 
@@ -133,7 +129,7 @@ def index_corpus(spark: SparkSession, base: str) -> DataFrame:
 
 def append_to_index(spark: SparkSession, base: str) -> DataFrame:
     """Indexes the keyword lines, appends them again, returns the postings."""
-    index_dir = index_dir_for(spark, base) + "-append"
+    index_dir = run_path(spark, "keyword_index")
     lines = read_table(spark, base, "keyword_lines")
     index_keyword_lines(spark, lines, index_dir)
     index_keyword_lines(spark, lines, index_dir, mode="append")

@@ -12,9 +12,9 @@ from adpulse.operators import limits as L
 from adpulse.operators import profiles as Pr
 from adpulse.operators import targeting as T
 from adpulse.plans import clicks as click_plans
-from adpulse.session import state_path
+from adpulse.session import run_path
 from adpulse.sources.sinks import write_table
-from adpulse.sources.tables import read_table, table_path
+from adpulse.sources.tables import read_table
 
 
 def _kv(spark: SparkSession, base: str) -> DataFrame:
@@ -48,7 +48,7 @@ def save_profiles(spark: SparkSession, base: str, out: str) -> None:
 
 def load_profiles(spark: SparkSession, base: str) -> DataFrame:
     """Writes the profile tables, then returns them as one long table."""
-    out = state_path(spark, "profiles", table_path(base, "kv_dump"))
+    out = run_path(spark, "profiles")
     save_profiles(spark, base, out)
     null_s, null_d = F.lit(None).cast("string"), F.lit(None).cast("double")
     read = spark.read.parquet
@@ -144,7 +144,7 @@ def serve_ads_job(spark: SparkSession, base: str, out: str) -> None:
 
 def serve_ads(spark: SparkSession, base: str) -> DataFrame:
     """Runs the ad request job and returns its decisions."""
-    out = state_path(spark, "serve_ads", base)
+    out = run_path(spark, "serve_ads")
     serve_ads_job(spark, base, out)
     return spark.read.parquet(os.path.join(out, "decisions"))
 

@@ -1,9 +1,11 @@
 """Streaming jobs run over the stored logs as streams.
 
-Each function starts the job over the log table with an ``availableNow``
-trigger, waits until it has consumed all input and returns its result
-table.  State and checkpoints live under ``spark.checkpoint.dir``; running
-a function again resumes from that state, so the result stays the same.
+Each function replays the whole log table through the job with an
+``availableNow`` trigger, waits until it has consumed all input and returns
+its result table.  Each run keeps its checkpoint and state in a new folder
+under ``spark.checkpoint.dir``; a long-running deployment calls the
+``start_*`` functions of ``adpulse.streaming`` with one fixed folder, from
+which it resumes after a stop.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from adpulse.operators import profiles as Pr
 from adpulse.plans.clicks import TIMED_CLICKS_SQL
 from adpulse.plans import search as search_plans
 from adpulse.plans import serving as serving_plans
-from adpulse.session import state_path
+from adpulse.session import run_path
 from adpulse.sources.tables import read_table, table_path
 from adpulse.streaming import clicks as SC
 from adpulse.streaming import requests as SR
@@ -26,7 +28,7 @@ def _run(query) -> None:
 
 def land_click_stream(spark: SparkSession, base: str) -> DataFrame:
     source = table_path(base, "click_log")
-    state = state_path(spark, "land_click_stream", source)
+    state = run_path(spark, "land_click_stream")
     _run(SC.start_land_click_stream(spark, source, state))
     return SC.landed_records(spark, state)
 
@@ -34,7 +36,7 @@ def land_click_stream(spark: SparkSession, base: str) -> DataFrame:
 def running_geo_totals(spark: SparkSession, base: str) -> DataFrame:
     source = table_path(base, "click_log")
     stored = read_table(spark, base, "area_city_ad_count")
-    state = state_path(spark, "running_geo_totals", source)
+    state = run_path(spark, "running_geo_totals")
     _run(SC.start_running_geo_totals(spark, source, stored, state))
     return SC.current_totals(spark, stored, state + "/geo_totals", SC.B.GEO_KEY)
 
@@ -44,7 +46,7 @@ def _monitor(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     blacklist = read_table(spark, base, "black_list")
     stored_user = read_table(spark, base, "user_ad_count")
     stored_geo = read_table(spark, base, "area_city_ad_count")
-    state = state_path(spark, "monitor_clicks", base)
+    state = run_path(spark, "monitor_clicks")
     _run(SC.start_monitor_clicks(spark, source, blacklist, stored_user, stored_geo, state))
     return SC.monitor_outputs(spark, state, blacklist, stored_user, stored_geo)
 
@@ -56,7 +58,7 @@ def monitor_clicks(spark: SparkSession, base: str) -> DataFrame:
 
 def live_ad_trend(spark: SparkSession, base: str) -> DataFrame:
     source = table_path(base, "click_log")
-    state = state_path(spark, "live_ad_trend", source)
+    state = run_path(spark, "live_ad_trend")
     _run(SC.start_live_ad_trend(spark, source, state))
     return SC.latest_trend(spark, state)
 
@@ -67,14 +69,14 @@ def _request_blacklist(spark: SparkSession, base: str) -> DataFrame:
 
 def limit_requests_stream(spark: SparkSession, base: str) -> DataFrame:
     source = table_path(base, "ad_requests")
-    state = state_path(spark, "limit_requests_stream", source)
+    state = run_path(spark, "limit_requests_stream")
     _run(SR.start_limit_requests_stream(spark, source, _request_blacklist(spark, base), state))
     return SR.limited_outcomes(spark, state)
 
 
 def serve_ads_stream(spark: SparkSession, base: str) -> DataFrame:
     source = table_path(base, "ad_requests")
-    state = state_path(spark, "serve_ads_stream", base)
+    state = run_path(spark, "serve_ads_stream")
     kv = read_table(spark, base, "kv_dump")
     _run(SR.start_serve_ads_stream(
         spark, source, Pr.request_blacklist_users(kv), Pr.user_label_profiles(kv),
@@ -85,7 +87,7 @@ def serve_ads_stream(spark: SparkSession, base: str) -> DataFrame:
 def search_stream(spark: SparkSession, base: str) -> DataFrame:
     source = table_path(base, "search_log")
     index = search_plans.read_index(spark, search_plans.ensure_index(spark, base))
-    state = state_path(spark, "search_stream", base)
+    state = run_path(spark, "search_stream")
     _run(SR.start_search_stream(spark, source, index, state))
     return SR.search_answers(spark, state)
 

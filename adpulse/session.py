@@ -8,7 +8,6 @@ machine-local temporary folder.
 
 from __future__ import annotations
 
-import hashlib
 import os
 import tempfile
 import uuid
@@ -60,14 +59,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def state_path(spark: SparkSession, job: str, *keys: str) -> str:
-    """A per-job folder under the shared state root.
+def run_path(spark: SparkSession, job: str) -> str:
+    """A new folder for one run of ``job`` under the shared state root.
 
-    ``keys`` (usually the input paths) are hashed into the folder name so
-    that the same job over the same input resumes from its own state.
+    Runs that must start from empty state (a whole-log replay) take a new
+    folder each time; a long-running job that resumes passes its own fixed
+    folder instead.
     """
-    digest = hashlib.sha1("\x00".join(keys).encode("utf-8")).hexdigest()[:16]
-    return os.path.join(checkpoint_root(spark), "adpulse", job, digest)
+    return os.path.join(checkpoint_root(spark), "adpulse", "runs", job, uuid.uuid4().hex)
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -39,6 +39,8 @@ def _split(base: str, table: str, order_col: str, out: str, parts: int, align_ms
                 end -= 1
         path = os.path.join(out, f"part-{i}.parquet")
         pq.write_table(t.slice(start, end - start), path)
+        # The file source takes files in modification-time order.
+        os.utime(path, (1_700_000_000 + 60 * i, 1_700_000_000 + 60 * i))
         files.append(path)
         start = end
     return files
