@@ -67,7 +67,7 @@ def _rewrite_totals(spark: SparkSession, stored: DataFrame, deltas: BatchTable,
     delta = (deltas.read().where(F.col("dt").isin(days) & (F.col(BATCH_ID) <= through))
              .drop(BATCH_ID))
     totals = B.add_counts(stored.where(F.col("dt").isin(days)), delta, keys)
-    (totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (totals.hint("rebalance", "dt").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("dt").parquet(path))
 
 
@@ -174,9 +174,11 @@ def start_monitor_clicks(spark: SparkSession, source: str, blacklist: DataFrame,
     slot_of = F.floor(F.col("batch") / SLOT_BATCHES).cast("bigint")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # Every intermediate read twice or more is persisted for the
+        # micro-batch and released at its end.
         records = land(batch, batch_id, st.landed).drop("arrival_day").persist()
         st.rejects.write(K.reject_click_lines(records), batch_id)
-        clicks = K.parse_clicks(records)
+        clicks = K.parse_clicks(records).persist()
         touched = C.utc_day(F.col("ts_ms"))
         days = [r[0] for r in clicks.select(touched).distinct().collect()]
         prior_counts = (st.user_deltas.read(before=batch_id).where(F.col("dt").isin(days))
@@ -185,6 +187,7 @@ def start_monitor_clicks(spark: SparkSession, source: str, blacklist: DataFrame,
             .unionByName(prior_counts)
         prior_bans = st.bans.read(before=batch_id).drop(BATCH_ID)
         accepted, bans = B.monitor_step(clicks, blacklist, base, prior_bans, threshold, batch_ms)
+        bans = bans.persist()
         accepted = accepted.persist()
         st.bans.write(bans, batch_id)
         st.user_deltas.write(B.count_by(accepted, B.USER_KEY), batch_id)
@@ -202,8 +205,8 @@ def start_monitor_clicks(spark: SparkSession, source: str, blacklist: DataFrame,
             st.trends.write(trend, batch_id)
             if show_trend:
                 st.trends.read(batch=batch_id).show(10, truncate=False)
-        accepted.unpersist()
-        records.unpersist()
+        for df in (accepted, bans, clicks, records):
+            df.unpersist()
 
     stream = read_stream(spark, source, "click_log", max_files_per_trigger=max_files_per_trigger)
     return _start(stream, handle, os.path.join(state, "checkpoint"),

@@ -68,8 +68,12 @@ class BatchTable:
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         cols = [f.name for f in self.schema.fields]
-        (df.select(*cols).withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        out = df.select(*cols).withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
+        if self.partition_by:
+            # Few files per partition value; adaptive execution still splits
+            # a large value (a busy day) into files of the advisory size.
+            out = out.hint("rebalance", *self.partition_by)
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*self.partition_by, BATCH_ID).parquet(self.path))
 
     def exists(self) -> bool:
