@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from adpulse.operators import feedback as Fb
 from adpulse.operators import profiles as Pr
+from adpulse.operators.clicks import with_time_keys
 from adpulse.plans import clicks as click_plans
 from adpulse.plans import serving
 from adpulse.plans.reports import LOG_END
@@ -49,3 +50,40 @@ def realtime_user_targeting(spark: SparkSession, base: str, as_of: datetime = LO
     return (inferred.join(known, ["userid", "label"], "left")
             .select("userid", "label", "clicks", "weight", "share",
                     F.coalesce(F.col("in_profile"), F.lit(False)).alias("in_profile")))
+
+
+def ad_click_through_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Per (day, ad_id): impressions served by the request job, accepted
+    clicks on the ad by event day, and their ratio (null without
+    impressions).  Both sides are aggregated per (day, ad) before the join."""
+    requests = read_table(spark, base, "ad_requests").select(
+        "request_id", F.date_format("req_ts", "yyyy-MM-dd").alias("day"))
+    impressions = (serving.decide(spark, base).where(F.col("status") == "ok")
+                   .join(requests, "request_id")
+                   .groupBy("day", "ad_id").agg(F.count(F.lit(1)).alias("impressions")))
+    clicks = (with_time_keys(click_plans.accepted(spark, base))
+              .select(F.col("dt").alias("day"), F.col("adid").try_cast("bigint").alias("ad_id"))
+              .where(F.col("ad_id").isNotNull())
+              .groupBy("day", "ad_id").agg(F.count(F.lit(1)).alias("clicks")))
+    joined = impressions.join(clicks, ["day", "ad_id"], "full").fillna(
+        0, subset=["impressions", "clicks"])
+    ctr = F.when(F.col("impressions") > 0, F.col("clicks") / F.col("impressions"))
+    return joined.select("day", "ad_id", "impressions", "clicks", ctr.alias("ctr"))
+
+
+# Reference SQL (DuckDB).
+
+AD_CLICK_THROUGH_DAILY_SQL = f"""
+WITH imp AS (
+  SELECT strftime(r.req_ts, '%Y-%m-%d') AS day, d.ad_id, count(*) AS impressions
+  FROM ({serving.SERVED_DECISIONS_SQL}) d JOIN ad_requests r USING (request_id)
+  WHERE d.status = 'ok' GROUP BY ALL
+), clk AS (
+  SELECT dt AS day, TRY_CAST(adid AS BIGINT) AS ad_id, count(*) AS clicks
+  FROM ({click_plans.ACCEPTED_TIMED_CLICKS_SQL})
+  WHERE TRY_CAST(adid AS BIGINT) IS NOT NULL GROUP BY ALL
+)
+SELECT day, ad_id, coalesce(impressions, 0) AS impressions, coalesce(clicks, 0) AS clicks,
+       CASE WHEN coalesce(impressions, 0) > 0 THEN coalesce(clicks, 0) / impressions END AS ctr
+FROM imp FULL JOIN clk USING (day, ad_id)
+"""

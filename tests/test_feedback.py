@@ -42,3 +42,10 @@ def test_feedback_jobs_over_tables(spark, folder):
     assert len({r.ad_id for r in ctr}) == len(ctr)
     labels = P.realtime_user_targeting(spark, base).collect()
     assert all(r.share >= 0.2 and r.weight >= 1.0 for r in labels)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_click_through_daily_matches_reference_sql(spark, folder):
+    from tests.conftest import assert_same, duck
+    base = data_dir(folder)
+    assert_same(P.ad_click_through_daily(spark, base), duck(base), P.AD_CLICK_THROUGH_DAILY_SQL)
