@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.operators import blacklist as B
 from adpulse.operators import clicks as K
-from adpulse.session import materialize
+from adpulse.session import materialize, run_path
+from adpulse.sources.sinks import write_table
 from adpulse.sources.tables import read_table
 
 
@@ -21,7 +24,10 @@ def parse_clicks(spark: SparkSession, base: str) -> DataFrame:
 
 
 def reject_click_lines(spark: SparkSession, base: str) -> DataFrame:
-    return K.reject_click_lines(read_table(spark, base, "click_log"))
+    """Writes the unparsable records to a quarantine table and returns it."""
+    quarantine = os.path.join(run_path(spark, "click_quarantine"), "rejects")
+    write_table(K.reject_click_lines(read_table(spark, base, "click_log")), quarantine)
+    return spark.read.parquet(quarantine)
 
 
 def dedup_click_records(spark: SparkSession, base: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,8 @@ from adpulse.operators import sketches
 from adpulse.operators import trends as T
 from adpulse.plans.clicks import (ACCEPTED_TIMED_CLICKS_SQL, PARSED_CLICKS_SQL,
                                   TIMED_CLICKS_SQL, accepted)
-from adpulse.session import materialize
+from adpulse.session import materialize, run_path
+from adpulse.sources.sinks import write_lines
 from adpulse.sources.tables import read_table
 
 # End of the log's arrival span; the default "now" of the trend reports.
@@ -104,8 +106,14 @@ def city_area_conflicts(spark: SparkSession, base: str) -> DataFrame:
     return R.city_area_conflicts(_clicks(spark, base))
 
 
-def publish_clicks(spark: SparkSession, base: str) -> DataFrame:
-    return R.publish_lines(_clicks(spark, base))
+def publish_clicks(spark: SparkSession, base: str, target: str | None = None,
+                   fmt: str = "text", options: dict[str, str] | None = None) -> DataFrame:
+    """Publishes the wire lines of the valid clicks (to a text folder by
+    default, or a topic with ``fmt="kafka"``) and returns (seq, value)."""
+    lines = materialize(R.publish_lines(_clicks(spark, base)))
+    write_lines(lines, target or os.path.join(run_path(spark, "published_clicks"), "lines"),
+                fmt, options)
+    return lines
 
 
 # Reference SQL (DuckDB).

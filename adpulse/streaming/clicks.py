@@ -39,13 +39,13 @@ PARTIALS = T.StructType([T.StructField("batch", T.LongType()),
                          T.StructField("hm", T.StringType()),
                          T.StructField("clicks", T.LongType()),
                          T.StructField("slot", T.LongType())])
+LATEST = T.StructType([T.StructField("batch", T.LongType())])
 TRENDS = T.StructType([T.StructField("as_of", T.TimestampType()),
                        T.StructField("adid", T.StringType()),
                        T.StructField("series", TREND_SERIES)])
 
-# Partial trend counts are partitioned by hour of arrival (this many
-# 3-second batches), so the trend reads only the one or two partitions its
-# two-minute window can touch.
+# Partial trend counts carry the hour of arrival (this many 3-second
+# batches) for readers that keep them by hour.
 SLOT_BATCHES = 1200
 
 
@@ -144,12 +144,38 @@ class MonitorState:
         self.bans = BatchTable(spark, os.path.join(state, "bans"), BANS)
         self.user_deltas = BatchTable(spark, os.path.join(state, "user_deltas"), USER_COUNTS, ("dt",))
         self.geo_deltas = BatchTable(spark, os.path.join(state, "geo_deltas"), GEO_COUNTS, ("dt",))
-        self.partials = BatchTable(spark, os.path.join(state, "trend_partials"), PARTIALS, ("slot",))
+        self.recent = BatchTable(spark, os.path.join(state, "trend_window"), PARTIALS)
+        self.latest = BatchTable(spark, os.path.join(state, "latest_batch"), LATEST)
         self.trends = BatchTable(spark, os.path.join(state, "trends"), TRENDS)
         self.user_totals = os.path.join(state, "user_totals")
         self.geo_totals = os.path.join(state, "geo_totals")
 
 
+def roll_recent(recent: BatchTable, latest: BatchTable, partial: DataFrame, batch_id: int,
+                batch_ms: int, length_ms: int = TREND_LENGTH_MS) -> int | None:
+    """Keep only the partial counts of the current trend window as state.
+
+    The window state of micro-batch ``batch_id`` is the previous
+    micro-batch's window state plus this micro-batch's partial counts,
+    trimmed to the window that ends with the latest arrival batch seen; it
+    is written as this micro-batch's partition, so a replay recomputes the
+    same rows from the same previous partition.  Returns the latest batch
+    (None before any click).
+    """
+    spark = partial.sparkSession
+    seen = latest.read(batch=batch_id - 1).select("batch").unionByName(partial.select("batch"))
+    last = seen.agg(F.max("batch")).first()[0]
+    if last is None:
+        return None
+    latest.write(spark.createDataFrame([(last,)], "batch bigint"), batch_id)
+    first = ((last + 1) * batch_ms - length_ms) // batch_ms
+    window = (recent.read(batch=batch_id - 1).drop(BATCH_ID).unionByName(partial)
+              .where(F.col("batch") >= first)
+              .groupBy("batch", "adid", "hm", "slot").agg(F.sum("clicks").alias("clicks")))
+    recent.write(window, batch_id)
+    return last
+
+
 def recent_trend(partials: DataFrame, last_batch: int, batch_ms: int,
                  length_ms: int = TREND_LENGTH_MS) -> DataFrame:
     """(as_of, adid, series) from per-batch partial counts, as of the end
@@ -196,12 +222,9 @@ def start_monitor_clicks(spark: SparkSession, source: str, blacklist: DataFrame,
         _rewrite_totals(spark, stored_geo, st.geo_deltas, B.GEO_KEY, days, batch_id, st.geo_totals)
         partial = (accepted.groupBy("batch", "adid", "hm").agg(F.count(F.lit(1)).alias("clicks"))
                    .withColumn("slot", slot_of))
-        st.partials.write(partial, batch_id)
-        last = accepted.agg(F.max("batch")).first()[0]
+        last = roll_recent(st.recent, st.latest, partial, batch_id, batch_ms)
         if last is not None:
-            first_slot = ((last + 1) * batch_ms - TREND_LENGTH_MS) // batch_ms // SLOT_BATCHES
-            recent = st.partials.read(before=batch_id + 1).where(F.col("slot") >= first_slot)
-            trend = recent_trend(recent, last, batch_ms)
+            trend = recent_trend(st.recent.read(batch=batch_id), last, batch_ms)
             st.trends.write(trend, batch_id)
             if show_trend:
                 st.trends.read(batch=batch_id).show(10, truncate=False)
@@ -238,13 +261,12 @@ def start_live_ad_trend(spark: SparkSession, source: str, state: str, *,
                         max_files_per_trigger: int | None = None,
                         show_trend: bool = False) -> StreamingQuery:
     """The two-minute per-ad trend over all valid clicks, refreshed after
-    every micro-batch.  The state read per micro-batch is only the partial
-    counts of the window (pruned by slot)."""
+    every micro-batch.  The only trend state is the partial counts of the
+    current window, carried from one micro-batch to the next."""
     landed = landed_table(spark, os.path.join(state, "landed"))
-    partials = BatchTable(spark, os.path.join(state, "trend_partials"), PARTIALS, ("slot",))
+    recent = BatchTable(spark, os.path.join(state, "trend_window"), PARTIALS)
+    latest = BatchTable(spark, os.path.join(state, "latest_batch"), LATEST)
     trends = BatchTable(spark, os.path.join(state, "trends"), TRENDS)
-    latest = BatchTable(spark, os.path.join(state, "latest_batch"),
-                        T.StructType([T.StructField("batch", T.LongType())]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         clicks = B.with_batch(K.parse_clicks(land(batch, batch_id, landed).drop("arrival_day")),
@@ -252,16 +274,10 @@ def start_live_ad_trend(spark: SparkSession, source: str, state: str, *,
         partial = (clicks.select("batch", "adid", C.utc_minute_label(F.col("ts_ms")).alias("hm"))
                    .groupBy("batch", "adid", "hm").agg(F.count(F.lit(1)).alias("clicks"))
                    .withColumn("slot", F.floor(F.col("batch") / SLOT_BATCHES).cast("bigint")))
-        partials.write(partial, batch_id)
-        seen = latest.read(before=batch_id).select("batch").unionByName(
-            partials.read(batch=batch_id).select("batch"))
-        last = seen.agg(F.max("batch")).first()[0]
+        last = roll_recent(recent, latest, partial, batch_id, batch_ms)
         if last is None:
             return
-        latest.write(seen.sparkSession.createDataFrame([(last,)], "batch bigint"), batch_id)
-        first_slot = ((last + 1) * batch_ms - TREND_LENGTH_MS) // batch_ms // SLOT_BATCHES
-        recent = partials.read(before=batch_id + 1).where(F.col("slot") >= first_slot)
-        trends.write(recent_trend(recent, last, batch_ms), batch_id)
+        trends.write(recent_trend(recent.read(batch=batch_id), last, batch_ms), batch_id)
         if show_trend:
             trends.read(batch=batch_id).show(10, truncate=False)
 
