@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,29 +52,40 @@ BANNED = T.StructType([T.StructField("userid", T.StringType())])
 
 def _limit_fold(limit: int, window_us: int):
     def fold(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(chunks), ignore_index=True).sort_values(["ts_us", "request_id"])
+        parts = list(chunks)
+        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        ts = rows["ts_us"].to_numpy()
+        ids = rows["request_id"].to_numpy()
+        order = np.lexsort((ids, ts))
+        rows = rows.iloc[order]
+        ts, listed = ts[order], rows["listed"].to_numpy()
+        user = key[0]
         anchor, n, banned = state.get if state.exists else (None, 0, False)
-        outcome, trig = [], []
-        for t, listed, user in zip(rows["ts_us"], rows["listed"], rows["userid"]):
+        size = len(rows)
+        outcome = np.empty(size, dtype=object)
+        trig = np.zeros(size, dtype=bool)
+        for i in range(size):
+            t = int(ts[i])
             if user is None:
-                outcome.append("invalid"); trig.append(False)
-            elif listed or banned:
-                outcome.append("blocked"); trig.append(False)
+                outcome[i] = "invalid"
+            elif listed[i] or banned:
+                outcome[i] = "blocked"
             elif anchor is None or t >= anchor + window_us:
-                anchor, n = int(t), 1
-                outcome.append("served"); trig.append(False)
+                anchor, n = t, 1
+                outcome[i] = "served"
             elif n < limit:
                 n += 1
-                outcome.append("served"); trig.append(False)
+                outcome[i] = "served"
             else:
                 banned = True
-                outcome.append("served"); trig.append(True)
-        if key[0] is not None:
+                outcome[i] = "served"
+                trig[i] = True
+        if user is not None:
             state.update((anchor, int(n), bool(banned)))
         yield pd.DataFrame({
-            "request_id": rows["request_id"].astype("int64"), "userid": rows["userid"],
-            "req_ts": rows["req_ts"], "page": rows["page"],
-            "outcome": outcome, "triggers_ban": trig})
+            "request_id": rows["request_id"].to_numpy(dtype="int64"),
+            "userid": rows["userid"].to_numpy(), "req_ts": rows["req_ts"].to_numpy(),
+            "page": rows["page"].to_numpy(), "outcome": outcome, "triggers_ban": trig})
     return fold
 
 
