@@ -84,6 +84,26 @@ def cell_postings(rows: DataFrame) -> DataFrame:
     return _count(cells)
 
 
+def tokenize_corpus(docs: DataFrame, mode: str = "fine", rows: DataFrame | None = None,
+                    dictionary: DataFrame | None = None) -> DataFrame:
+    """(term, path, line_no, tf) in one of three modes.
+
+    ``cells``: every non-empty cell lower-cased (needs the parsed ``rows``);
+    ``words``: Latin words and numbers; ``fine``: words, numbers, compounds,
+    Han runs and, with a ``dictionary`` (word), the dictionary words inside
+    each Han run.
+    """
+    if mode == "cells":
+        if rows is None:
+            raise ValueError("cells mode needs the parsed rows")
+        return cell_postings(rows)
+    if mode == "words":
+        return tokenize_words(docs)
+    if mode == "fine":
+        return tokenize_fine(docs, dictionary)
+    raise ValueError(f"unknown mode {mode!r}")
+
+
 def term_document_frequency(postings: DataFrame) -> DataFrame:
     """(term, df, cf)."""
     return postings.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("cf"))

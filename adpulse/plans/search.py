@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from adpulse.operators import search as S
 from adpulse.operators.reports import approx_distinct
 from adpulse.session import run_path
+from adpulse.sources.files import read_keyword_files
 from adpulse.sources.tables import read_table
 
 INDEX_COLUMNS = {
@@ -115,6 +116,12 @@ def index_keyword_lines(spark: SparkSession, lines: DataFrame, index_dir: str,
     write_index(spark, docs, postings, index_dir, mode)
 
 
+def index_keyword_files(spark: SparkSession, folder: str, index_dir: str,
+                        mode: str = "overwrite", dictionary: DataFrame | None = None) -> None:
+    """The indexing job over a folder of keyword CSV files."""
+    index_keyword_lines(spark, read_keyword_files(spark, folder), index_dir, mode, dictionary)
+
+
 def ensure_index(spark: SparkSession, base: str) -> str:
     """Build the index of ``base``'s keyword lines in a new folder."""
     index_dir = run_path(spark, "keyword_index")

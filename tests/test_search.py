@@ -111,3 +111,20 @@ def test_approx_distinct_search_words_within_bound(spark, folder):
     assert got.keys() == exact.keys()
     for day, n in exact.items():
         assert abs(got[day] - n) <= 0.05 * n
+
+
+def test_keyword_files_from_a_folder(spark, scratch):
+    from adpulse.sources.files import read_keyword_files
+    folder = os.path.join(scratch, "kw")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8") as f:
+        f.write("\ufeff" + "\n".join(ROWS[:2]) + "\n")
+    with open(os.path.join(folder, "b.csv"), "w", encoding="utf-8") as f:
+        f.write(ROWS[2] + "\r\n\n" + ROWS[3])
+    lines = read_keyword_files(spark, folder)
+    got = {(os.path.basename(r.path), r.line_no): r.cells
+           for r in S.parse_keyword_lines(lines).collect()}
+    assert got == {("a.csv", 1): ROWS[0].split(","), ("a.csv", 2): ROWS[1].split(","),
+                   ("b.csv", 1): ROWS[2].split(","), ("b.csv", 3): ROWS[3].split(",")}
+    docs = S.keyword_documents(S.parse_keyword_lines(lines))
+    assert S.tokenize_corpus(docs, "words").where("term = 'alpha'").count() == 1
