@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adpulse.functions.clicks import epoch_ms, utc_day
 from adpulse.operators import feedback as Fb
 from adpulse.operators import profiles as Pr
 from adpulse.operators.clicks import with_time_keys
@@ -57,7 +58,7 @@ def ad_click_through_daily(spark: SparkSession, base: str) -> DataFrame:
     clicks on the ad by event day, and their ratio (null without
     impressions).  Both sides are aggregated per (day, ad) before the join."""
     requests = read_table(spark, base, "ad_requests").select(
-        "request_id", F.date_format("req_ts", "yyyy-MM-dd").alias("day"))
+        "request_id", utc_day(epoch_ms(F.col("req_ts"))).alias("day"))
     impressions = (serving.decide(spark, base).where(F.col("status") == "ok")
                    .join(requests, "request_id")
                    .groupBy("day", "ad_id").agg(F.count(F.lit(1)).alias("impressions")))

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adpulse.functions.clicks import epoch_ms, utc_day
 from adpulse.operators import search as S
 from adpulse.operators.reports import approx_distinct
 from adpulse.session import run_path
@@ -173,7 +174,7 @@ def search_best_url(spark: SparkSession, base: str) -> DataFrame:
 def popular_search_words(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
     from pyspark.sql import Window
     counts = (_searches(spark, base).where(F.col("word").isNotNull())
-              .groupBy(F.date_format("search_ts", "yyyy-MM-dd").alias("day"), "word")
+              .groupBy(utc_day(epoch_ms(F.col("search_ts"))).alias("day"), "word")
               .agg(F.count(F.lit(1)).alias("searches")))
     order = Window.partitionBy("day").orderBy(F.desc("searches"), "word")
     return (counts.withColumn("rank", F.row_number().over(order).cast("int"))
@@ -191,7 +192,7 @@ def search_hit_rate_daily(spark: SparkSession, base: str) -> DataFrame:
     searches = _searches(spark, base)
     answers = search_best_url(spark, base)
     return (searches.join(answers, "query_id")
-            .groupBy(F.date_format("search_ts", "yyyy-MM-dd").alias("day"))
+            .groupBy(utc_day(epoch_ms(F.col("search_ts"))).alias("day"))
             .agg(F.count(F.lit(1)).alias("searches"),
                  F.count(F.when(F.col("status") == "ok", True)).alias("hits"))
             .withColumn("hit_rate", F.col("hits") / F.col("searches")))
@@ -206,7 +207,7 @@ def duplicate_keyword_urls(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_distinct_search_words(spark: SparkSession, base: str) -> DataFrame:
     return (_searches(spark, base)
-            .groupBy(F.date_format("search_ts", "yyyy-MM-dd").alias("day"))
+            .groupBy(utc_day(epoch_ms(F.col("search_ts"))).alias("day"))
             .agg(approx_distinct("word").alias("words_est")))
 
 

@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adpulse.functions.clicks import epoch_ms, utc_day
 from adpulse.operators import limits as L
 from adpulse.operators import profiles as Pr
 from adpulse.operators import targeting as T
@@ -151,7 +152,7 @@ def serve_ads(spark: SparkSession, base: str) -> DataFrame:
 
 def _with_day(df: DataFrame, requests: DataFrame) -> DataFrame:
     return df.join(requests.select("request_id", "userid",
-                                   F.date_format("req_ts", "yyyy-MM-dd").alias("day")),
+                                   utc_day(epoch_ms(F.col("req_ts"))).alias("day")),
                    "request_id")
 
 
