@@ -38,7 +38,7 @@ def running_geo_totals(spark: SparkSession, base: str) -> DataFrame:
     stored = read_table(spark, base, "area_city_ad_count")
     state = run_path(spark, "running_geo_totals")
     _run(SC.start_running_geo_totals(spark, source, stored, state))
-    return SC.current_totals(spark, stored, state + "/geo_totals", SC.B.GEO_KEY)
+    return SC.geo_counter_log(spark, state, stored).current()
 
 
 def _monitor(spark: SparkSession, base: str) -> dict[str, DataFrame]:

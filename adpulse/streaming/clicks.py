@@ -3,10 +3,9 @@ monitor and the live trend.
 
 State lives under one folder per job (checkpoint plus the tables below),
 all written per micro-batch with partition overwrite so that a replayed
-micro-batch leaves every table unchanged.  Counter tables are kept as
-per-micro-batch deltas partitioned by day, and each micro-batch also
-rewrites the totals of the days it touched (stored value plus all deltas
-of that day), so readers see current totals without summing history.
+micro-batch leaves every table unchanged.  Counter tables are logs of
+changed totals: each micro-batch writes the new totals of the keys it
+touched (see ``CounterLog``), and readers take each key's latest row.
 """
 
 from __future__ import annotations
@@ -25,10 +24,6 @@ from adpulse.operators.trends import TREND_LENGTH_MS
 from adpulse.schemas import TREND_SERIES
 from adpulse.streaming.common import BATCH_ID, BatchTable, land, landed_table, read_stream
 
-USER_COUNTS = T.StructType([T.StructField(n, T.StringType()) for n in B.USER_KEY]
-                           + [T.StructField("clicks", T.LongType())])
-GEO_COUNTS = T.StructType([T.StructField(n, T.StringType()) for n in B.GEO_KEY]
-                          + [T.StructField("clicks", T.LongType())])
 BANS = T.StructType([T.StructField("userid", T.StringType()),
                      T.StructField("ban_batch", T.LongType())])
 REJECTS = T.StructType([T.StructField("seq", T.LongType()),
@@ -58,34 +53,55 @@ def _days(df: DataFrame) -> list:
     return [r[0] for r in df.select("dt").distinct().collect()]
 
 
-def _rewrite_totals(spark: SparkSession, stored: DataFrame, deltas: BatchTable, keys: list[str],
-                    days: list, through: int, path: str) -> None:
-    """Rewrite the totals of ``days``: stored value plus every delta of
-    those days up to micro-batch ``through``."""
-    if not days:
-        return
-    delta = (deltas.read().where(F.col("dt").isin(days) & (F.col(BATCH_ID) <= through))
-             .drop(BATCH_ID))
-    totals = B.add_counts(stored.where(F.col("dt").isin(days)), delta, keys)
-    (totals.hint("rebalance", "dt").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("dt").parquet(path))
-
-
-def current_totals(spark: SparkSession, stored: DataFrame, path: str, keys: list[str]) -> DataFrame:
-    """The counter table: rewritten days from ``path``, stored rows for the
-    days no micro-batch touched."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return stored.select(*keys, "clicks")
-    # An explicit schema keeps dt a string (partition discovery would infer
-    # a date from the folder names).
-    schema = T.StructType([T.StructField(k, T.StringType()) for k in keys]
-                          + [T.StructField("clicks", T.LongType())])
-    totals = spark.read.schema(schema).parquet(path).select(*keys, "clicks")
-    untouched = stored.join(totals.select("dt").distinct(), "dt", "left_anti")
-    return totals.unionByName(untouched.select(*keys, "clicks"))
+class CounterLog:
+    """A counter table kept as a log of changed rows.
+
+    Micro-batch N writes, into its own partition, the new totals of only
+    the keys it touched: the key's previous total (its latest logged row
+    before N, else the stored value, a null stored value counting as 0)
+    plus the micro-batch's count.  The current table is, per key, the
+    latest logged row, else the stored row.  Writes grow with the
+    micro-batch, not with the table; a replay of N reads only partitions
+    before N and rewrites the same rows.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], stored: DataFrame):
+        schema = T.StructType([T.StructField(k, T.StringType()) for k in keys]
+                              + [T.StructField("clicks", T.LongType())])
+        self.table = BatchTable(spark, path, schema, ("dt",))
+        self.keys = keys
+        self.stored = stored.select(*keys, "clicks")
+
+    def previous(self, touched: DataFrame, days: list, batch_id: int) -> DataFrame:
+        """(keys, clicks, known) before micro-batch ``batch_id`` for the
+        touched keys; ``known`` is false for keys never seen."""
+        keys = touched.select(*self.keys).distinct()
+        logged = (self.table.read(before=batch_id).where(F.col("dt").isin(days))
+                  .join(keys, self.keys, "left_semi")
+                  .groupBy(*self.keys).agg(F.max_by("clicks", BATCH_ID).alias("logged"),
+                                           F.lit(True).alias("in_log")))
+        stored = (self.stored.where(F.col("dt").isin(days)).join(keys, self.keys, "left_semi")
+                  .withColumn("in_stored", F.lit(True)).withColumnRenamed("clicks", "stored"))
+        both = keys.join(logged, self.keys, "left").join(stored, self.keys, "left")
+        return both.select(
+            *self.keys,
+            F.when(F.col("in_log"), F.col("logged")).otherwise(F.col("stored")).alias("clicks"),
+            (F.col("in_log").isNotNull() | F.col("in_stored").isNotNull()).alias("known"))
+
+    def apply(self, delta: DataFrame, days: list, batch_id: int) -> None:
+        """Log the new totals of the keys counted in ``delta``."""
+        prev = self.previous(delta, days, batch_id).withColumnRenamed("clicks", "prev")
+        new = (delta.join(prev, self.keys, "left")
+               .select(*self.keys, (F.coalesce(F.col("prev"), F.lit(0)) + F.col("clicks"))
+                       .alias("clicks")))
+        self.table.write(new, batch_id)
+
+    def current(self) -> DataFrame:
+        """The counter table as it stands."""
+        logged = (self.table.read().groupBy(*self.keys)
+                  .agg(F.max_by("clicks", BATCH_ID).alias("clicks")))
+        untouched = self.stored.join(logged.select(*self.keys), self.keys, "left_anti")
+        return logged.unionByName(untouched)
 
 
 # ------------------------------------------------------------------ landing
@@ -116,14 +132,12 @@ def start_running_geo_totals(spark: SparkSession, source: str, stored: DataFrame
                              max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep (dt, area, city, adid) totals current from the click stream."""
     landed = landed_table(spark, os.path.join(state, "landed"))
-    deltas = BatchTable(spark, os.path.join(state, "geo_deltas"), GEO_COUNTS, ("dt",))
-    totals = os.path.join(state, "geo_totals")
+    totals = geo_counter_log(spark, state, stored)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         clicks = K.parse_clicks(land(batch, batch_id, landed).drop("arrival_day"))
         delta = K.geo_ad_daily_counts(clicks).persist()
-        deltas.write(delta, batch_id)
-        _rewrite_totals(spark, stored, deltas, B.GEO_KEY, _days(delta), batch_id, totals)
+        totals.apply(delta, _days(delta), batch_id)
         delta.unpersist()
 
     stream = read_stream(spark, source, "click_log", max_files_per_trigger=max_files_per_trigger)
@@ -131,24 +145,31 @@ def start_running_geo_totals(spark: SparkSession, source: str, stored: DataFrame
                   trigger or {"availableNow": True})
 
 
+def geo_counter_log(spark: SparkSession, state: str, stored: DataFrame) -> CounterLog:
+    return CounterLog(spark, os.path.join(state, "geo_totals"), B.GEO_KEY, stored)
+
+
+def user_counter_log(spark: SparkSession, state: str, stored: DataFrame) -> CounterLog:
+    return CounterLog(spark, os.path.join(state, "user_totals"), B.USER_KEY, stored)
+
+
 # ------------------------------------------------------------ click monitor
 
 class MonitorState:
     """Tables of the click monitor under one folder."""
 
-    def __init__(self, spark: SparkSession, state: str):
+    def __init__(self, spark: SparkSession, state: str, stored_user: DataFrame,
+                 stored_geo: DataFrame):
         self.spark = spark
         self.root = state
         self.landed = landed_table(spark, os.path.join(state, "landed"))
         self.rejects = BatchTable(spark, os.path.join(state, "rejects"), REJECTS)
         self.bans = BatchTable(spark, os.path.join(state, "bans"), BANS)
-        self.user_deltas = BatchTable(spark, os.path.join(state, "user_deltas"), USER_COUNTS, ("dt",))
-        self.geo_deltas = BatchTable(spark, os.path.join(state, "geo_deltas"), GEO_COUNTS, ("dt",))
+        self.user_totals = user_counter_log(spark, state, stored_user)
+        self.geo_totals = geo_counter_log(spark, state, stored_geo)
         self.recent = BatchTable(spark, os.path.join(state, "trend_window"), PARTIALS)
         self.latest = BatchTable(spark, os.path.join(state, "latest_batch"), LATEST)
         self.trends = BatchTable(spark, os.path.join(state, "trends"), TRENDS)
-        self.user_totals = os.path.join(state, "user_totals")
-        self.geo_totals = os.path.join(state, "geo_totals")
 
 
 def roll_recent(recent: BatchTable, latest: BatchTable, partial: DataFrame, batch_id: int,
@@ -196,7 +217,7 @@ def start_monitor_clicks(spark: SparkSession, source: str, blacklist: DataFrame,
     """The click monitor: land and parse the stream, quarantine bad lines,
     drop blacklisted users, ban abusers, keep the user and regional
     counters, and emit the two-minute trend after every micro-batch."""
-    st = MonitorState(spark, state)
+    st = MonitorState(spark, state, stored_user, stored_geo)
     slot_of = F.floor(F.col("batch") / SLOT_BATCHES).cast("bigint")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -207,19 +228,15 @@ def start_monitor_clicks(spark: SparkSession, source: str, blacklist: DataFrame,
         clicks = K.parse_clicks(records).persist()
         touched = C.utc_day(F.col("ts_ms"))
         days = [r[0] for r in clicks.select(touched).distinct().collect()]
-        prior_counts = (st.user_deltas.read(before=batch_id).where(F.col("dt").isin(days))
-                        .drop(BATCH_ID))
-        base = stored_user.where(F.col("dt").isin(days)).select(*B.USER_KEY, "clicks") \
-            .unionByName(prior_counts)
+        timed = K.with_time_keys(clicks)
+        base = st.user_totals.previous(timed, days, batch_id).select(*B.USER_KEY, "clicks")
         prior_bans = st.bans.read(before=batch_id).drop(BATCH_ID)
         accepted, bans = B.monitor_step(clicks, blacklist, base, prior_bans, threshold, batch_ms)
         bans = bans.persist()
         accepted = accepted.persist()
         st.bans.write(bans, batch_id)
-        st.user_deltas.write(B.count_by(accepted, B.USER_KEY), batch_id)
-        st.geo_deltas.write(B.count_by(accepted, B.GEO_KEY), batch_id)
-        _rewrite_totals(spark, stored_user, st.user_deltas, B.USER_KEY, days, batch_id, st.user_totals)
-        _rewrite_totals(spark, stored_geo, st.geo_deltas, B.GEO_KEY, days, batch_id, st.geo_totals)
+        st.user_totals.apply(B.count_by(accepted, B.USER_KEY), days, batch_id)
+        st.geo_totals.apply(B.count_by(accepted, B.GEO_KEY), days, batch_id)
         partial = (accepted.groupBy("batch", "adid", "hm").agg(F.count(F.lit(1)).alias("clicks"))
                    .withColumn("slot", slot_of))
         last = roll_recent(st.recent, st.latest, partial, batch_id, batch_ms)
@@ -240,13 +257,13 @@ def monitor_outputs(spark: SparkSession, state: str, blacklist: DataFrame,
                     stored_user: DataFrame, stored_geo: DataFrame) -> dict[str, DataFrame]:
     """The monitor's tables as they stand: regional and user counters,
     click blacklist, rejects and the latest trend."""
-    st = MonitorState(spark, state)
+    st = MonitorState(spark, state, stored_user, stored_geo)
     bans = st.bans.read().drop(BATCH_ID).groupBy("userid").agg(F.min("ban_batch").alias("ban_batch"))
     trends = st.trends.read()
     latest = trends.agg(F.max(BATCH_ID)).first()[0]
     return {
-        "geo_totals": current_totals(spark, stored_geo, st.geo_totals, B.GEO_KEY),
-        "user_totals": current_totals(spark, stored_user, st.user_totals, B.USER_KEY),
+        "geo_totals": st.geo_totals.current(),
+        "user_totals": st.user_totals.current(),
         "blacklist": B.final_click_blacklist(blacklist, bans),
         "bans": bans,
         "rejects": st.rejects.read().drop(BATCH_ID),

@@ -106,7 +106,7 @@ def test_running_totals_and_landing_survive_restart(spark, scratch):
             _drop_last_commit(totals_state)
             _drop_last_commit(land_state)
     con = duck(base)
-    totals = SC.current_totals(spark, geo, os.path.join(totals_state, "geo_totals"), CP.B.GEO_KEY)
+    totals = SC.geo_counter_log(spark, totals_state, geo).current()
     assert_same(totals, con, P.RUNNING_GEO_TOTALS_SQL)
     assert_same(SC.landed_records(spark, land_state), con, P.LANDED_RECORDS_SQL)
 
