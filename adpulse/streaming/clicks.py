@@ -72,36 +72,49 @@ class CounterLog:
         self.keys = keys
         self.stored = stored.select(*keys, "clicks")
 
+    def _versions(self, days: list | None, before: int | None) -> DataFrame:
+        """Logged rows (version = batch id) and stored rows (version -1)."""
+        logged = self.table.read(before=before)
+        stored = self.stored
+        if days is not None:
+            logged = logged.where(F.col("dt").isin(days))
+            stored = stored.where(F.col("dt").isin(days))
+        return (logged.select(*self.keys, "clicks", F.col(BATCH_ID).alias("version"),
+                              F.lit(None).cast("bigint").alias("add"))
+                .unionByName(stored.select(*self.keys, "clicks",
+                                           F.lit(-1).cast("bigint").alias("version"),
+                                           F.lit(None).cast("bigint").alias("add"))))
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        # One aggregation per key: the latest version's value, and the sum
+        # of the rows being added (rows without a version).
+        return rows.groupBy(*self.keys).agg(
+            F.max_by("clicks", "version").alias("clicks"),
+            F.max("version").alias("version"),
+            F.sum("add").alias("add"))
+
     def previous(self, touched: DataFrame, days: list, batch_id: int) -> DataFrame:
-        """(keys, clicks, known) before micro-batch ``batch_id`` for the
-        touched keys; ``known`` is false for keys never seen."""
-        keys = touched.select(*self.keys).distinct()
-        logged = (self.table.read(before=batch_id).where(F.col("dt").isin(days))
-                  .join(keys, self.keys, "left_semi")
-                  .groupBy(*self.keys).agg(F.max_by("clicks", BATCH_ID).alias("logged"),
-                                           F.lit(True).alias("in_log")))
-        stored = (self.stored.where(F.col("dt").isin(days)).join(keys, self.keys, "left_semi")
-                  .withColumn("in_stored", F.lit(True)).withColumnRenamed("clicks", "stored"))
-        both = keys.join(logged, self.keys, "left").join(stored, self.keys, "left")
-        return both.select(
-            *self.keys,
-            F.when(F.col("in_log"), F.col("logged")).otherwise(F.col("stored")).alias("clicks"),
-            (F.col("in_log").isNotNull() | F.col("in_stored").isNotNull()).alias("known"))
+        """(keys, clicks) before micro-batch ``batch_id`` for the keys of
+        ``touched``; clicks is null for keys never seen (or stored null)."""
+        marks = touched.select(*self.keys, F.lit(None).cast("bigint").alias("clicks"),
+                               F.lit(None).cast("bigint").alias("version"),
+                               F.lit(0).cast("bigint").alias("add"))
+        merged = self._merge(self._versions(days, batch_id).unionByName(marks))
+        return merged.where(F.col("add").isNotNull()).select(*self.keys, "clicks")
 
     def apply(self, delta: DataFrame, days: list, batch_id: int) -> None:
         """Log the new totals of the keys counted in ``delta``."""
-        prev = self.previous(delta, days, batch_id).withColumnRenamed("clicks", "prev")
-        new = (delta.join(prev, self.keys, "left")
-               .select(*self.keys, (F.coalesce(F.col("prev"), F.lit(0)) + F.col("clicks"))
-                       .alias("clicks")))
+        adds = delta.select(*self.keys, F.lit(None).cast("bigint").alias("clicks"),
+                            F.lit(None).cast("bigint").alias("version"),
+                            F.col("clicks").alias("add"))
+        merged = self._merge(self._versions(days, batch_id).unionByName(adds))
+        new = merged.where(F.col("add").isNotNull()).select(
+            *self.keys, (F.coalesce(F.col("clicks"), F.lit(0)) + F.col("add")).alias("clicks"))
         self.table.write(new, batch_id)
 
     def current(self) -> DataFrame:
         """The counter table as it stands."""
-        logged = (self.table.read().groupBy(*self.keys)
-                  .agg(F.max_by("clicks", BATCH_ID).alias("clicks")))
-        untouched = self.stored.join(logged.select(*self.keys), self.keys, "left_anti")
-        return logged.unionByName(untouched)
+        return self._merge(self._versions(None, None)).select(*self.keys, "clicks")
 
 
 # ------------------------------------------------------------------ landing
