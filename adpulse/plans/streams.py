@@ -106,7 +106,7 @@ USING (dt, area, city, adid)
 
 LIVE_AD_TREND_SQL = f"""
 WITH c AS ({TIMED_CLICKS_SQL}),
-e AS (SELECT (max(arrival_ms // 3000) + 1) * 3000 AS as_of FROM c)
+e AS (SELECT (max((epoch_us(arrival_ts) // 1000) // 3000) + 1) * 3000 AS as_of FROM click_log)
 SELECT adid, list({{'hm': hm, 'clicks': n}} ORDER BY hm) AS series FROM (
   SELECT adid, hm, count(*) AS n FROM c, e
   WHERE arrival_ms >= as_of - 120000 AND arrival_ms < as_of GROUP BY ALL)

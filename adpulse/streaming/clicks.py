@@ -185,19 +185,20 @@ class MonitorState:
         self.trends = BatchTable(spark, os.path.join(state, "trends"), TRENDS)
 
 
-def roll_recent(recent: BatchTable, latest: BatchTable, partial: DataFrame, batch_id: int,
-                batch_ms: int, length_ms: int = TREND_LENGTH_MS) -> int | None:
+def roll_recent(recent: BatchTable, latest: BatchTable, partial: DataFrame, arrivals: DataFrame,
+                batch_id: int, batch_ms: int, length_ms: int = TREND_LENGTH_MS) -> int | None:
     """Keep only the partial counts of the current trend window as state.
 
     The window state of micro-batch ``batch_id`` is the previous
     micro-batch's window state plus this micro-batch's partial counts,
-    trimmed to the window that ends with the latest arrival batch seen; it
+    trimmed to the window that ends with the latest arrival batch seen
+    (over all ``arrivals``, one ``batch`` column, valid or not); it
     is written as this micro-batch's partition, so a replay recomputes the
     same rows from the same previous partition.  Returns the latest batch
     (None before any click).
     """
     spark = partial.sparkSession
-    seen = latest.read(batch=batch_id - 1).select("batch").unionByName(partial.select("batch"))
+    seen = latest.read(batch=batch_id - 1).select("batch").unionByName(arrivals.select("batch"))
     last = seen.agg(F.max("batch")).first()[0]
     if last is None:
         return None
@@ -252,7 +253,9 @@ def start_monitor_clicks(spark: SparkSession, source: str, blacklist: DataFrame,
         st.geo_totals.apply(B.count_by(accepted, B.GEO_KEY), days, batch_id)
         partial = (accepted.groupBy("batch", "adid", "hm").agg(F.count(F.lit(1)).alias("clicks"))
                    .withColumn("slot", slot_of))
-        last = roll_recent(st.recent, st.latest, partial, batch_id, batch_ms)
+        arrivals = records.select(C.arrival_batch(C.epoch_ms(F.col("arrival_ts")), batch_ms)
+                                  .alias("batch"))
+        last = roll_recent(st.recent, st.latest, partial, arrivals, batch_id, batch_ms)
         if last is not None:
             trend = recent_trend(st.recent.read(batch=batch_id), last, batch_ms)
             st.trends.write(trend, batch_id)
@@ -299,17 +302,19 @@ def start_live_ad_trend(spark: SparkSession, source: str, state: str, *,
     trends = BatchTable(spark, os.path.join(state, "trends"), TRENDS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        clicks = B.with_batch(K.parse_clicks(land(batch, batch_id, landed).drop("arrival_day")),
-                              batch_ms)
+        records = land(batch, batch_id, landed).drop("arrival_day").persist()
+        clicks = B.with_batch(K.parse_clicks(records), batch_ms)
+        arrivals = records.select(C.arrival_batch(C.epoch_ms(F.col("arrival_ts")), batch_ms)
+                                  .alias("batch"))
         partial = (clicks.select("batch", "adid", C.utc_minute_label(F.col("ts_ms")).alias("hm"))
                    .groupBy("batch", "adid", "hm").agg(F.count(F.lit(1)).alias("clicks"))
                    .withColumn("slot", F.floor(F.col("batch") / SLOT_BATCHES).cast("bigint")))
-        last = roll_recent(recent, latest, partial, batch_id, batch_ms)
-        if last is None:
-            return
-        trends.write(recent_trend(recent.read(batch=batch_id), last, batch_ms), batch_id)
-        if show_trend:
-            trends.read(batch=batch_id).show(10, truncate=False)
+        last = roll_recent(recent, latest, partial, arrivals, batch_id, batch_ms)
+        if last is not None:
+            trends.write(recent_trend(recent.read(batch=batch_id), last, batch_ms), batch_id)
+            if show_trend:
+                trends.read(batch=batch_id).show(10, truncate=False)
+        records.unpersist()
 
     stream = read_stream(spark, source, "click_log", max_files_per_trigger=max_files_per_trigger)
     return _start(stream, handle, os.path.join(state, "checkpoint"),

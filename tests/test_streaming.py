@@ -168,3 +168,25 @@ def test_search_stream_answers_once(spark, scratch):
 def test_stream_jobs_over_whole_tables(spark, name, sql):
     base = data_dir("odd")
     assert_same(getattr(P, name)(spark, base), duck(base), sql)
+
+
+def test_live_trend_window_ends_with_the_last_arrival(spark, scratch):
+    import datetime as dt
+    import pyarrow as pa
+    t0 = dt.datetime(2026, 3, 2, 10, 0, 0, tzinfo=dt.timezone.utc)
+    ms0 = int(t0.timestamp() * 1000)
+    # Made-up records: two clicks, then a junk line arriving 100 s later.
+    rows = [(1, t0, f"{ms0} a c u1 ad1"),
+            (2, t0 + dt.timedelta(seconds=30), f"{ms0 + 30000} a c u2 ad2"),
+            (3, t0 + dt.timedelta(seconds=130), "junk")]
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    table = pa.table({"seq": [r[0] for r in rows], "arrival_ts": [r[1] for r in rows],
+                      "value": [r[2] for r in rows]})
+    pq.write_table(table, os.path.join(src, "part-0.parquet"))
+    state = os.path.join(scratch, "state")
+    SC.start_live_ad_trend(spark, src, state).awaitTermination()
+    # as_of = end of the junk record's batch (10:02:12); the window
+    # [10:00:12, 10:02:12) holds only the second click.
+    got = {r.adid: [(x.hm, x.clicks) for x in r.series] for r in SC.latest_trend(spark, state).collect()}
+    assert got == {"ad2": [("10:00", 1)]}
