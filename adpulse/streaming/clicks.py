@@ -148,7 +148,7 @@ def start_running_geo_totals(spark: SparkSession, source: str, stored: DataFrame
     totals = geo_counter_log(spark, state, stored)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        clicks = K.parse_clicks(land(batch, batch_id, landed).drop("arrival_day"))
+        clicks = K.parse_clicks(land(batch, batch_id, landed).drop("arrival_hour"))
         delta = K.geo_ad_daily_counts(clicks).persist()
         totals.apply(delta, _days(delta), batch_id)
         delta.unpersist()
@@ -237,7 +237,7 @@ def start_monitor_clicks(spark: SparkSession, source: str, blacklist: DataFrame,
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Every intermediate read twice or more is persisted for the
         # micro-batch and released at its end.
-        records = land(batch, batch_id, st.landed).drop("arrival_day").persist()
+        records = land(batch, batch_id, st.landed).drop("arrival_hour").persist()
         st.rejects.write(K.reject_click_lines(records), batch_id)
         clicks = K.parse_clicks(records).persist()
         touched = C.utc_day(F.col("ts_ms"))
@@ -302,7 +302,7 @@ def start_live_ad_trend(spark: SparkSession, source: str, state: str, *,
     trends = BatchTable(spark, os.path.join(state, "trends"), TRENDS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        records = land(batch, batch_id, landed).drop("arrival_day").persist()
+        records = land(batch, batch_id, landed).drop("arrival_hour").persist()
         clicks = B.with_batch(K.parse_clicks(records), batch_ms)
         arrivals = records.select(C.arrival_batch(C.epoch_ms(F.col("arrival_ts")), batch_ms)
                                   .alias("batch"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adpulse.functions.clicks import utc_day, epoch_ms
+from adpulse.functions.clicks import epoch_ms
 from adpulse.schemas import STREAM_SCHEMAS
 
 BATCH_ID = "batch_id"
@@ -98,25 +98,30 @@ LANDED = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("arrival_ts", T.TimestampType()),
     T.StructField("value", T.StringType()),
-    T.StructField("arrival_day", T.StringType()),
+    T.StructField("arrival_hour", T.LongType()),
 ])
 
+MS_PER_HOUR = 3_600_000
+
 
 def landed_table(spark: SparkSession, path: str) -> BatchTable:
-    return BatchTable(spark, path, LANDED, partition_by=("arrival_day",))
+    return BatchTable(spark, path, LANDED, partition_by=("arrival_hour",))
 
 
 def land(records: DataFrame, batch_id: int, landed: BatchTable) -> DataFrame:
-    """Write the micro-batch's records not landed before and return them.
+    """Write the micro-batch's records not landed before and return them
+    (seq, arrival_ts, value, arrival_hour).
 
-    Copies of a record share seq and arrival time, so earlier copies can
-    only sit in the same arrival-day partitions: only those are read.
+    Copies of a record share seq and arrival time, so an earlier copy can
+    only sit in the same arrival-hour partition: only the hours present in
+    the micro-batch are read, however late a copy comes.
     """
     fresh = (records.select("seq", "arrival_ts", "value")
-             .withColumn("arrival_day", utc_day(epoch_ms(F.col("arrival_ts"))))
+             .withColumn("arrival_hour",
+                         F.floor(epoch_ms(F.col("arrival_ts")) / F.lit(MS_PER_HOUR)).cast("bigint"))
              .distinct())
-    days = [r[0] for r in fresh.select("arrival_day").distinct().collect()]
-    earlier = (landed.read(before=batch_id).where(F.col("arrival_day").isin(days))
+    hours = [r[0] for r in fresh.select("arrival_hour").distinct().collect()]
+    earlier = (landed.read(before=batch_id).where(F.col("arrival_hour").isin(hours))
                .select("seq"))
     new = fresh.join(earlier, "seq", "left_anti")
     landed.write(new, batch_id)
