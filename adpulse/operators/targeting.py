@@ -57,12 +57,21 @@ def best_ad_per_label(catalog: DataFrame, scored: DataFrame) -> DataFrame:
         "label", "ad_id", "score", "url")
 
 
+def label_sets(user_labels: DataFrame, page_labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(userid, u) and (page, p): each profile's labels as one set."""
+    return (user_labels.groupBy("userid").agg(F.collect_set("label").alias("u")),
+            page_labels.groupBy("page").agg(F.collect_set("label").alias("p")))
+
+
 def request_labels(requests: DataFrame, user_labels: DataFrame,
                    page_labels: DataFrame) -> DataFrame:
     """(request_id, labels): the sorted distinct union of the user's and the
     page's labels; empty when neither profile has any."""
-    users = user_labels.groupBy("userid").agg(F.collect_set("label").alias("u"))
-    pages = page_labels.groupBy("page").agg(F.collect_set("label").alias("p"))
+    return labels_from_sets(requests, *label_sets(user_labels, page_labels))
+
+
+def labels_from_sets(requests: DataFrame, users: DataFrame, pages: DataFrame) -> DataFrame:
+    """request_labels with the profiles already gathered into sets."""
     joined = (requests.select("request_id", "userid", "page")
               .join(users, "userid", "left").join(pages, "page", "left"))
     labels = F.array_sort(F.array_distinct(F.concat(

@@ -137,19 +137,25 @@ def start_serve_ads_stream(spark: SparkSession, source: str, blacklist: DataFram
                            window_ms: int = L.DEFAULT_WINDOW_MS, trigger: dict | None = None,
                            max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Serve ads to a request stream.  The limiter keeps its state in the
-    stream; each micro-batch joins the served requests with the profiles
-    and the per-label winners (``best``, saved once at start) and writes
-    one decision per request, plus the limit's new bans."""
+    stream; each micro-batch joins the served requests with the profile
+    label sets and the per-label winners (``best``), both saved once when
+    the job starts, and writes one decision per request, plus the limit's
+    new bans."""
     best_path = os.path.join(state, "best_ad_per_label")
+    users_path = os.path.join(state, "user_label_sets")
+    pages_path = os.path.join(state, "page_label_sets")
+    users, pages = Tg.label_sets(user_labels, page_labels)
     best.write.mode("overwrite").parquet(best_path)
+    users.write.mode("overwrite").parquet(users_path)
+    pages.write.mode("overwrite").parquet(pages_path)
     decisions = BatchTable(spark, os.path.join(state, "decisions"), DECISIONS)
     banned = BatchTable(spark, os.path.join(state, "banned"), BANNED)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        winners = Tg.select_winner(
-            Tg.request_labels(batch.select("request_id", "userid", "page"), user_labels, page_labels),
-            spark.read.parquet(best_path))
+        labels = Tg.labels_from_sets(batch.select("request_id", "userid", "page"),
+                                     spark.read.parquet(users_path), spark.read.parquet(pages_path))
+        winners = Tg.select_winner(labels, spark.read.parquet(best_path))
         served = F.col("outcome") == "served"
         ok = served & (F.col("status") == "ok")
         out = batch.join(winners, "request_id").select(
