@@ -89,9 +89,22 @@ def utc_minute_label(ms: Column) -> Column:
                     F.lpad(F.pmod(minute_of_day, F.lit(60)).cast("string"), 2, "0"))
 
 
+# Epoch milliseconds that render as timestamps (years 1 to 9999).
+_MIN_MS = _MIN_UNIX_DAY * MS_PER_DAY
+_MAX_MS = (_MAX_UNIX_DAY + 1) * MS_PER_DAY - 1
+
+
 def floor_to(ms: Column, unit_ms: int) -> Column:
-    """Epoch milliseconds rounded down to a multiple of ``unit_ms``."""
-    return F.floor(ms / F.lit(unit_ms)) * F.lit(unit_ms)
+    """Epoch milliseconds rounded down to a multiple of ``unit_ms``, in
+    exact integer arithmetic."""
+    return ms - F.pmod(ms, F.lit(unit_ms))
+
+
+def period_start(ms: Column, unit_ms: int) -> Column:
+    """The start of the ``unit_ms`` period holding epoch milliseconds ``ms``
+    as a timestamp, or null outside years 1-9999 (an event time may be any
+    64-bit integer); the range is checked before any arithmetic."""
+    return F.when(ms.between(_MIN_MS, _MAX_MS), F.timestamp_millis(floor_to(ms, unit_ms)))
 
 
 def arrival_batch(arrival_ms: Column, batch_ms: int) -> Column:

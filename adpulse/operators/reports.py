@@ -14,6 +14,12 @@ from adpulse.functions import clicks as C
 from adpulse.operators.clicks import with_time_keys
 
 
+def delay_ms():
+    """Arrival minus event time; null where an extreme event time would
+    overflow 64 bits."""
+    return F.try_subtract(F.col("arrival_ms"), F.col("ts_ms"))
+
+
 def late_clicks_by_day(clicks: DataFrame) -> DataFrame:
     """Per event day: clicks, those that arrived after the day ended, and
     the largest arrival delay."""
@@ -22,7 +28,7 @@ def late_clicks_by_day(clicks: DataFrame) -> DataFrame:
     return (timed.groupBy("dt").agg(
         F.count(F.lit(1)).alias("clicks"),
         F.count(F.when(late, True)).alias("late_clicks"),
-        F.max(F.col("arrival_ms") - F.col("ts_ms")).alias("max_delay_ms")))
+        F.max(delay_ms()).alias("max_delay_ms")))
 
 
 def ad_daily_billing(accepted: DataFrame, ads: DataFrame) -> DataFrame:
@@ -48,7 +54,7 @@ def top_ads_per_city_day(accepted: DataFrame, k: int = 3) -> DataFrame:
 
 def hourly_click_volume(flagged: DataFrame) -> DataFrame:
     """Per UTC event hour: valid clicks, accepted and blocked."""
-    hour = F.timestamp_millis(C.floor_to(F.col("ts_ms"), C.MS_PER_HOUR))
+    hour = C.period_start(F.col("ts_ms"), C.MS_PER_HOUR)
     return (flagged.groupBy(hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("clicks"),
         F.count(F.when(F.col("accepted"), True)).alias("accepted"))
@@ -80,8 +86,7 @@ def approx_distinct_users_per_ad_day(clicks: DataFrame) -> DataFrame:
 
 def approx_click_delay_quantiles(clicks: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per event day: clicks and approximate 50/90/99th percentile delays."""
-    delay = F.col("arrival_ms") - F.col("ts_ms")
-    q = F.percentile_approx(delay, [0.5, 0.9, 0.99], accuracy)
+    q = F.percentile_approx(delay_ms(), [0.5, 0.9, 0.99], accuracy)
     return (with_time_keys(clicks).groupBy("dt")
             .agg(F.count(F.lit(1)).alias("clicks"), q.alias("q"))
             .select("dt", "clicks", F.col("q")[0].alias("p50_ms"),

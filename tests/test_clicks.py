@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from adpulse.operators import clicks as K
 from adpulse.plans import clicks as P
 from tests.conftest import assert_same, data_dir, duck
 
@@ -52,7 +53,6 @@ def test_parse_rules(spark):
     ]
     log = spark.createDataFrame(rows, "seq bigint, value string").withColumn(
         "arrival_ts", F.timestamp_millis(F.lit(1704067200000)))
-    from adpulse.operators import clicks as K
     got = {r.seq: r for r in K.parse_clicks(log).collect()}
     assert sorted(got) == [1, 2, 3, 10]
     assert (got[3].ts_ms, got[3].area, got[3].city, got[3].userid, got[3].adid) == (1, "", "a", "b", "u")
@@ -63,3 +63,29 @@ def test_parse_rules(spark):
     keys = {r.seq: (r.dt, r.hm) for r in K.click_time_keys(K.parse_clicks(log)).collect()}
     assert keys[1] == ("2024-01-01", "00:00")
     assert keys[10] == ("1969-12-31", "23:59")
+
+
+def test_extreme_event_times_do_not_fail(spark):
+    from adpulse.operators import reports as R
+    from adpulse.operators.blacklist import flag_accepted
+    # Made-up lines with event times at the ends of the 64-bit range.
+    log = spark.createDataFrame(
+        [(1, "9223372036854775807 a b u d"), (2, "-9223372036854775808 a b u d"),
+         (3, "1704067200000 a b u d")], "seq bigint, value string").withColumn(
+        "arrival_ts", F.timestamp_millis(F.lit(1704067200000)))
+    clicks = K.parse_clicks(log)
+    assert clicks.count() == 3
+    empty = spark.createDataFrame([], "userid string")
+    bans = spark.createDataFrame([], "userid string, ban_batch bigint")
+    hours = R.hourly_click_volume(flag_accepted(clicks, empty, bans)).collect()
+    assert sorted((r.hour is None, r.clicks) for r in hours) == [(False, 1), (True, 2)]
+    keys = {r.seq: r.dt for r in K.click_time_keys(clicks).collect()}
+    assert keys == {1: None, 2: None, 3: "2024-01-01"}
+    from adpulse.operators import trends as Tr
+    for df in (R.late_clicks_by_day(clicks), R.approx_click_delay_quantiles(clicks),
+               R.distinct_users_per_ad_day(clicks), R.approx_distinct_users_per_ad_day(clicks),
+               R.city_area_conflicts(clicks), R.publish_lines(clicks),
+               K.ad_minute_series(K.ad_minute_counts(clicks)),
+               Tr.sliding_trend_counts(clicks, 1704067200000, 1704153600000),
+               Tr.trend_series(clicks, 0, 1 << 62, "ts_ms")):
+        df.collect()
