@@ -144,13 +144,19 @@ def bm25(tf, df, dl, n_docs, avgdl, k1: float = K1, b: float = B):
 
 
 def top_docs_per_term(words: DataFrame, postings: DataFrame, docs: DataFrame,
-                      stats: DataFrame, k: int = 10) -> DataFrame:
+                      stats: DataFrame, k: int = 10,
+                      term_stats: DataFrame | None = None) -> DataFrame:
     """(term, rank, path, line_no, url, score): the k best documents for
     every term in ``words`` (one column ``term``), scores rounded to six
-    places; ties by path then line_no."""
+    places; ties by path then line_no.  ``term_stats`` (term, df) are the
+    index's saved document frequencies; without them df is counted from
+    the matching postings."""
     wanted = words.select("term").distinct()
     hits = postings.join(wanted, "term", "left_semi")
-    df = term_document_frequency(hits).select("term", "df")
+    if term_stats is None:
+        df = term_document_frequency(hits).select("term", "df")
+    else:
+        df = term_stats.join(wanted, "term", "left_semi").select("term", "df")
     # The corpus figures are one row: read them as scalar subqueries.
     n_docs = stats.select("n_docs").scalar()
     avgdl = stats.select("avgdl").scalar()

@@ -153,7 +153,8 @@ def _searches(spark: SparkSession, base: str) -> DataFrame:
 def _top(spark: SparkSession, base: str, searches: DataFrame, k: int = 10) -> DataFrame:
     index = read_index(spark, ensure_index(spark, base))
     words = searches.select(F.col("word").alias("term"))
-    return S.top_docs_per_term(words, index["postings"], index["documents"], index["corpus"], k)
+    return S.top_docs_per_term(words, index["postings"], index["documents"], index["corpus"], k,
+                               index["term_stats"])
 
 
 def match_terms(spark: SparkSession, base: str) -> DataFrame:

@@ -188,7 +188,8 @@ def start_search_stream(spark: SparkSession, source: str, index: dict[str, DataF
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         words = batch.select(F.col("word").alias("term"))
-        top = S.top_docs_per_term(words, index["postings"], index["documents"], index["corpus"], 1)
+        top = S.top_docs_per_term(words, index["postings"], index["documents"], index["corpus"], 1,
+                                  index["term_stats"])
         answers.write(S.search_best_url(batch, top), batch_id)
         batch.unpersist()
 
