@@ -138,7 +138,8 @@ def match_terms(searches: DataFrame, postings: DataFrame) -> DataFrame:
 
 
 def bm25(tf, df, dl, n_docs, avgdl, k1: float = K1, b: float = B):
-    """BM25 with Lucene's idf: ln(1 + (N - df + 0.5) / (df + 0.5))."""
+    """BM25 (Robertson and Zaragoza, 2009) with the non-negative idf
+    ln(1 + (N - df + 0.5) / (df + 0.5))."""
     idf = F.log(F.lit(1.0) + (n_docs - df + F.lit(0.5)) / (df + F.lit(0.5)))
     return idf * tf / (tf + F.lit(k1) * (F.lit(1.0 - b) + F.lit(b) * dl / avgdl))
 
