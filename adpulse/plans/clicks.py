@@ -145,7 +145,8 @@ WHERE value IS NULL OR len(string_split(rtrim(value, ' '), ' ')) < 5
 """
 
 DEDUPED_CLICK_RECORDS_SQL = """
-SELECT seq, arrival_ts, value, count(*) AS copies FROM click_log GROUP BY ALL
+SELECT seq, timezone('UTC', arrival_ts) AS arrival_ts, value, count(*) AS copies
+FROM click_log GROUP BY seq, arrival_ts, value
 """
 
 CLICK_TIME_KEYS_SQL = f"SELECT seq, ts_ms, dt, hm FROM ({TIMED_CLICKS_SQL})"

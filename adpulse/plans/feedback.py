@@ -76,7 +76,7 @@ def ad_click_through_daily(spark: SparkSession, base: str) -> DataFrame:
 
 AD_CLICK_THROUGH_DAILY_SQL = f"""
 WITH imp AS (
-  SELECT strftime(r.req_ts, '%Y-%m-%d') AS day, d.ad_id, count(*) AS impressions
+  SELECT strftime(timezone('UTC', r.req_ts), '%Y-%m-%d') AS day, d.ad_id, count(*) AS impressions
   FROM ({serving.SERVED_DECISIONS_SQL}) d JOIN ad_requests r USING (request_id)
   WHERE d.status = 'ok' GROUP BY ALL
 ), clk AS (

@@ -318,7 +318,7 @@ USING (query_id)
 POPULAR_SEARCH_WORDS_SQL = """
 SELECT day, rank, word, searches FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY day ORDER BY searches DESC, word) AS INTEGER) AS rank
-  FROM (SELECT strftime(search_ts, '%Y-%m-%d') AS day, word, count(*) AS searches
+  FROM (SELECT strftime(timezone('UTC', search_ts), '%Y-%m-%d') AS day, word, count(*) AS searches
         FROM search_log WHERE word IS NOT NULL GROUP BY ALL))
 WHERE rank <= 20
 """
@@ -330,7 +330,7 @@ WHERE b.status = 'not_found' AND s.word IS NOT NULL GROUP BY s.word
 """
 
 SEARCH_HIT_RATE_DAILY_SQL = f"""
-SELECT strftime(search_ts, '%Y-%m-%d') AS day, count(*) AS searches,
+SELECT strftime(timezone('UTC', search_ts), '%Y-%m-%d') AS day, count(*) AS searches,
        count(*) FILTER (WHERE status = 'ok') AS hits,
        count(*) FILTER (WHERE status = 'ok') / count(*) AS hit_rate
 FROM search_log JOIN ({SEARCH_BEST_URL_SQL}) USING (query_id) GROUP BY 1

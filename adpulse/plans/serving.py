@@ -355,7 +355,7 @@ FROM ({LIMITED_REQUESTS_SQL}) l JOIN ({SELECTED_WINNERS_SQL}) w USING (request_i
 """
 
 REQUEST_STATUS_DAILY_SQL = f"""
-SELECT strftime(req_ts, '%Y-%m-%d') AS day, count(*) AS requests,
+SELECT strftime(timezone('UTC', req_ts), '%Y-%m-%d') AS day, count(*) AS requests,
        count(*) FILTER (WHERE status = 'ok') AS ok,
        count(*) FILTER (WHERE status = 'blocked') AS blocked,
        count(*) FILTER (WHERE status = 'no_candidate') AS no_candidate,
@@ -364,7 +364,7 @@ FROM ad_requests JOIN ({SERVED_DECISIONS_SQL}) USING (request_id) GROUP BY 1
 """
 
 AD_IMPRESSIONS_DAILY_SQL = f"""
-SELECT strftime(req_ts, '%Y-%m-%d') AS day, ad_id, count(*) AS impressions,
+SELECT strftime(timezone('UTC', req_ts), '%Y-%m-%d') AS day, ad_id, count(*) AS impressions,
        count(DISTINCT userid) AS users
 FROM ad_requests JOIN ({SERVED_DECISIONS_SQL}) USING (request_id)
 WHERE status = 'ok' GROUP BY ALL
@@ -379,7 +379,7 @@ LEFT JOIN (SELECT rtrim(label, ' ') AS label, count(DISTINCT ad_id) AS ads
 """
 
 ABUSIVE_USERS_BOTH_PATHS_SQL = f"""
-SELECT b.userid, b.ban_batch, a.req_ts AS ban_ts
+SELECT b.userid, b.ban_batch, timezone('UTC', a.req_ts) AS ban_ts
 FROM ({click_plans.MONITOR_BANS_SQL}) b
 JOIN ({LIMITED_REQUESTS_SQL}) l ON l.userid = b.userid AND l.triggers_ban
 JOIN ad_requests a ON a.request_id = l.request_id

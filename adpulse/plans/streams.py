@@ -94,7 +94,9 @@ def search_stream(spark: SparkSession, base: str) -> DataFrame:
 
 # Reference SQL (DuckDB).
 
-LANDED_RECORDS_SQL = "SELECT DISTINCT seq, arrival_ts, value FROM click_log"
+LANDED_RECORDS_SQL = """
+SELECT DISTINCT seq, timezone('UTC', arrival_ts) AS arrival_ts, value FROM click_log
+"""
 
 RUNNING_GEO_TOTALS_SQL = f"""
 SELECT dt, area, city, adid,
