@@ -8,10 +8,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One CSV cell after the start of the line or a comma: an optional quoted
-# part (a quote is written as two quotes; an unclosed quote runs to the end
-# of the line), then any unquoted rest up to the next comma.
-_CELL = r'(?:^|,)((?:"(?:[^"]|"")*(?:"|$))?[^,]*)'
+# One CSV cell after its leading comma (the line gets one prepended, so no
+# match is empty): an optional quoted part (a quote is written as two
+# quotes; an unclosed quote runs to the end of the line), then any unquoted
+# rest up to the next comma.
+_CELL = r',((?:"(?:[^"]|"")*(?:"|$))?[^,]*)'
 _QUOTED = r'^"((?:[^"]|"")*)"?'
 _AFTER_QUOTED = r'^"(?:[^"]|"")*"?(.*)$'
 
@@ -38,7 +39,7 @@ def _unquote(cell: Column) -> Column:
 
 def csv_cells(line: Column) -> Column:
     """The cells of one CSV record, in order, spaces and empties kept."""
-    return F.transform(F.regexp_extract_all(line, F.lit(_CELL), 1), _unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL), 1), _unquote)
 
 
 def terms(text: Column, pattern: str) -> Column:

@@ -216,7 +216,7 @@ def approx_distinct_search_words(spark: SparkSession, base: str) -> DataFrame:
 
 KEYWORD_ROWS_SQL = r"""
 SELECT path, line_no,
-       list_transform(regexp_extract_all(line, '(?:^|,)((?:"(?:[^"]|"")*(?:"|$))?[^,]*)', 1),
+       list_transform(regexp_extract_all(',' || line, ',((?:"(?:[^"]|"")*(?:"|$))?[^,]*)', 1),
          lambda c: CASE WHEN starts_with(c, '"')
                    THEN replace(regexp_extract(c, '^"((?:[^"]|"")*)"?', 1), '""', '"')
                         || regexp_extract(c, '^"(?:[^"]|"")*"?(.*)$', 1)
