@@ -51,3 +51,38 @@ def test_word_terms_match_the_regex_module(spark):
         for term in regex.findall(r"\p{Latin}+|[0-9]+", t.lower()):
             want[(i + 1, term)] += 1
     assert got == want
+
+
+def test_fine_terms_match_a_brute_force(spark):
+    rnd = random.Random(11)
+    han = "搜索引擎浏览器地图"
+    latin = ["web", "Mail", "x.y", "a-b", "p@q", "618", "c++", "ÉTÉ"]
+    lines = []
+    for i in range(120):
+        cells = []
+        for _ in range(rnd.randrange(1, 6)):
+            if rnd.random() < 0.5:
+                cells.append("".join(rnd.choice(han) for _ in range(rnd.randrange(1, 7))))
+            else:
+                cells.append(rnd.choice(latin))
+        lines.append(f"u{i}.example.com," + ",".join(cells))
+    rows = S.parse_keyword_lines(_lines(spark, lines))
+    docs = S.keyword_documents(rows)
+    got = Counter()
+    for r in S.tokenize_fine(docs, S.han_dictionary(rows)).collect():
+        got[(r.line_no, r.term)] += r.tf
+    dictionary = {c.lower() for line in lines for c in line.split(",")
+                  if regex.fullmatch(r"\p{Han}{2,4}", c.lower())}
+    want = Counter()
+    for i, line in enumerate(lines):
+        t = line.lower()
+        for pattern in (r"\p{Latin}+|[0-9]+", r"[a-z0-9]+(?:[#&+.@_-][a-z0-9]+)+"):
+            for term in regex.findall(pattern, t):
+                want[(i + 1, term)] += 1
+        for run in regex.findall(r"\p{Han}+", t):
+            want[(i + 1, run)] += 1
+            for k in range(2, min(4, len(run) - 1) + 1):
+                for s in range(len(run) - k + 1):
+                    if run[s:s + k] in dictionary:
+                        want[(i + 1, run[s:s + k])] += 1
+    assert got == want
