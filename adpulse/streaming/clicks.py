@@ -32,18 +32,12 @@ REJECTS = T.StructType([T.StructField("seq", T.LongType()),
 PARTIALS = T.StructType([T.StructField("batch", T.LongType()),
                          T.StructField("adid", T.StringType()),
                          T.StructField("hm", T.StringType()),
-                         T.StructField("clicks", T.LongType()),
-                         T.StructField("slot", T.LongType())])
+                         T.StructField("clicks", T.LongType())])
 LATEST = T.StructType([T.StructField("batch", T.LongType())])
 TRENDS = T.StructType([T.StructField("as_of", T.TimestampType()),
                        T.StructField("adid", T.StringType()),
                        T.StructField("series", TREND_SERIES)])
 
-# Partial trend counts carry the hour of arrival (this many 3-second
-# batches) for readers that keep them by hour.
-SLOT_BATCHES = 1200
-
-
 def _start(stream: DataFrame, handler, checkpoint: str, trigger: dict) -> StreamingQuery:
     return (stream.writeStream.foreachBatch(handler)
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
@@ -206,7 +200,7 @@ def roll_recent(recent: BatchTable, latest: BatchTable, partial: DataFrame, arri
     first = ((last + 1) * batch_ms - length_ms) // batch_ms
     window = (recent.read(batch=batch_id - 1).drop(BATCH_ID).unionByName(partial)
               .where(F.col("batch") >= first)
-              .groupBy("batch", "adid", "hm", "slot").agg(F.sum("clicks").alias("clicks")))
+              .groupBy("batch", "adid", "hm").agg(F.sum("clicks").alias("clicks")))
     recent.write(window, batch_id)
     return last
 
@@ -232,7 +226,6 @@ def start_monitor_clicks(spark: SparkSession, source: str, blacklist: DataFrame,
     drop blacklisted users, ban abusers, keep the user and regional
     counters, and emit the two-minute trend after every micro-batch."""
     st = MonitorState(spark, state, stored_user, stored_geo)
-    slot_of = F.floor(F.col("batch") / SLOT_BATCHES).cast("bigint")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Every intermediate read twice or more is persisted for the
@@ -251,8 +244,7 @@ def start_monitor_clicks(spark: SparkSession, source: str, blacklist: DataFrame,
         st.bans.write(bans, batch_id)
         st.user_totals.apply(B.count_by(accepted, B.USER_KEY), days, batch_id)
         st.geo_totals.apply(B.count_by(accepted, B.GEO_KEY), days, batch_id)
-        partial = (accepted.groupBy("batch", "adid", "hm").agg(F.count(F.lit(1)).alias("clicks"))
-                   .withColumn("slot", slot_of))
+        partial = accepted.groupBy("batch", "adid", "hm").agg(F.count(F.lit(1)).alias("clicks"))
         arrivals = records.select(C.arrival_batch(C.epoch_ms(F.col("arrival_ts")), batch_ms)
                                   .alias("batch"))
         last = roll_recent(st.recent, st.latest, partial, arrivals, batch_id, batch_ms)
@@ -307,8 +299,7 @@ def start_live_ad_trend(spark: SparkSession, source: str, state: str, *,
         arrivals = records.select(C.arrival_batch(C.epoch_ms(F.col("arrival_ts")), batch_ms)
                                   .alias("batch"))
         partial = (clicks.select("batch", "adid", C.utc_minute_label(F.col("ts_ms")).alias("hm"))
-                   .groupBy("batch", "adid", "hm").agg(F.count(F.lit(1)).alias("clicks"))
-                   .withColumn("slot", F.floor(F.col("batch") / SLOT_BATCHES).cast("bigint")))
+                   .groupBy("batch", "adid", "hm").agg(F.count(F.lit(1)).alias("clicks")))
         last = roll_recent(recent, latest, partial, arrivals, batch_id, batch_ms)
         if last is not None:
             trends.write(recent_trend(recent.read(batch=batch_id), last, batch_ms), batch_id)
