@@ -189,7 +189,7 @@ def roll_recent(recent: BatchTable, latest: BatchTable, partial: DataFrame, arri
     (over all ``arrivals``, one ``batch`` column, valid or not); it
     is written as this micro-batch's partition, so a replay recomputes the
     same rows from the same previous partition.  Returns the latest batch
-    (None before any click).
+    (None before any record).
     """
     spark = partial.sparkSession
     seen = latest.read(batch=batch_id - 1).select("batch").unionByName(arrivals.select("batch"))
