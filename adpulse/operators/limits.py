@@ -132,10 +132,11 @@ def _compose(transfers: DataFrame, window_us: int, chunk_us: int) -> DataFrame:
         "userid", F.col("s.t_ts").alias("trig_ts"), F.col("s.t_id").alias("trig_id"))
 
 
-def ban_triggers(requests: DataFrame, blacklist: DataFrame, limit: int = DEFAULT_LIMIT,
-                 window_ms: int = DEFAULT_WINDOW_MS, chunk_windows: int = 60) -> DataFrame:
-    """(userid, trig_ts, trig_id) for every user the limit bans (trig_ts in
-    epoch microseconds)."""
+def fold_input(requests: DataFrame, blacklist: DataFrame, limit: int = DEFAULT_LIMIT,
+               window_ms: int = DEFAULT_WINDOW_MS, chunk_windows: int = 60) -> DataFrame:
+    """(request_id, userid, ts_us, bucket, chunk): the requests that can
+    still matter to the ban, after each user's timeline is cut at the first
+    ``window_ms`` bucket holding ``2 * limit + 1`` requests."""
     dense = 2 * limit + 1
     window_us = window_ms * 1000
     chunk_us = window_us * chunk_windows
@@ -152,8 +153,17 @@ def ban_triggers(requests: DataFrame, blacklist: DataFrame, limit: int = DEFAULT
     at_cut = (with_cut.where(F.col("bucket") == F.col("cut"))
               .withColumn("rn", F.row_number().over(order))
               .where(F.col("rn") <= dense).drop("rn"))
-    kept = (before.unionByName(at_cut)
+    return (before.unionByName(at_cut).drop("cut")
             .withColumn("chunk", F.floor(F.col("ts_us") / F.lit(chunk_us)).cast("bigint")))
+
+
+def ban_triggers(requests: DataFrame, blacklist: DataFrame, limit: int = DEFAULT_LIMIT,
+                 window_ms: int = DEFAULT_WINDOW_MS, chunk_windows: int = 60) -> DataFrame:
+    """(userid, trig_ts, trig_id) for every user the limit bans (trig_ts in
+    epoch microseconds)."""
+    window_us = window_ms * 1000
+    chunk_us = window_us * chunk_windows
+    kept = fold_input(requests, blacklist, limit, window_ms, chunk_windows)
     return _compose(_chunk_transfers(kept, limit, window_us, chunk_us), window_us, chunk_us)
 
 

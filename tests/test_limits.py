@@ -87,3 +87,31 @@ def test_matches_sequential_loop(spark, seed, chunk_windows):
     banned = {r.userid for r in triggers.collect()}
     assert banned == {rows_user for rid2, (o, t) in want.items() if t
                       for (r3, rows_user, _) in [next(x for x in rows if x[0] == rid2)]}
+
+
+def test_hot_user_reaches_the_fold_bounded(spark):
+    # Made-up log: one user sends a third of all requests (some slow, then a
+    # dense burst); the rest are spread thin.  Groups reaching the fold stay
+    # within 2 * limit requests per window, whatever the hot user's volume.
+    rnd = random.Random(3)
+    rows, rid = [], 0
+    t = 0
+    for _ in range(600):                      # hot user: slow phase
+        t += rnd.choice([13_000_000, 15_000_000, 20_000_000])
+        rows.append((rid, "hot", t)); rid += 1
+    for _ in range(3000):                     # hot user: burst
+        t += rnd.randrange(0, 2000)
+        rows.append((rid, "hot", t)); rid += 1
+    for _ in range(7200):
+        rows.append((rid, f"u{rnd.randrange(400)}", rnd.randrange(0, 4 * 3_600_000_000))); rid += 1
+    requests = _frame(spark, rows)
+    blacklist = spark.createDataFrame([], "userid string")
+    kept = L.fold_input(requests, blacklist, chunk_windows=60)
+    per_bucket = kept.groupBy("userid", "bucket").count().agg({"count": "max"}).first()[0]
+    per_chunk = kept.groupBy("userid", "chunk").count().agg({"count": "max"}).first()[0]
+    assert per_bucket <= 11
+    assert per_chunk <= 10 * 60 + 11
+    assert kept.where("userid = 'hot'").count() < 3600 - 2900
+    got = {r.request_id: (r.outcome, r.triggers_ban)
+           for r in L.limit_requests(requests, blacklist).collect()}
+    assert got == _loop(rows, set())
