@@ -128,3 +128,14 @@ def publish_lines(clicks: DataFrame) -> DataFrame:
         ok = cond if ok is None else ok & cond
     value = F.concat_ws(" ", F.col("ts_ms").cast("string"), *[F.col(n) for n in fields])
     return clicks.where(ok).select("seq", value.alias("value"))
+
+
+def blocked_click_savings(flagged: DataFrame, ads: DataFrame) -> DataFrame:
+    """Per (day, ad): valid clicks the monitor refused (listed or banned
+    users) and the charge they would have cost at the ad's bid price."""
+    blocked = (with_time_keys(flagged.where(~F.col("accepted")))
+               .groupBy("dt", "adid").agg(F.count(F.lit(1)).alias("blocked_clicks")))
+    catalog = ads.select(F.col("id").cast("string").alias("adid"), "price")
+    return (blocked.join(catalog, "adid", "left")
+            .select("dt", "adid", "blocked_clicks",
+                    (F.col("blocked_clicks") * F.col("price")).alias("saved_charge")))

@@ -78,6 +78,14 @@ def hourly_click_volume(spark: SparkSession, base: str) -> DataFrame:
     return R.hourly_click_volume(B.flag_accepted(clicks, blacklist, bans))
 
 
+def blocked_click_savings(spark: SparkSession, base: str) -> DataFrame:
+    clicks = materialize(_clicks(spark, base))
+    blacklist = read_table(spark, base, "black_list")
+    bans = B.dynamic_blacklist(clicks, blacklist, read_table(spark, base, "user_ad_count"))
+    return R.blocked_click_savings(B.flag_accepted(clicks, blacklist, bans),
+                                   read_table(spark, base, "advertisement"))
+
+
 def distinct_users_per_ad_day(spark: SparkSession, base: str) -> DataFrame:
     return R.distinct_users_per_ad_day(_clicks(spark, base))
 
@@ -197,3 +205,11 @@ SELECT seq, concat_ws(' ', CAST(ts_ms AS VARCHAR), area, city, userid, adid) AS
 FROM ({PARSED_CLICKS_SQL})
 WHERE area <> '' AND city <> '' AND userid <> '' AND adid <> ''
 """
+
+BLOCKED_CLICK_SAVINGS_SQL = f"""
+SELECT c.dt, c.adid, count(*) AS blocked_clicks, count(*) * any_value(a.price) AS saved_charge
+FROM ({TIMED_CLICKS_SQL}) c
+LEFT JOIN advertisement a ON CAST(a.id AS VARCHAR) = c.adid
+WHERE c.seq NOT IN (SELECT seq FROM ({ACCEPTED_TIMED_CLICKS_SQL}))
+GROUP BY c.dt, c.adid
+"""

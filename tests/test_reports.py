@@ -22,6 +22,7 @@ CASES = [
     ("label_daily_clicks", P.LABEL_DAILY_CLICKS_SQL),
     ("city_area_conflicts", P.CITY_AREA_CONFLICTS_SQL),
     ("publish_clicks", P.PUBLISHED_LINES_SQL),
+    ("blocked_click_savings", P.BLOCKED_CLICK_SAVINGS_SQL),
 ]
 
 
