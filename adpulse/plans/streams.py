@@ -27,6 +27,7 @@ def _run(query) -> None:
 
 
 def land_click_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Every distinct click record landed once, after replaying the log as a stream."""
     source = table_path(base, "click_log")
     state = run_path(spark, "land_click_stream")
     _run(SC.start_land_click_stream(spark, source, state))
@@ -34,6 +35,7 @@ def land_click_stream(spark: SparkSession, base: str) -> DataFrame:
 
 
 def running_geo_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Stored regional totals plus every valid click, kept current by the stream."""
     source = table_path(base, "click_log")
     stored = read_table(spark, base, "area_city_ad_count")
     state = run_path(spark, "running_geo_totals")
@@ -57,6 +59,7 @@ def monitor_clicks(spark: SparkSession, base: str) -> DataFrame:
 
 
 def live_ad_trend(spark: SparkSession, base: str) -> DataFrame:
+    """The two-minute per-ad trend shown after the stream's last micro-batch."""
     source = table_path(base, "click_log")
     state = run_path(spark, "live_ad_trend")
     _run(SC.start_live_ad_trend(spark, source, state))
@@ -68,6 +71,7 @@ def _request_blacklist(spark: SparkSession, base: str) -> DataFrame:
 
 
 def limit_requests_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Request outcomes from the stateful request limit over the request stream."""
     source = table_path(base, "ad_requests")
     state = run_path(spark, "limit_requests_stream")
     _run(SR.start_limit_requests_stream(spark, source, _request_blacklist(spark, base), state))
@@ -75,6 +79,7 @@ def limit_requests_stream(spark: SparkSession, base: str) -> DataFrame:
 
 
 def serve_ads_stream(spark: SparkSession, base: str) -> DataFrame:
+    """One decision per request from the ad serving stream."""
     source = table_path(base, "ad_requests")
     state = run_path(spark, "serve_ads_stream")
     kv = read_table(spark, base, "kv_dump")
@@ -85,6 +90,7 @@ def serve_ads_stream(spark: SparkSession, base: str) -> DataFrame:
 
 
 def search_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Answers of the search stream against a freshly built index."""
     source = table_path(base, "search_log")
     index = search_plans.read_index(spark, search_plans.ensure_index(spark, base))
     state = run_path(spark, "search_stream")
