@@ -19,6 +19,7 @@ def _clicks(spark: SparkSession, base: str) -> DataFrame:
 
 
 def parse_clicks(spark: SparkSession, base: str) -> DataFrame:
+    """Typed clicks, one per distinct record with a valid line."""
     return _clicks(spark, base).select(
         "seq", "arrival_ms", "ts_ms", "area", "city", "userid", "adid")
 
@@ -31,30 +32,37 @@ def reject_click_lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dedup_click_records(spark: SparkSession, base: str) -> DataFrame:
+    """One row per record seq with its number of copies."""
     return K.dedup_click_records(read_table(spark, base, "click_log"))
 
 
 def click_time_keys(spark: SparkSession, base: str) -> DataFrame:
+    """UTC event day and minute label of every valid click."""
     return K.click_time_keys(_clicks(spark, base))
 
 
 def user_ad_daily_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Valid clicks per event day, user and ad."""
     return K.user_ad_daily_counts(_clicks(spark, base))
 
 
 def geo_ad_daily_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Valid clicks per event day, area, city and ad."""
     return K.geo_ad_daily_counts(_clicks(spark, base))
 
 
 def ad_minute_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Valid clicks per ad and minute-of-day label."""
     return K.ad_minute_counts(_clicks(spark, base))
 
 
 def ad_minute_series(spark: SparkSession, base: str) -> DataFrame:
+    """Each ad's minute counts as one list sorted by label."""
     return K.ad_minute_series(K.ad_minute_counts(_clicks(spark, base)))
 
 
 def drop_blacklisted(spark: SparkSession, base: str) -> DataFrame:
+    """Valid clicks of users not on the stored click blacklist."""
     return K.drop_blacklisted(_clicks(spark, base), read_table(spark, base, "black_list")).select(
         "seq", "ts_ms", "area", "city", "userid", "adid")
 
@@ -75,6 +83,7 @@ def monitor_clicks_input(spark: SparkSession, base: str) -> DataFrame:
 def dynamic_blacklist(spark: SparkSession, base: str,
                       threshold: int = B.DEFAULT_THRESHOLD,
                       batch_ms: int = B.DEFAULT_BATCH_MS) -> DataFrame:
+    """Users the monitor bans over the log, with the batch of the ban."""
     return B.dynamic_blacklist(monitor_clicks_input(spark, base),
                                read_table(spark, base, "black_list"),
                                read_table(spark, base, "user_ad_count"), threshold, batch_ms)
@@ -91,6 +100,7 @@ def accepted(spark: SparkSession, base: str, threshold: int = B.DEFAULT_THRESHOL
 
 
 def accepted_clicks(spark: SparkSession, base: str) -> DataFrame:
+    """Valid clicks the monitor accepts, with their arrival batch."""
     return accepted(spark, base).select(
         "seq", "batch", "ts_ms", "area", "city", "userid", "adid")
 
@@ -108,6 +118,7 @@ def monitor_clicks_batch(spark: SparkSession, base: str) -> DataFrame:
 
 
 def final_click_blacklist(spark: SparkSession, base: str) -> DataFrame:
+    """Stored click blacklist plus the users banned over the log."""
     blacklist = read_table(spark, base, "black_list")
     return B.final_click_blacklist(blacklist, dynamic_blacklist(spark, base))
 

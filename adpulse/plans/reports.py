@@ -44,34 +44,41 @@ def _clicks(spark: SparkSession, base: str, arrival_from: int | None = None,
 
 def recent_ad_trend(spark: SparkSession, base: str, as_of: datetime = LOG_END,
                     length_ms: int = T.TREND_LENGTH_MS) -> DataFrame:
+    """Per-ad minute counts of clicks that arrived in the window before as_of."""
     end = _ms(as_of)
     return T.trend_series(_clicks(spark, base, end - length_ms, end), end - length_ms, end)
 
 
 def sliding_ad_trend(spark: SparkSession, base: str, first: datetime = LOG_START,
                      last: datetime = LOG_END) -> DataFrame:
+    """The two-minute trend at every whole minute of the log span."""
     return T.sliding_trend_counts(_clicks(spark, base), _ms(first) + C.MS_PER_MINUTE, _ms(last))
 
 
 def last_hour_ad_trend(spark: SparkSession, base: str, as_of: datetime = LOG_END,
                        length_ms: int = 60 * C.MS_PER_MINUTE) -> DataFrame:
+    """Per-ad minute counts over the last hour of event time."""
     end = _ms(as_of)
     return T.trend_series(_clicks(spark, base), end - length_ms, end, time_col="ts_ms")
 
 
 def late_clicks_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """Per event day: clicks, late arrivals and the largest delay."""
     return R.late_clicks_by_day(_clicks(spark, base))
 
 
 def ad_daily_billing(spark: SparkSession, base: str) -> DataFrame:
+    """Accepted clicks per day and ad, charged at the ad's price."""
     return R.ad_daily_billing(accepted(spark, base), read_table(spark, base, "advertisement"))
 
 
 def top_ads_per_city_day(spark: SparkSession, base: str) -> DataFrame:
+    """The three most-clicked ads per day, area and city (accepted clicks)."""
     return R.top_ads_per_city_day(accepted(spark, base))
 
 
 def hourly_click_volume(spark: SparkSession, base: str) -> DataFrame:
+    """Valid, accepted and blocked clicks per UTC event hour."""
     clicks = materialize(_clicks(spark, base))
     blacklist = read_table(spark, base, "black_list")
     bans = B.dynamic_blacklist(clicks, blacklist, read_table(spark, base, "user_ad_count"))
@@ -79,6 +86,7 @@ def hourly_click_volume(spark: SparkSession, base: str) -> DataFrame:
 
 
 def blocked_click_savings(spark: SparkSession, base: str) -> DataFrame:
+    """Refused clicks per day and ad and the charge they would have cost."""
     clicks = materialize(_clicks(spark, base))
     blacklist = read_table(spark, base, "black_list")
     bans = B.dynamic_blacklist(clicks, blacklist, read_table(spark, base, "user_ad_count"))
@@ -87,23 +95,28 @@ def blocked_click_savings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def distinct_users_per_ad_day(spark: SparkSession, base: str) -> DataFrame:
+    """Exact distinct users and clicks per day and ad."""
     return R.distinct_users_per_ad_day(_clicks(spark, base))
 
 
 def approx_distinct_users_per_ad_day(spark: SparkSession, base: str) -> DataFrame:
+    """Sketch estimate of distinct users per day and ad."""
     return R.approx_distinct_users_per_ad_day(_clicks(spark, base))
 
 
 def approx_click_delay_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate 50/90/99th percentile arrival delays per day."""
     return R.approx_click_delay_quantiles(_clicks(spark, base))
 
 
 def frequent_ads_approx(spark: SparkSession, base: str, share: float = 0.01) -> DataFrame:
+    """Ads holding at least ``share`` of valid clicks, counted in bounded memory."""
     hits = sketches.heavy_hitters(_clicks(spark, base), "adid", share)
     return hits.select(F.col("item").alias("adid"), F.col("count_est").alias("clicks_est"))
 
 
 def label_daily_clicks(spark: SparkSession, base: str) -> DataFrame:
+    """Accepted clicks per day and ad label name."""
     labels = R.ad_label_names(read_table(spark, base, "advertisement"),
                               read_table(spark, base, "advertisement_label"),
                               read_table(spark, base, "label_name"))
@@ -111,6 +124,7 @@ def label_daily_clicks(spark: SparkSession, base: str) -> DataFrame:
 
 
 def city_area_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Cities reported under two or more areas, with clicks per pair."""
     return R.city_area_conflicts(_clicks(spark, base))
 
 

@@ -27,35 +27,43 @@ def _rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def parse_keyword_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Cells of every non-empty keyword CSV line."""
     return _rows(spark, base)
 
 
 def keyword_documents(spark: SparkSession, base: str) -> DataFrame:
+    """One document per keyword row: its URL and the whole row as text."""
     return S.keyword_documents(_rows(spark, base))
 
 
 def tokenize_words(spark: SparkSession, base: str) -> DataFrame:
+    """Word and number terms of every keyword document."""
     return S.tokenize_words(keyword_documents(spark, base))
 
 
 def tokenize_fine(spark: SparkSession, base: str) -> DataFrame:
+    """Fine terms with a dictionary of the corpus's 2-4 character Han cells."""
     rows = _rows(spark, base)
     return S.tokenize_fine(S.keyword_documents(rows), S.han_dictionary(rows))
 
 
 def build_inverted_index(spark: SparkSession, base: str) -> DataFrame:
+    """Postings with one term per non-empty keyword cell."""
     return S.cell_postings(_rows(spark, base))
 
 
 def term_document_frequency(spark: SparkSession, base: str) -> DataFrame:
+    """Documents and occurrences per cell term."""
     return S.term_document_frequency(build_inverted_index(spark, base))
 
 
 def document_lengths(spark: SparkSession, base: str) -> DataFrame:
+    """Length in cell terms of every document."""
     return S.document_lengths(build_inverted_index(spark, base))
 
 
 def corpus_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Document count, mean length, distinct terms and postings."""
     return S.corpus_summary(build_inverted_index(spark, base))
 
 
@@ -105,6 +113,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_index(spark: SparkSession, index_dir: str) -> dict[str, DataFrame]:
+    """The tables of a saved keyword index."""
     return {name: spark.read.parquet(os.path.join(index_dir, name)).select(*cols)
             for name, cols in INDEX_COLUMNS.items()}
 
@@ -158,21 +167,25 @@ def _top(spark: SparkSession, base: str, searches: DataFrame, k: int = 10) -> Da
 
 
 def match_terms(spark: SparkSession, base: str) -> DataFrame:
+    """Documents holding exactly each logged search word."""
     index = read_index(spark, ensure_index(spark, base))
     return S.match_terms(_searches(spark, base), index["postings"])
 
 
 def search_top_k(spark: SparkSession, base: str) -> DataFrame:
+    """The ten best documents per logged search by BM25."""
     searches = _searches(spark, base)
     return S.search_top_k(searches, _top(spark, base, searches))
 
 
 def search_best_url(spark: SparkSession, base: str) -> DataFrame:
+    """The best URL per logged search, or not_found."""
     searches = _searches(spark, base)
     return S.search_best_url(searches, _top(spark, base, searches, k=1))
 
 
 def popular_search_words(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
+    """The twenty most frequent search words per day."""
     from pyspark.sql import Window
     counts = (_searches(spark, base).where(F.col("word").isNotNull())
               .groupBy(utc_day(epoch_ms(F.col("search_ts"))).alias("day"), "word")
@@ -183,6 +196,7 @@ def popular_search_words(spark: SparkSession, base: str, k: int = 20) -> DataFra
 
 
 def search_miss_words(spark: SparkSession, base: str) -> DataFrame:
+    """Searched words that found nothing, with their counts."""
     searches = _searches(spark, base)
     answers = search_best_url(spark, base).where(F.col("status") == "not_found")
     return (searches.where(F.col("word").isNotNull()).join(answers, "query_id")
@@ -190,6 +204,7 @@ def search_miss_words(spark: SparkSession, base: str) -> DataFrame:
 
 
 def search_hit_rate_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Share of searches per day that found a URL."""
     searches = _searches(spark, base)
     answers = search_best_url(spark, base)
     return (searches.join(answers, "query_id")
@@ -200,6 +215,7 @@ def search_hit_rate_daily(spark: SparkSession, base: str) -> DataFrame:
 
 
 def duplicate_keyword_urls(spark: SparkSession, base: str) -> DataFrame:
+    """URLs heading two or more keyword rows."""
     rows = _rows(spark, base).select(F.get("cells", 0).alias("url"), "path")
     return (rows.groupBy("url").agg(F.count(F.lit(1)).alias("line_rows"),
                                     F.countDistinct("path").alias("files"))
@@ -207,6 +223,7 @@ def duplicate_keyword_urls(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_distinct_search_words(spark: SparkSession, base: str) -> DataFrame:
+    """Sketch estimate of distinct search words per day."""
     return (_searches(spark, base)
             .groupBy(utc_day(epoch_ms(F.col("search_ts"))).alias("day"))
             .agg(approx_distinct("word").alias("words_est")))

@@ -23,18 +23,22 @@ def _kv(spark: SparkSession, base: str) -> DataFrame:
 
 
 def user_label_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """User labels from the store export."""
     return Pr.user_label_profiles(_kv(spark, base))
 
 
 def page_label_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """Page labels from the store export."""
     return Pr.page_label_profiles(_kv(spark, base))
 
 
 def ad_ctr_values(spark: SparkSession, base: str) -> DataFrame:
+    """Click-through rates from the store export."""
     return Pr.ad_ctr_values(_kv(spark, base))
 
 
 def request_blacklist_users(spark: SparkSession, base: str) -> DataFrame:
+    """The request blacklist from the store export."""
     return Pr.request_blacklist_users(_kv(spark, base))
 
 
@@ -68,16 +72,19 @@ def load_profiles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def label_catalog(spark: SparkSession, base: str) -> DataFrame:
+    """Every ad with its label names (null for unlabelled ads)."""
     return T.label_catalog(read_table(spark, base, "advertisement"),
                            read_table(spark, base, "advertisement_label"),
                            read_table(spark, base, "label_name"))
 
 
 def score_ads(spark: SparkSession, base: str) -> DataFrame:
+    """CTR x price of every priced ad with a rate."""
     return T.score_ads(read_table(spark, base, "advertisement"), ad_ctr_values(spark, base))
 
 
 def best_ad_per_label(spark: SparkSession, base: str) -> DataFrame:
+    """The best-scoring ad per label, plus the overall best."""
     return T.best_ad_per_label(label_catalog(spark, base), score_ads(spark, base))
 
 
@@ -95,27 +102,32 @@ def unknown_profile_labels(spark: SparkSession, base: str) -> DataFrame:
 
 
 def gate_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Every request flagged when its user is on the request blacklist."""
     return L.gate_requests(read_table(spark, base, "ad_requests"),
                            request_blacklist_users(spark, base))
 
 
 def limit_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Outcome of the per-user request limit for every request."""
     return L.limit_requests(read_table(spark, base, "ad_requests"),
                             request_blacklist_users(spark, base))
 
 
 def updated_request_blacklist(spark: SparkSession, base: str) -> DataFrame:
+    """The request blacklist after the limit's new bans."""
     listed = request_blacklist_users(spark, base)
     triggers = L.ban_triggers(read_table(spark, base, "ad_requests"), listed)
     return L.updated_request_blacklist(listed, triggers)
 
 
 def request_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Each request's sorted targeting labels."""
     return T.request_labels(read_table(spark, base, "ad_requests"),
                             user_label_profiles(spark, base), page_label_profiles(spark, base))
 
 
 def select_winner(spark: SparkSession, base: str) -> DataFrame:
+    """The best scored ad per request, before blacklist and limits."""
     return T.select_winner(request_labels(spark, base), best_ad_per_label(spark, base))
 
 
@@ -157,6 +169,7 @@ def _with_day(df: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def request_status_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Daily counts of the request job's outcomes."""
     decisions = _with_day(decide(spark, base), read_table(spark, base, "ad_requests"))
 
     def count(s: str):
@@ -168,6 +181,7 @@ def request_status_daily(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ad_impressions_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Impressions and distinct users per day and served ad."""
     decisions = _with_day(decide(spark, base).where(F.col("status") == "ok"),
                           read_table(spark, base, "ad_requests"))
     return decisions.groupBy("day", "ad_id").agg(
