@@ -190,3 +190,14 @@ def test_live_trend_window_ends_with_the_last_arrival(spark, scratch):
     # [10:00:12, 10:02:12) holds only the second click.
     got = {r.adid: [(x.hm, x.clicks) for x in r.series] for r in SC.latest_trend(spark, state).collect()}
     assert got == {"ad2": [("10:00", 1)]}
+
+
+def test_trend_is_shown_after_each_micro_batch(spark, scratch, capsys):
+    base = data_dir(BASE)
+    files = _split(base, "click_log", "arrival_ts", scratch, 2)
+    src = os.path.join(scratch, "in")
+    _stage(files, src, 2)
+    SC.start_live_ad_trend(spark, src, os.path.join(scratch, "state"), max_files_per_trigger=1,
+                           show_trend=True).awaitTermination()
+    shown = capsys.readouterr().out
+    assert shown.count("|as_of") == 2 and "series" in shown
