@@ -9,7 +9,6 @@ machine-local temporary folder.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +22,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -41,22 +41,28 @@ def build_session(app_name: str = "adpulse", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for state, from ``spark.checkpoint.dir``.
 
-    When the setting is absent and Spark runs in local mode (one machine,
-    as in tests), a fresh folder is created for the session.  On a cluster
-    an absent setting raises: state written to one machine's disk would be
-    lost with it.
+    When neither the setting nor a checkpoint folder of the session exists,
+    a subfolder of ``spark.sql.warehouse.dir`` serves, in every deploy mode:
+    saved tables already have to be shared there.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if root:
-        return root
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example an HDFS or object-store folder) before running "
-            "jobs that keep state")
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="adpulse-state-"))
-    return sc.getCheckpointDir()
+    root = sc.getConf().get("spark.checkpoint.dir") or sc.getCheckpointDir()
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return root
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Save ``df`` once under the shared checkpoint folder and continue from
+    the saved rows, so that later reads and lost executors do not recompute it.
+
+    Spark deletes the files when the result is no longer referenced
+    (``spark.cleaner.referenceTracking.cleanCheckpoints``).
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
 
 
 def run_path(spark: SparkSession, job: str) -> str:
