@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm import chat, exact, mixing, near, quality, tokens, toxicity, urls, vectors
+from adpulse.llm import chat, exact, mixing, near, passages, quality, tokens, toxicity, urls, vectors
 
 #: Hosts and paths that are blocked or allowed whatever the learnt rules say.
 URL_RULES = {"net/": urls.BLOCK, "example.net/en/": urls.ALLOW, "example.com/de/": urls.BLOCK, "org/fr/": urls.ALLOW}
@@ -69,6 +69,11 @@ def mixed_sources(spark: SparkSession, base: str) -> DataFrame:
     return mix_documents(_table(spark, base, "documents")).select("doc_id", "domain", "lang", "source", "n_chars", "epoch")
 
 
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Passages of 50 words or more that several documents hold."""
+    return passages.shared_passages(_table(spark, base, "documents"))
+
+
 def encoded_documents(spark: SparkSession, base: str) -> DataFrame:
     """Check sums of every document's token ids and of the text they decode to."""
     bpe = tokens.load_bpe()

@@ -62,17 +62,15 @@ def _add_labelled(batch: pa.RecordBatch, totals: np.ndarray) -> None:
         totals[2 * SLOTS:] += np.bincount(label, minlength=2)
 
 
-def word_scores(totals: np.ndarray, prior: float = 4.0) -> np.ndarray:
-    """Log-odds of toxic against clean documents per slot.  The prior spreads
-    ``prior`` documents over the classes as all documents are spread."""
-    clean, toxic = totals[:SLOTS].astype(float), totals[SLOTS:2 * SLOTS].astype(float)
-    n_clean, n_toxic = totals[2 * SLOTS:].astype(float) + 1
-    share = (clean + toxic + 0.1) / (n_clean + n_toxic)
-    in_toxic = (toxic + prior * share) / (n_toxic + prior)
-    in_clean = (clean + prior * share) / (n_clean + prior)
-    odds = np.log(in_toxic / in_clean)
-    # A slot seen in few documents says little: draw it towards zero.
-    seen = clean + toxic
+def word_scores(clean: np.ndarray, toxic: np.ndarray, documents: np.ndarray, prior: float = 4.0) -> np.ndarray:
+    """Log-odds of toxic against clean documents, given how many of each hold
+    a word and how many there are.  The prior spreads ``prior`` documents over
+    the classes as all documents are spread."""
+    n_clean, n_toxic = documents[0] + 1.0, documents[1] + 1.0
+    seen = np.maximum(clean + toxic, 0)
+    share = (seen + 0.1) / (n_clean + n_toxic)
+    odds = np.log((toxic + prior * share) / (n_toxic + prior) / ((clean + prior * share) / (n_clean + prior)))
+    # A word seen in few documents says little: draw it towards zero.
     return (odds * seen / (seen + prior)).astype(np.float32)
 
 
@@ -96,11 +94,12 @@ def best_runs(before: list[float], after: list[float]) -> list[tuple[int, int, f
     return [(first, last, high - low) for low, high, first, last, _ in runs]
 
 
-def _scored(texts: pa.Array, scores: np.ndarray):
-    """Per text: number of words, and its runs as (begin byte, end byte, score)."""
+def _scored(texts: pa.Array, score):
+    """Per text: number of words, and its runs as (begin byte, end byte, score).
+    ``score`` gives the scores of slots, and may look at their rows."""
     for block in text_blocks(texts):
         words = find_words(block)
-        value = scores[_slots(block, words)].max(axis=1).astype(float) - STEP
+        value = score(_slots(block, words), block.rows[0] + row_of(words.first)).max(axis=1).astype(float) - STEP
         total = np.concatenate([[0.0], np.cumsum(value)])
         up = np.flatnonzero(value > 0)
         cuts = np.searchsorted(up, words.first).tolist()
@@ -146,12 +145,21 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
              .orderBy(F.xxhash64("__key"), "__key", "__label").limit(max_labels))
     rows = (docs.select(F.lower(F.col(text).cast("string")).alias("text"), F.col(key).alias("__key"))
             .join(F.broadcast(known), "__key").select("text", "__label"))
-    scores = word_scores(tally(rows, _add_labelled, 2 * SLOTS + 2))
-    shared = spark.sparkContext.broadcast(scores)
+    totals = tally(rows, _add_labelled, 2 * SLOTS + 2)
+    shared = spark.sparkContext.broadcast(totals)
 
     def runs(batches):
+        """Runs of the labelled documents, each scored as if it had not been
+        counted itself."""
+        held, documents = shared.value[:2 * SLOTS], shared.value[2 * SLOTS:]
         for batch in batches:
-            found = list(_scored(batch.column(0), shared.value))
+            toxic = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
+
+            def score(slots, row):
+                own = toxic[row][:, None]
+                return word_scores(held[slots] - (1 - own), held[slots + SLOTS] - own, documents)
+
+            found = list(_scored(batch.column(0), score))
             yield pa.record_batch(
                 [batch.column(1), pa.array([n for n, _ in found], pa.int64()),
                  pa.array([[s for *_, s in r] for _, r in found], pa.list_(pa.float64()))], ["label", "n", "scores"])
@@ -166,6 +174,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     rate = max(len(clean), 1) / max(words, 1)
     x = np.array([_evidence(r["n"], [(0, 0, s) for s in r["scores"]], decay, rate) for r in seen]).reshape(-1, 2)
     y = np.array([r["label"] for r in seen], float)
+    scores = word_scores(totals[:SLOTS], totals[SLOTS:2 * SLOTS], totals[2 * SLOTS:])
     return ToxicityModel(scores, decay, rate, _fit_weights(x, y))
 
 
@@ -184,7 +193,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", si
     @F.arrow_udf(f"struct<score double, passages array<struct<{passage.replace(' ', ':').replace(',:', ',')}>>>")
     def judged(texts: pa.Array) -> pa.Array:
         m = shared.value
-        found = list(_scored(texts, m.scores))
+        found = list(_scored(texts, lambda slots, _: m.scores[slots]))
         x = np.array([_evidence(n, runs, m.decay, m.rate) for n, runs in found]).reshape(-1, 2)
         score = 1 / (1 + np.exp(-np.clip(m.weights[0] + np.log1p(x) @ m.weights[1:], -30, 30)))
         passages = [[{"begin": a, "end": b, "score": s, "expected": e} for a, b, s in runs
