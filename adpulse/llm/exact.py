@@ -15,12 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adpulse.llm.bloom import SLOT_BITS, collect_slots, holds
 from adpulse.llm.words import text_blocks
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-#: Bits of one bitmap as Spark's bitmap functions build them.
-_BITMAP = 1 << 15
 
 
 def _digests(texts: pa.Array) -> list[bytes]:
@@ -45,21 +44,14 @@ def repeated_slots(docs: DataFrame, text: str, slot_bits: int) -> np.ndarray:
     def slots(batches):
         for batch in batches:
             found = _slots(_digests(batch.column(0)), slot_bits)
-            yield pa.record_batch([pa.array(found.ravel() + 1)], ["slot"])
-
-    bitmaps = (docs.select(F.col(text).cast("string"))
-               .mapInArrow(slots, "slot long")
-               .groupBy("slot").agg(F.count("*").alias("n")).where("n > 1")
-               .groupBy(F.bitmap_bucket_number("slot").alias("number"))
-               .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")))
-    out = np.zeros(max(1, (1 << slot_bits) // _BITMAP) * _BITMAP // 8, np.uint8)
-    for row in bitmaps.toLocalIterator():
-        at = (row["number"] - 1) * _BITMAP // 8
-        out[at:at + _BITMAP // 8] = np.frombuffer(row["bits"], np.uint8)
-    return out
+            yield pa.record_batch([pa.array(found.ravel())], ["slot"])
+
+    repeated = (docs.select(F.col(text).cast("string")).mapInArrow(slots, "slot long")
+                .groupBy("slot").agg(F.count("*").alias("n")).where("n > 1"))
+    return collect_slots(repeated, slot_bits)
 
 
-def mark_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", slot_bits: int = 26) -> DataFrame:
+def mark_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", slot_bits: int = SLOT_BITS) -> DataFrame:
     """Add ``text_sha256``, ``keep_id``, ``group_size`` and ``kept`` to every row.
 
     Texts are equal when identical after lower-casing A-Z only; null counts as
@@ -79,9 +71,8 @@ def mark_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", slot_b
     def judged(texts: pa.Array) -> pa.Array:
         digests = _digests(texts)
         slots = _slots(digests, slot_bits)
-        hit = (bits.value[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1
         return pa.StructArray.from_arrays(
-            [pa.array([d.hex() for d in digests], pa.string()), pa.array(hit.all(axis=1))], ["sha", "again"])
+            [pa.array([d.hex() for d in digests], pa.string()), pa.array(holds(bits.value, slots).all(axis=1))], ["sha", "again"])
 
     names = [c for c in docs.columns if c.lower() not in {"text_sha256", "keep_id", "group_size", "kept"}]
     marked = docs.select(*names, judged(F.col(text).cast("string")).alias("__judged"))

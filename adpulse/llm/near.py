@@ -11,19 +11,20 @@ samples are compared exactly.
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adpulse.llm.bloom import among
 from adpulse.llm.components import component_ids
 from adpulse.llm.tally import tally
 from adpulse.llm.words import find_words, mix, row_digests, row_of, shingles, text_blocks
 from adpulse.session import cut_lineage
 
 SLOTS = 1 << 18
+#: Bands, and samples per band, of the first and the second comparison.
+BANDS, LONG_BANDS = (12, 4), (32, 8)
 _HASH_BITS = np.uint64(48)
 
 
@@ -96,11 +97,11 @@ def _signatures(docs: DataFrame, rarity, bands: int, rows: int) -> DataFrame:
 
     def sign(batches):
         for batch in batches:
-            first = np.zeros((batch.num_rows, 2), np.int64)
+            digests = np.zeros((batch.num_rows, 2), np.int64)
             signed: list = [[]] * batch.num_rows
             for block, words, held, begins, keys, weight in weighted_sets(batch.column(1), rarity.value):
                 at = block.rows[0]
-                first[at:block.rows[1]] = np.stack(row_digests(words), axis=1).view(np.int64)
+                digests[at:block.rows[1]] = np.stack(row_digests(words), axis=1).view(np.int64)
                 if not len(held):
                     continue
                 samples = _samples(begins, keys, weight, bands * rows).reshape(len(held), bands, rows)
@@ -109,23 +110,35 @@ def _signatures(docs: DataFrame, rarity, bands: int, rows: int) -> DataFrame:
                     hashes = mix(hashes * np.uint64(31) + samples[:, :, k])
                 for row, own in zip(held.tolist(), hashes.view(np.int64)):
                     signed[at + row] = own
-            yield pa.record_batch([batch.column(0), pa.array(first[:, 0]), pa.array(first[:, 1]),
+            yield pa.record_batch([batch.column(0), pa.array(digests[:, 0]), pa.array(digests[:, 1]),
                                    pa.array(signed, pa.list_(pa.int64()))], ["doc", "d1", "d2", "bands"])
 
     return docs.mapInArrow(sign, "doc long, d1 long, d2 long, bands array<long>")
 
 
-def _similarities(pairs: DataFrame, docs: DataFrame, rarity) -> DataFrame:
-    """(a, b, similarity): weighted Jaccard similarity of the whole texts."""
-    texts = docs.select(F.col("doc").alias("a"), F.col("text").alias("text_a"))
-    others = docs.select(F.col("doc").alias("b"), F.col("text").alias("text_b"))
+def _meetings(signed: DataFrame) -> DataFrame:
+    """(bucket, doc, hub) for every document of a bucket that others share.
+    The hub is the one that meets most others over all buckets."""
+    members = signed.select("doc", F.explode("bands").alias("bucket"))
+    crowded = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = cut_lineage(members.join(crowded, "bucket"))
+    met = members.groupBy("doc").agg(F.sum("n").alias("met"))
+    ranked = F.struct("met", F.negative("doc").alias("least"))
+    hubs = members.join(met, "doc").groupBy("bucket").agg(F.max(ranked).alias("top"))
+    return cut_lineage(members.join(hubs, "bucket").select("bucket", "doc", F.negative("top.least").alias("hub")))
+
+
+def _compared(meetings: DataFrame, texts: DataFrame, rarity) -> DataFrame:
+    """(doc, hub, similarity): weighted Jaccard similarity of the whole texts."""
+    pairs = meetings.where("doc <> hub").select("doc", "hub").distinct()
+    others = texts.select(F.col("doc").alias("hub"), F.col("text").alias("hub_text"))
 
     def compare(batches):
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 sides = []
-                for name in ("text_a", "text_b"):
+                for name in ("text", "hub_text"):
                     keys, weights = [], []
                     for block, _, held, begins, hashes, weight in weighted_sets(part.column(name), rarity.value):
                         row = np.repeat(held + block.rows[0], np.diff(np.append(begins, len(hashes))))
@@ -138,15 +151,14 @@ def _similarities(pairs: DataFrame, docs: DataFrame, rarity) -> DataFrame:
                 total = [np.bincount((k >> _HASH_BITS).astype(int), w, n) for k, w in sides]
                 shared = np.bincount((ka[ia] >> _HASH_BITS).astype(int), np.minimum(wa[ia], wb[ib]), n)
                 union = np.maximum(total[0] + total[1] - shared, 1e-9)
-                yield pa.record_batch([part.column("a"), part.column("b"), pa.array(shared / union)],
-                                      ["a", "b", "similarity"])
+                yield pa.record_batch([part.column("doc"), part.column("hub"), pa.array(shared / union)],
+                                      ["doc", "hub", "similarity"])
 
-    return (pairs.join(texts, "a").join(others, "b").select("a", "b", "text_a", "text_b")
-            .mapInArrow(compare, "a long, b long, similarity double"))
+    return cut_lineage(pairs.join(texts, "doc").join(others, "hub").select("doc", "hub", "text", "hub_text")
+                       .mapInArrow(compare, "doc long, hub long, similarity double"))
 
 
-def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.8,
-                    bands: int = 12, rows: int = 4) -> DataFrame:
+def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.8) -> DataFrame:
     """``(key, class_id, kept)`` for every distinct key of ``docs``.
 
     Documents of similarity ``threshold`` or more are linked; a class is
@@ -156,49 +168,29 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
     without a key are alone in their class.
 
     In each band's bucket all members are compared with the one that meets
-    most others over all bands.  Those unlike it go on to the next 8, 64, ...
-    of the bucket until each is linked or has met all that are left, so no
-    bucket is cut short and one of many copies does not need all its pairs.  12 bands of 4 samples miss a pair of similarity 0.8 with a
-    chance of 0.2%.
+    most others.  Where some are unlike it, the bucket's documents are hashed
+    again in longer bands, which tell near from fairly similar texts, so that
+    every bucket costs one comparison per member however large it is.  Either
+    banding misses a pair of similarity 0.8 with a chance below 0.3%.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(key).cast("long").alias("doc"), F.lower(F.coalesce(F.col(text).cast("string"), F.lit(""))).alias("text"))
     rarity = spark.sparkContext.broadcast(word_rarity(docs.select("text")))
-    signed = cut_lineage(_signatures(docs, rarity, bands, rows))
+    signed = cut_lineage(_signatures(docs, rarity, *BANDS))
     worded = signed.where("doc is not null and size(bands) > 0")
-    distinct = worded.groupBy("d1", "d2").agg(F.min("doc").alias("doc"), F.first("bands").alias("bands"))
-    members = distinct.select("doc", F.explode("bands").alias("bucket"))
-    crowded = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    members = cut_lineage(members.join(crowded, "bucket"))
-    met = members.groupBy("doc").agg(F.sum("n").alias("met"))
-    open_members = cut_lineage(members.select("bucket", "doc").join(met, "doc"))
-    links, compared, hubs_each = [], None, 1
-    while not open_members.isEmpty():
-        place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("met"), "doc"))
-        hubs = (open_members.withColumn("place", place).where(F.col("place") <= hubs_each)
-                .select("bucket", F.col("doc").alias("hub")))
-        against = open_members.join(hubs, "bucket").where("doc <> hub").withColumns(
-            {"a": F.greatest("doc", "hub"), "b": F.least("doc", "hub")})
-        pairs = against.select("a", "b").distinct()
-        if compared is not None:
-            pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        found = cut_lineage(_similarities(pairs, docs, rarity))
-        compared = found if compared is None else compared.union(found)
-        links.append(found.where(F.col("similarity") >= threshold).select("a", "b"))
-        # Hubs have met their whole bucket; others stay while unlike all hubs.
-        like = against.join(compared.where(F.col("similarity") >= threshold), ["a", "b"], "left_semi")
-        settled = like.select("bucket", "doc").union(hubs.select("bucket", F.col("hub").alias("doc")))
-        unlike = open_members.join(settled, ["bucket", "doc"], "left_anti")
-        crowded = unlike.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-        open_members = cut_lineage(unlike.join(crowded, "bucket", "left_semi"))
-        hubs_each *= 8
-    texts = distinct.select("d1", "d2", "doc")
-    if links:
-        classes = component_ids(reduce(DataFrame.union, links)).withColumnRenamed("node", "doc")
-        texts = texts.join(classes, "doc", "left")
-    else:
-        texts = texts.withColumn("component", F.lit(None).cast("long"))
-    texts = texts.select("d1", "d2", F.coalesce("component", "doc").alias("class_id"))
+    distinct = cut_lineage(worded.groupBy("d1", "d2").agg(F.min("doc").alias("doc"), F.first("bands").alias("bands")))
+    meetings = _meetings(distinct)
+    # Few documents meet any other: only their texts are shuffled.
+    met = meetings.select("doc").distinct()
+    texts = cut_lineage(docs.where(among(F.col("doc"), met)).join(met, "doc", "left_semi"))
+    found = _compared(meetings, texts, rarity)
+    unlike = meetings.join(found.where(F.col("similarity") < threshold), ["doc", "hub"], "left_semi").select("bucket").distinct()
+    again = meetings.join(unlike, "bucket", "left_semi").select("doc").distinct()
+    longer = _signatures(texts.join(again, "doc", "left_semi"), rarity, *LONG_BANDS)
+    links = found.union(_compared(_meetings(longer), texts, rarity)).where(F.col("similarity") >= threshold)
+    classes = component_ids(links, "doc", "hub").withColumnRenamed("node", "doc")
+    texts = (distinct.select("d1", "d2", "doc").join(classes, "doc", "left")
+             .select("d1", "d2", F.coalesce("component", "doc").alias("class_id")))
     grouped = (signed.select("doc", F.when(F.size("bands") > 0, F.col("d1")).alias("d1"), "d2")
                .join(texts, ["d1", "d2"], "left")
                .groupBy("doc").agg(F.min("class_id").alias("class_id")))

@@ -5,7 +5,7 @@ into, so a word's ids are the same wherever it stands.  The corpus is split
 once to count its words; the most frequent are encoded once each, as a table
 small enough to broadcast, and their ids are joined back at every position.
 Words outside the table are so rare that shuffling each occurrence would cost
-more than encoding them where they stand, once per million characters.
+more than encoding them where they stand, once per batch.
 """
 
 from __future__ import annotations
@@ -127,7 +127,7 @@ def split_texts(texts: list[str], bpe: Bpe) -> tuple[list[str], np.ndarray, np.n
     return words, number, np.searchsorted(first, cuts)
 
 
-def _parts(column: pa.Array, characters: int = 1_000_000) -> Iterator[list[str]]:
+def _parts(column: pa.Array, characters: int = 400_000) -> Iterator[list[str]]:
     """Texts in lists of about so many characters; null becomes empty."""
     part, size = [], 0
     for value in column:
@@ -144,7 +144,7 @@ def word_table(docs: DataFrame, bpe: Bpe, text: str = "text", size: int = 1 << 1
     """Ids of the corpus's ``size`` most frequent words, each encoded once.
 
     Words are counted over all texts; a task sends its counts on whenever it
-    holds half a million different ones.
+    holds 200,000 different ones.
     """
 
     shared = docs.sparkSession.sparkContext.broadcast(bpe)
@@ -159,7 +159,7 @@ def word_table(docs: DataFrame, bpe: Bpe, text: str = "text", size: int = 1 << 1
                 words, number, _ = split_texts(part, shared.value)
                 for word, n in zip(words, np.bincount(number).tolist()):
                     seen[word] = seen.get(word, 0) + n
-                if len(seen) > 500_000:
+                if len(seen) > 200_000:
                     yield send(seen)
                     seen = {}
         yield send(seen)
