@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 # match is empty): an optional quoted part (a quote is written as two
 # quotes; an unclosed quote runs to the end of the line), then any unquoted
 # rest up to the next comma.
-_CELL = r',((?:"(?:[^"]|"")*(?:"|$))?[^,]*)'
-_QUOTED = r'^"((?:[^"]|"")*)"?'
-_AFTER_QUOTED = r'^"(?:[^"]|"")*"?(.*)$'
+_CELL = r',((?:"(?:[^"]++|"")*+(?:"|$))?[^,]*)'
+_QUOTED = r'^"((?:[^"]++|"")*+)"?'
+_AFTER_QUOTED = r'^"(?:[^"]++|"")*+"?(.*)$'
 
 # Terms: runs of Latin-script letters, runs of ASCII digits.
 WORD_PATTERN = r"\p{IsLatin}+|[0-9]+"
@@ -28,7 +28,7 @@ HAN_WORD_PATTERN = r"\A\p{IsHan}{2,4}\z"
 
 def clean_line(line: Column) -> Column:
     """Drop one leading byte-order mark and one trailing carriage return."""
-    return F.regexp_replace(F.regexp_replace(line, "^﻿", ""), "\r$", "")
+    return F.regexp_replace(F.regexp_replace(line, "^﻿", ""), r"\r\z", "")
 
 
 def _unquote(cell: Column) -> Column:

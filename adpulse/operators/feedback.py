@@ -1,65 +1,52 @@
-"""Feedback loops from clicks back into targeting.
-
-* CTR refresh: an ad's click-through rate is re-estimated from the
-  impressions the request job served and the clicks the monitor accepted,
-  shrunk toward the stored rate (a Beta prior worth ``prior_weight``
-  impressions), so ads with little traffic keep roughly their old rate.
-* Audience labels: a user's recent accepted clicks vote for the labels of
-  the clicked ads, with exponential time decay; labels with enough weight
-  and share become inferred profile labels.
+"""Feedback loops from clicks back into ranking and targeting.
+
+* CTR refresh: an ad's click-through rate is re-estimated from its logged
+  impressions and the callbacks that name them, held towards the stored rate
+  as by ``prior_weight`` further impressions, so ads with little traffic keep
+  roughly their old rate.
+* Audience labels: a user's recent accepted clicks carry the labels of the
+  clicked ads.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def refreshed_ctr(impressions: DataFrame, clicks: DataFrame, prior: DataFrame,
-                  prior_weight: float = 100.0) -> DataFrame:
-    """(ad_id, impressions, clicks, prior_ctr, ctr).
+def clicked_impressions(impressions: DataFrame, callbacks: DataFrame) -> DataFrame:
+    """Each logged impression once, with ``clicked``: whether any callback
+    names it, however often or late."""
+    clicks = callbacks.select("impression_id").distinct().withColumn("clicked", F.lit(True))
+    return (impressions.dropDuplicates(["impression_id"]).join(clicks, "impression_id", "left")
+            .withColumn("clicked", F.coalesce("clicked", F.lit(False))))
+
+
+def refreshed_ctr(impressions: DataFrame, stored: DataFrame, prior_weight: float = 100.0) -> DataFrame:
+    """(ad_id, impressions, clicks, old_ctr, ctr) from ``impressions`` (ad_id,
+    clicked) and ``stored`` rates (ad_id, ctr).
 
-    ``impressions`` (ad_id, impressions), ``clicks`` (ad_id, clicks) and
-    ``prior`` (ad_id, ctr).  ctr = (clicks + w * prior) / (impressions + w);
-    without a prior, clicks / impressions when there were impressions.
-    Clicks beyond impressions (clicks from earlier serving) are capped at
-    the impressions for the estimate.
+    ctr = (clicks + w * old) / (impressions + w); ads without a stored rate
+    start from the clicked share of all impressions.
     """
-    keys = (impressions.select("ad_id").unionByName(clicks.select("ad_id"))
-            .unionByName(prior.select("ad_id")).distinct())
-    joined = (keys.join(impressions, "ad_id", "left").join(clicks, "ad_id", "left")
-              .join(prior.select("ad_id", F.col("ctr").alias("prior_ctr")), "ad_id", "left")
+    clicks = F.sum(F.col("clicked").cast("bigint"))
+    seen = impressions.where("ad_id is not null").groupBy("ad_id").agg(F.count(F.lit(1)).alias("impressions"), clicks.alias("clicks"))
+    overall = impressions.agg(F.avg(F.col("clicked").cast("double"))).scalar()
+    joined = (seen.join(stored.where("ad_id is not null").select("ad_id", F.col("ctr").alias("old_ctr")), "ad_id", "full")
               .fillna(0, subset=["impressions", "clicks"]))
-    hits = F.least(F.col("clicks"), F.col("impressions"))
-    w = F.lit(prior_weight)
-    with_prior = (hits + w * F.col("prior_ctr")) / (F.col("impressions") + w)
-    without = F.when(F.col("impressions") > 0, hits / F.col("impressions"))
-    return joined.select(
-        "ad_id", F.col("impressions").cast("bigint").alias("impressions"),
-        F.col("clicks").cast("bigint").alias("clicks"), "prior_ctr",
-        F.when(F.col("prior_ctr").isNotNull(), with_prior).otherwise(without).alias("ctr"))
+    weight, start = F.lit(prior_weight), F.coalesce(F.col("old_ctr"), overall)
+    new = (F.col("clicks") + weight * start) / (F.col("impressions") + weight)
+    return joined.select("ad_id", "impressions", "clicks", "old_ctr",
+                         F.when(F.col("impressions") > 0, new).otherwise(F.col("old_ctr")).alias("ctr"))
 
 
-def inferred_user_labels(clicks: DataFrame, ad_labels: DataFrame, as_of_ms: int,
-                         lookback_ms: int, half_life_ms: int, min_weight: float,
-                         min_share: float) -> DataFrame:
-    """(userid, label, clicks, weight, share) from clicks (userid, adid,
-    arrival_ms) in the lookback window before ``as_of_ms``.
+def recent_user_labels(clicks: DataFrame, ad_labels: DataFrame, after_ms) -> DataFrame:
+    """(userid, label, clicks): how many of each user's clicks (userid, adid,
+    arrival_ms) that arrived after ``after_ms`` went to ads with the label.
 
-    Each click weighs 0.5 ** (age / half_life); a label is kept when its
-    weight is at least ``min_weight`` and its share of the user's labelled
-    weight at least ``min_share``.  Clicks are aggregated per (user, ad)
-    before the label join, so a hot ad meets the label table once per user.
+    Clicks are counted per user and ad before they meet the labels, so a hot
+    ad meets them once per user.
     """
-    recent = clicks.where((F.col("arrival_ms") >= as_of_ms - lookback_ms)
-                          & (F.col("arrival_ms") < as_of_ms))
-    age = F.lit(as_of_ms) - F.col("arrival_ms")
-    per_ad = (recent.groupBy("userid", "adid").agg(
-        F.count(F.lit(1)).alias("clicks"),
-        F.sum(F.pow(F.lit(0.5), age / F.lit(half_life_ms))).alias("weight")))
-    per_label = (per_ad.join(ad_labels, "adid")
-                 .groupBy("userid", "label").agg(F.sum("clicks").alias("clicks"),
-                                                 F.sum("weight").alias("weight")))
-    share = F.col("weight") / F.sum("weight").over(Window.partitionBy("userid"))
-    return (per_label.withColumn("share", share)
-            .where((F.col("weight") >= min_weight) & (F.col("share") >= min_share)))
+    per_ad = (clicks.where(F.col("arrival_ms") > after_ms).groupBy("userid", "adid")
+              .agg(F.count(F.lit(1)).alias("clicks")))
+    return per_ad.join(ad_labels, "adid").groupBy("userid", "label").agg(F.sum("clicks").alias("clicks"))

@@ -60,20 +60,3 @@ def request_blacklist_users(kv: DataFrame) -> DataFrame:
     return (kv.where(F.col("store_key") == BLACKLIST_KEY)
             .select(F.explode("store_values").alias("userid"))
             .where(F.col("userid").isNotNull()).distinct())
-
-
-def load_profiles(kv: DataFrame) -> DataFrame:
-    """All four profile tables in one long table (kind, subject, label, ctr)."""
-    null_s, null_d = F.lit(None).cast("string"), F.lit(None).cast("double")
-    return (user_label_profiles(kv).select(
-                F.lit("user_label").alias("kind"), F.col("userid").alias("subject"), "label",
-                null_d.alias("ctr"))
-            .unionByName(page_label_profiles(kv).select(
-                F.lit("page_label").alias("kind"), F.col("page").alias("subject"), "label",
-                null_d.alias("ctr")))
-            .unionByName(ad_ctr_values(kv).select(
-                F.lit("ctr").alias("kind"), F.col("ad_id").cast("string").alias("subject"),
-                null_s.alias("label"), "ctr"))
-            .unionByName(request_blacklist_users(kv).select(
-                F.lit("request_blacklist").alias("kind"), F.col("userid").alias("subject"),
-                null_s.alias("label"), null_d.alias("ctr"))))

@@ -74,8 +74,10 @@ def distinct_users_per_ad_day(clicks: DataFrame) -> DataFrame:
 def approx_distinct(col: str, lg_nom_entries: int = 14):
     """Theta-sketch distinct count: exact up to 2^lg_nom_entries values,
     relative standard error 1/sqrt(2^lg_nom_entries) above, in bounded
-    memory per group.  Sketches merge across partial aggregates."""
-    return F.theta_sketch_estimate(F.theta_sketch_agg(F.col(col), lg_nom_entries)).cast("double")
+    memory per group.  Sketches merge across partial aggregates.  A prefix
+    makes empty strings count, which the sketch would skip."""
+    value = F.concat(F.lit("="), F.col(col))
+    return F.theta_sketch_estimate(F.theta_sketch_agg(value, lg_nom_entries)).cast("double")
 
 
 def approx_distinct_users_per_ad_day(clicks: DataFrame) -> DataFrame:
@@ -93,6 +95,18 @@ def approx_click_delay_quantiles(clicks: DataFrame, accuracy: int = 10_000) -> D
                     F.col("q")[1].alias("p90_ms"), F.col("q")[2].alias("p99_ms")))
 
 
+def frequent_ads(clicks: DataFrame, share: float = 0.01, tracked: int = 20_000) -> DataFrame:
+    """(adid, clicks_est): ads with about ``share`` of the clicks or more.
+
+    One pass with a sketch of ``tracked`` counters, whose counts are off by
+    far less than a thousandth of all clicks.
+    """
+    most = int(1 / share) + 20
+    found = clicks.agg(F.expr(f"approx_top_k(adid, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n"))
+    return (found.select("n", F.explode("top").alias("ad")).where(F.col("ad.count") >= F.lit(share * 0.95) * F.col("n"))
+            .select(F.col("ad.item").alias("adid"), F.col("ad.count").alias("clicks_est")))
+
+
 def ad_label_names(ads: DataFrame, ad_labels: DataFrame, label_names: DataFrame) -> DataFrame:
     """(adid text, label): distinct non-null label names of each catalog ad."""
     names = label_names.where(F.col("name").isNotNull()).select(

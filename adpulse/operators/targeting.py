@@ -51,7 +51,8 @@ def best_ad_per_label(catalog: DataFrame, scored: DataFrame) -> DataFrame:
                 .select("ad_id", F.rtrim("label").alias("label")).distinct()
                 .join(scored.select("ad_id", "score"), "ad_id"))
     per_label = _best(["label"], labelled)
-    overall = _best([], scored).select(F.lit(None).cast("string").alias("label"), "ad_id", "score")
+    overall = (_best([], scored).where(F.col("ad_id").isNotNull())
+               .select(F.lit(None).cast("string").alias("label"), "ad_id", "score"))
     urls = catalog.select("ad_id", "url").distinct()
     return per_label.unionByName(overall).join(urls, "ad_id", "left").select(
         "label", "ad_id", "score", "url")
@@ -102,6 +103,29 @@ def select_winner(labels: DataFrame, best: DataFrame) -> DataFrame:
                     F.col("w.score").alias("score")))
 
 
+def top_ads_per_request(labels: DataFrame, catalog: DataFrame, scored: DataFrame, k: int = 10) -> DataFrame:
+    """(request_id, rank, ad_id, url, score): the ``k`` best scored ads of
+    each request, ties to the lower ad_id.
+
+    The ``k`` best of a set of labels are among the ``k`` best of each label,
+    so requests meet at most ``k`` ads per label; requests without labels
+    meet the ``k`` best of the catalog.
+    """
+    best_first = [F.desc("score"), F.col("ad_id")]
+    named = (catalog.where(F.col("label").isNotNull()).select("ad_id", F.rtrim("label").alias("label")).distinct()
+             .join(scored.select("ad_id", "score"), "ad_id").select("ad_id", "score", "label"))
+    any_label = scored.select("ad_id", "score").orderBy(*best_first).limit(k).withColumn("label", F.lit(None).cast("string"))
+    per_label = (named.withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy(*best_first)))
+                 .where(F.col("place") <= k).drop("place").unionByName(any_label).withColumnRenamed("label", "ad_label"))
+    wanted = labels.select("request_id", F.explode(
+        F.when(F.size("labels") == 0, F.array(F.lit(None).cast("string"))).otherwise(F.col("labels"))).alias("label"))
+    met = (wanted.join(per_label, F.col("label").eqNullSafe(F.col("ad_label")))
+           .select("request_id", "ad_id", "score").distinct())
+    ranked = met.withColumn("rank", F.row_number().over(Window.partitionBy("request_id").orderBy(*best_first)))
+    return (ranked.where(F.col("rank") <= k).join(catalog.select("ad_id", "url").distinct(), "ad_id", "left")
+            .select("request_id", "rank", "ad_id", "url", "score"))
+
+
 def labelled_candidates(labels: DataFrame, catalog: DataFrame) -> DataFrame:
     """(request_id, ad_id): for requests with labels, every ad carrying one
     of them (catalog labels trimmed on the right, case kept)."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from adpulse.operators import blacklist as B
 from adpulse.operators import clicks as K
-from adpulse.session import materialize, run_path
+from adpulse.session import cut_lineage, run_path
 from adpulse.sources.sinks import write_table
 from adpulse.sources.tables import read_table
 
@@ -75,9 +75,9 @@ def detect_click_fraud(spark: SparkSession, base: str,
 
 
 def monitor_clicks_input(spark: SparkSession, base: str) -> DataFrame:
-    """Parsed, de-duplicated clicks, materialized once: the ban loop and the
+    """Parsed, de-duplicated clicks, saved once: the ban loop and the
     accepted-click filter both read them."""
-    return materialize(_clicks(spark, base))
+    return cut_lineage(_clicks(spark, base))
 
 
 def dynamic_blacklist(spark: SparkSession, base: str,

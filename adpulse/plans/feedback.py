@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,81 +10,61 @@ from pyspark.sql import functions as F
 from adpulse.functions.clicks import epoch_ms, utc_day
 from adpulse.operators import feedback as Fb
 from adpulse.operators import profiles as Pr
-from adpulse.operators.clicks import with_time_keys
 from adpulse.plans import clicks as click_plans
-from adpulse.plans import serving
-from adpulse.plans.reports import LOG_END
+from adpulse.session import run_path
+from adpulse.sources.sinks import write_table
 from adpulse.sources.tables import read_table
 
 HOUR_MS = 3_600_000
 
 
+def _impressions(spark: SparkSession, base: str) -> DataFrame:
+    return Fb.clicked_impressions(spark.read.parquet(os.path.join(base, "impression_log.parquet")),
+                                  spark.read.parquet(os.path.join(base, "click_callbacks.parquet")))
+
+
 def ctr_feedback(spark: SparkSession, base: str, prior_weight: float = 100.0) -> DataFrame:
-    """Each ad's CTR re-estimated from served impressions and accepted
-    clicks of the logs, shrunk toward the stored rate."""
-    impressions = (serving.decide(spark, base).where(F.col("status") == "ok")
-                   .groupBy("ad_id").agg(F.count(F.lit(1)).alias("impressions")))
-    clicks = (click_plans.accepted(spark, base)
-              .select(F.col("adid").try_cast("bigint").alias("ad_id"))
-              .where(F.col("ad_id").isNotNull())
-              .groupBy("ad_id").agg(F.count(F.lit(1)).alias("clicks")))
-    prior = Pr.ad_ctr_values(read_table(spark, base, "kv_dump"))
-    return Fb.refreshed_ctr(impressions, clicks, prior, prior_weight)
-
-
-def realtime_user_targeting(spark: SparkSession, base: str, as_of: datetime = LOG_END,
-                            lookback_hours: int = 24, half_life_hours: int = 6,
-                            min_weight: float = 1.0, min_share: float = 0.2) -> DataFrame:
-    """(userid, label, clicks, weight, share, in_profile): labels inferred
-    from each user's accepted clicks of the last day, and whether the
-    stored profile already has them."""
-    names = read_table(spark, base, "label_name").where(F.col("name").isNotNull()).select(
-        F.col("id").alias("label_id"), F.rtrim("name").alias("label"))
+    """Each ad's click-through rate, refreshed from logged impressions and the
+    clicks reported on them.  Impressions of users on the click monitor's
+    final blacklist do not count.  The rates are saved for ranking to read."""
+    users = read_table(spark, base, "ad_requests").select("request_id", "userid")
+    fair = (_impressions(spark, base).join(users, "request_id", "left")
+            .join(click_plans.final_click_blacklist(spark, base).select("userid").distinct(), "userid", "left_anti"))
+    rates = Fb.refreshed_ctr(fair.select("ad_id", "clicked"), Pr.ad_ctr_values(read_table(spark, base, "kv_dump")), prior_weight)
+    path = os.path.join(run_path(spark, "ctr_feedback"), "rates")
+    write_table(rates, path)
+    return spark.read.parquet(path)
+
+
+def realtime_user_targeting(spark: SparkSession, base: str, lookback_ms: int = HOUR_MS) -> DataFrame:
+    """(userid, label, clicks, known): the labels of ads that users clicked in
+    the last hour of the log, and whether their stored profile has them."""
+    names = read_table(spark, base, "label_name").select(F.col("id").alias("label_id"), F.rtrim("name").alias("label"))
     ad_labels = (read_table(spark, base, "advertisement_label")
                  .select(F.col("advertisement_id").cast("string").alias("adid"), "label_id")
-                 .join(names, "label_id").select("adid", "label").distinct())
-    inferred = Fb.inferred_user_labels(
-        click_plans.accepted(spark, base), ad_labels, int(as_of.timestamp() * 1000),
-        lookback_hours * HOUR_MS, half_life_hours * HOUR_MS, min_weight, min_share)
-    known = (Pr.user_label_profiles(read_table(spark, base, "kv_dump"))
-             .withColumn("in_profile", F.lit(True)))
-    return (inferred.join(known, ["userid", "label"], "left")
-            .select("userid", "label", "clicks", "weight", "share",
-                    F.coalesce(F.col("in_profile"), F.lit(False)).alias("in_profile")))
+                 .join(names.where("label <> ''"), "label_id").select("adid", "label").distinct())
+    latest = click_plans.parse_clicks(spark, base).agg(F.max("arrival_ms")).scalar()
+    recent = Fb.recent_user_labels(click_plans.accepted(spark, base), ad_labels, latest - F.lit(lookback_ms))
+    known = Pr.user_label_profiles(read_table(spark, base, "kv_dump")).select("userid", "label").distinct().withColumn("known", F.lit(True))
+    return (recent.join(known, ["userid", "label"], "left")
+            .select("userid", "label", "clicks", F.coalesce("known", F.lit(False)).alias("known")))
 
 
 def ad_click_through_daily(spark: SparkSession, base: str) -> DataFrame:
-    """Per (day, ad_id): impressions served by the request job, accepted
-    clicks on the ad by event day, and their ratio (null without
-    impressions).  Both sides are aggregated per (day, ad) before the join."""
-    requests = read_table(spark, base, "ad_requests").select(
-        "request_id", utc_day(epoch_ms(F.col("req_ts"))).alias("day"))
-    impressions = (serving.decide(spark, base).where(F.col("status") == "ok")
-                   .join(requests, "request_id")
-                   .groupBy("day", "ad_id").agg(F.count(F.lit(1)).alias("impressions")))
-    clicks = (with_time_keys(click_plans.accepted(spark, base))
-              .select(F.col("dt").alias("day"), F.col("adid").try_cast("bigint").alias("ad_id"))
-              .where(F.col("ad_id").isNotNull())
-              .groupBy("day", "ad_id").agg(F.count(F.lit(1)).alias("clicks")))
-    joined = impressions.join(clicks, ["day", "ad_id"], "full").fillna(
-        0, subset=["impressions", "clicks"])
-    ctr = F.when(F.col("impressions") > 0, F.col("clicks") / F.col("impressions"))
-    return joined.select("day", "ad_id", "impressions", "clicks", ctr.alias("ctr"))
+    """Per day and ad: impressions shown, how many of them were clicked, and
+    their ratio."""
+    day = utc_day(epoch_ms(F.col("shown_ts")))
+    return (_impressions(spark, base).where("ad_id is not null").groupBy(day.alias("day"), "ad_id")
+            .agg(F.count(F.lit(1)).alias("impressions"), F.sum(F.col("clicked").cast("bigint")).alias("clicks"))
+            .withColumn("ctr", F.col("clicks") / F.col("impressions")))
 
 
 # Reference SQL (DuckDB).
 
-AD_CLICK_THROUGH_DAILY_SQL = f"""
-WITH imp AS (
-  SELECT strftime(timezone('UTC', r.req_ts), '%Y-%m-%d') AS day, d.ad_id, count(*) AS impressions
-  FROM ({serving.SERVED_DECISIONS_SQL}) d JOIN ad_requests r USING (request_id)
-  WHERE d.status = 'ok' GROUP BY ALL
-), clk AS (
-  SELECT dt AS day, TRY_CAST(adid AS BIGINT) AS ad_id, count(*) AS clicks
-  FROM ({click_plans.ACCEPTED_TIMED_CLICKS_SQL})
-  WHERE TRY_CAST(adid AS BIGINT) IS NOT NULL GROUP BY ALL
-)
-SELECT day, ad_id, coalesce(impressions, 0) AS impressions, coalesce(clicks, 0) AS clicks,
-       CASE WHEN coalesce(impressions, 0) > 0 THEN coalesce(clicks, 0) / impressions END AS ctr
-FROM imp FULL JOIN clk USING (day, ad_id)
+AD_CLICK_THROUGH_DAILY_SQL = """
+SELECT strftime(timezone('UTC', shown_ts), '%Y-%m-%d') AS day, ad_id, count(*) AS impressions,
+       count(*) FILTER (clicked) AS clicks, count(*) FILTER (clicked) / count(*) AS ctr
+FROM (SELECT DISTINCT *, impression_id IN (SELECT impression_id FROM click_callbacks WHERE impression_id IS NOT NULL) AS clicked
+      FROM impression_log)
+WHERE ad_id IS NOT NULL GROUP BY ALL
 """

@@ -12,11 +12,10 @@ from adpulse.functions import clicks as C
 from adpulse.operators import blacklist as B
 from adpulse.operators import clicks as K
 from adpulse.operators import reports as R
-from adpulse.operators import sketches
 from adpulse.operators import trends as T
 from adpulse.plans.clicks import (ACCEPTED_TIMED_CLICKS_SQL, PARSED_CLICKS_SQL,
                                   TIMED_CLICKS_SQL, accepted)
-from adpulse.session import materialize, run_path
+from adpulse.session import cut_lineage, run_path
 from adpulse.sources.sinks import write_lines
 from adpulse.sources.tables import read_table
 
@@ -79,7 +78,7 @@ def top_ads_per_city_day(spark: SparkSession, base: str) -> DataFrame:
 
 def hourly_click_volume(spark: SparkSession, base: str) -> DataFrame:
     """Valid, accepted and blocked clicks per UTC event hour."""
-    clicks = materialize(_clicks(spark, base))
+    clicks = cut_lineage(_clicks(spark, base))
     blacklist = read_table(spark, base, "black_list")
     bans = B.dynamic_blacklist(clicks, blacklist, read_table(spark, base, "user_ad_count"))
     return R.hourly_click_volume(B.flag_accepted(clicks, blacklist, bans))
@@ -87,7 +86,7 @@ def hourly_click_volume(spark: SparkSession, base: str) -> DataFrame:
 
 def blocked_click_savings(spark: SparkSession, base: str) -> DataFrame:
     """Refused clicks per day and ad and the charge they would have cost."""
-    clicks = materialize(_clicks(spark, base))
+    clicks = cut_lineage(_clicks(spark, base))
     blacklist = read_table(spark, base, "black_list")
     bans = B.dynamic_blacklist(clicks, blacklist, read_table(spark, base, "user_ad_count"))
     return R.blocked_click_savings(B.flag_accepted(clicks, blacklist, bans),
@@ -111,8 +110,7 @@ def approx_click_delay_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 def frequent_ads_approx(spark: SparkSession, base: str, share: float = 0.01) -> DataFrame:
     """Ads holding at least ``share`` of valid clicks, counted in bounded memory."""
-    hits = sketches.heavy_hitters(_clicks(spark, base), "adid", share)
-    return hits.select(F.col("item").alias("adid"), F.col("count_est").alias("clicks_est"))
+    return R.frequent_ads(_clicks(spark, base), share)
 
 
 def label_daily_clicks(spark: SparkSession, base: str) -> DataFrame:
@@ -132,7 +130,7 @@ def publish_clicks(spark: SparkSession, base: str, target: str | None = None,
                    fmt: str = "text", options: dict[str, str] | None = None) -> DataFrame:
     """Publishes the wire lines of the valid clicks (to a text folder by
     default, or a topic with ``fmt="kafka"``) and returns (seq, value)."""
-    lines = materialize(R.publish_lines(_clicks(spark, base)))
+    lines = cut_lineage(R.publish_lines(_clicks(spark, base)))
     write_lines(lines, target or os.path.join(run_path(spark, "published_clicks"), "lines"),
                 fmt, options)
     return lines

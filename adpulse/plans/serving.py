@@ -131,6 +131,11 @@ def select_winner(spark: SparkSession, base: str) -> DataFrame:
     return T.select_winner(request_labels(spark, base), best_ad_per_label(spark, base))
 
 
+def top_ads_per_request(spark: SparkSession, base: str) -> DataFrame:
+    """The ten best scored ads for each request, as alternatives to the winner."""
+    return T.top_ads_per_request(request_labels(spark, base), label_catalog(spark, base), score_ads(spark, base))
+
+
 def decide(spark: SparkSession, base: str) -> DataFrame:
     """One decision per request: invalid, blocked, ok (with the ad) or
     no_candidate."""

@@ -73,18 +73,3 @@ def run_path(spark: SparkSession, job: str) -> str:
     folder instead.
     """
     return os.path.join(checkpoint_root(spark), "adpulse", "runs", job, uuid.uuid4().hex)
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once as Parquet under the shared checkpoint folder and
-    read it back, cutting its lineage.
-
-    Used where a job reads the same derived table several times (the parsed
-    click log feeds both the ban loop and the accepted-click filter), so the
-    raw input is scanned and shuffled once; a lost executor re-reads the
-    checkpoint instead of recomputing from the raw log.
-    """
-    spark = df.sparkSession
-    path = os.path.join(checkpoint_root(spark), "adpulse", "materialized", uuid.uuid4().hex)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)

@@ -47,6 +47,12 @@ def _days(df: DataFrame) -> list:
     return [r[0] for r in df.select("dt").distinct().collect()]
 
 
+def _on_days(days: list):
+    """Rows of these days, among which may be null."""
+    known = F.col("dt").isin([d for d in days if d is not None])
+    return F.coalesce(known, F.lit(None in days))
+
+
 class CounterLog:
     """A counter table kept as a log of changed rows.
 
@@ -71,8 +77,8 @@ class CounterLog:
         logged = self.table.read(before=before)
         stored = self.stored
         if days is not None:
-            logged = logged.where(F.col("dt").isin(days))
-            stored = stored.where(F.col("dt").isin(days))
+            logged = logged.where(_on_days(days))
+            stored = stored.where(_on_days(days))
         return (logged.select(*self.keys, "clicks", F.col(BATCH_ID).alias("version"),
                               F.lit(None).cast("bigint").alias("add"))
                 .unionByName(stored.select(*self.keys, "clicks",

@@ -15,7 +15,7 @@ from adpulse.session import build_session
 
 TABLES = ["click_log", "ad_requests", "search_log", "keyword_lines", "kv_dump",
           "advertisement", "advertisement_label", "label_name", "black_list",
-          "user_ad_count", "area_city_ad_count"]
+          "user_ad_count", "area_city_ad_count", "impression_log", "click_callbacks"]
 
 
 def data_dir(name: str) -> str:

@@ -11,37 +11,38 @@ from tests.conftest import data_dir
 
 
 def test_refreshed_ctr_by_hand(spark):
-    imp = spark.createDataFrame([(1, 100), (2, 10), (3, 50)], "ad_id bigint, impressions bigint")
-    clk = spark.createDataFrame([(1, 10), (2, 20), (4, 3)], "ad_id bigint, clicks bigint")
-    prior = spark.createDataFrame([(1, 0.05), (2, 0.5), (5, 0.2)], "ad_id bigint, ctr double")
-    got = {r.ad_id: r for r in Fb.refreshed_ctr(imp, clk, prior, prior_weight=100).collect()}
-    assert got[1].ctr == pytest.approx((10 + 5) / 200)
-    assert got[2].ctr == pytest.approx((10 + 50) / 110)      # clicks capped at impressions
-    assert got[3].ctr == pytest.approx(0.0)                   # no prior, no clicks
-    assert got[4].ctr is None                                 # clicks but never served
-    assert got[5].ctr == pytest.approx(0.2)                   # untouched prior
-    assert set(got) == {1, 2, 3, 4, 5}
-
-
-def test_inferred_labels_by_hand(spark):
-    # Made-up clicks: user u clicks ad a (label x) twice and ad b (label y) once.
+    shown = [(i, 1) for i in range(10)] + [(0, 1)] + [(i, 2) for i in range(10, 20)] + [(20, None), (21, 4)]
+    callbacks = [(0,), (0,), (1,), (21,), (99,), (None,)]
+    seen = Fb.clicked_impressions(spark.createDataFrame(shown, "impression_id bigint, ad_id bigint"),
+                                  spark.createDataFrame(callbacks, "impression_id bigint"))
+    stored = spark.createDataFrame([(1, 0.05), (2, 0.5), (5, 0.2)], "ad_id bigint, ctr double")
+    got = {r.ad_id: r for r in Fb.refreshed_ctr(seen.select("ad_id", "clicked"), stored, prior_weight=90).collect()}
+    assert {k: (r.impressions, r.clicks, r.old_ctr) for k, r in got.items()} == {
+        1: (10, 2, 0.05), 2: (10, 0, 0.5), 4: (1, 1, None), 5: (0, 0, 0.2)}
+    assert got[1].ctr == pytest.approx((2 + 4.5) / 100)
+    assert got[2].ctr == pytest.approx(45 / 100)
+    assert got[4].ctr == pytest.approx((1 + 90 * 3 / 22) / 91)   # 3 of 22 impressions were clicked
+    assert got[5].ctr == pytest.approx(0.2)
+
+
+def test_recent_labels_by_hand(spark):
+    # Made-up clicks: user u clicks ad a (label x) twice and ad b (labels x, y) once.
     clicks = spark.createDataFrame(
-        [("u", "a", 1000), ("u", "a", 2000), ("u", "b", 3000), ("v", "b", 10)],
+        [("u", "a", 1001), ("u", "a", 2000), ("u", "b", 3000), ("v", "b", 1000), ("v", "c", 2000)],
         "userid string, adid string, arrival_ms bigint")
-    labels = spark.createDataFrame([("a", "x"), ("b", "y")], "adid string, label string")
-    rows = Fb.inferred_user_labels(clicks, labels, as_of_ms=4000, lookback_ms=3500,
-                                   half_life_ms=10**12, min_weight=1.0, min_share=0.5).collect()
-    assert [(r.userid, r.label, r.clicks) for r in rows] == [("u", "x", 2)]
+    labels = spark.createDataFrame([("a", "x"), ("b", "x"), ("b", "y")], "adid string, label string")
+    rows = Fb.recent_user_labels(clicks, labels, 1000).collect()
+    assert sorted((r.userid, r.label, r.clicks) for r in rows) == [("u", "x", 3), ("u", "y", 1)]
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_feedback_jobs_over_tables(spark, folder):
     base = data_dir(folder)
     ctr = P.ctr_feedback(spark, base).collect()
-    assert ctr and all(r.ctr is None or 0.0 <= r.ctr <= 1.0 or r.prior_ctr > 1 for r in ctr)
-    assert len({r.ad_id for r in ctr}) == len(ctr)
+    assert len({r.ad_id for r in ctr}) == len(ctr) and sum(r.clicks for r in ctr) > 0
+    assert all(r.clicks <= r.impressions for r in ctr)
     labels = P.realtime_user_targeting(spark, base).collect()
-    assert all(r.share >= 0.2 and r.weight >= 1.0 for r in labels)
+    assert labels and len({(r.userid, r.label) for r in labels}) == len(labels)
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])

@@ -78,18 +78,9 @@ def test_frequent_ads_bounds(spark, folder):
         assert abs(est - counts[adid]) <= 0.001 * n
 
 
-def test_heavy_hitters_with_small_summaries(spark):
-    from adpulse.operators.sketches import heavy_hitters
-    # Made-up skewed column: item i appears 1000 // (i + 1) times, spread
-    # over many partitions so the summaries must merge.
-    rows = [(str(i),) for i in range(200) for _ in range(1000 // (i + 1))]
-    df = spark.createDataFrame(rows, "item string").repartition(7)
-    n = len(rows)
-    got = {r.item: r.count_est for r in heavy_hitters(df, "item", 0.02, k=99).collect()}
-    true = {str(i): 1000 // (i + 1) for i in range(200)}
-    for item, c in true.items():
-        if c >= 0.02 * n:
-            assert item in got
-    for item, est in got.items():
-        assert true[item] >= (0.02 - 1 / 100) * n
-        assert true[item] - n / 100 <= est <= true[item]
+def test_frequent_ads_of_a_skewed_log(spark):
+    from adpulse.operators.reports import frequent_ads
+    counts = {"a": 5000, "": 1000, **{f"r{i}": 1 for i in range(4000)}, "b": 90}
+    rows = [(ad,) for ad, n in counts.items() for _ in range(n)]
+    got = frequent_ads(spark.createDataFrame(rows, "adid string").repartition(8), 0.01).collect()
+    assert {r.adid: r.clicks_est for r in got} == {"a": 5000, "": 1000}

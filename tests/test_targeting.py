@@ -68,3 +68,24 @@ def test_trend_cases(spark):
     late = [("a", ms(9, 0, 0), ms(10, 2, 0))]
     end = ms(10, 2, 30)
     assert series(late, end - 120_000, end) == [("09:00", 1)]
+
+
+def test_no_scored_ad_gives_no_candidate(spark):
+    catalog = spark.createDataFrame([(1, "x", None, "u", 1.0)], "ad_id bigint, label string, name string, url string, price double")
+    scored = spark.createDataFrame([], "ad_id bigint, score double")
+    labels = spark.createDataFrame([(7, []), (8, ["x"])], "request_id bigint, labels array<string>")
+    got = T.select_winner(labels, T.best_ad_per_label(catalog, scored)).collect()
+    assert {(r.request_id, r.status, r.ad_id) for r in got} == {(7, "no_candidate", None), (8, "no_candidate", None)}
+
+
+def test_ten_best_ads_per_request(spark):
+    ads = [(i, "xy"[i % 2], None, f"u{i}", 1.0) for i in range(1, 41)] + [(1, "y ", None, "u1", 1.0)]
+    catalog = spark.createDataFrame(ads, "ad_id bigint, label string, name string, url string, price double")
+    scored = spark.createDataFrame([(i, float(i // 3)) for i in range(1, 40)], "ad_id bigint, score double")
+    wanted = {7: [], 8: ["x"], 9: ["x", "y"], 10: ["unknown"]}
+    got = T.top_ads_per_request(spark.createDataFrame(list(wanted.items()), "request_id bigint, labels array<string>"),
+                                catalog, scored).collect()
+    for request, labels in wanted.items():
+        fit = {i for i, label, *_ in ads if i < 40 and (not labels or label.rstrip() in labels)}
+        best = sorted(fit, key=lambda i: (-(i // 3), i))[:10]
+        assert [r.ad_id for r in sorted(got, key=lambda r: r.rank) if r.request_id == request] == best

@@ -9,7 +9,9 @@ import random
 from collections import Counter
 
 import regex
+from pyspark.sql import functions as F
 
+from adpulse.functions import text
 from adpulse.operators import search as S
 
 
@@ -86,3 +88,11 @@ def test_fine_terms_match_a_brute_force(spark):
                     if run[s:s + k] in dictionary:
                         want[(i + 1, run[s:s + k])] += 1
     assert got == want
+
+
+def test_long_quoted_cells(spark):
+    long = "x" * 200_000
+    lines = [f'u,"{long}",z', 'u,"' + '""' * 3000 + '",z', "u,a\r\r"]
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
+    got = [r.cells for r in df.orderBy("i").select(text.csv_cells(text.clean_line(F.col("line"))).alias("cells")).collect()]
+    assert got == [["u", long, "z"], ["u", '"' * 3000, "z"], ["u", "a\r"]]
