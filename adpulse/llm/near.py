@@ -26,6 +26,8 @@ SLOTS = 1 << 18
 #: Bands, and samples per band, of the first and the second comparison.
 BANDS, LONG_BANDS = (12, 4), (32, 8)
 _HASH_BITS = np.uint64(48)
+#: Documents of a bucket whose samples are compared at once.
+BLOCK = 1024
 
 
 def _gamma_pairs() -> np.ndarray:
@@ -93,12 +95,14 @@ def _samples(begins: np.ndarray, keys: np.ndarray, weight: np.ndarray, count: in
 
 
 def _signatures(docs: DataFrame, rarity, bands: int, rows: int) -> DataFrame:
-    """(doc, d1, d2, bands): a digest of each text's words, and its band hashes."""
+    """(doc, d1, d2, bands, samples): a digest of each text's words, its band
+    hashes and one byte of each sample."""
 
     def sign(batches):
         for batch in batches:
             digests = np.zeros((batch.num_rows, 2), np.int64)
             signed: list = [[]] * batch.num_rows
+            drawn: list = [b""] * batch.num_rows
             for block, words, held, begins, keys, weight in weighted_sets(batch.column(1), rarity.value):
                 at = block.rows[0]
                 digests[at:block.rows[1]] = np.stack(row_digests(words), axis=1).view(np.int64)
@@ -108,12 +112,15 @@ def _signatures(docs: DataFrame, rarity, bands: int, rows: int) -> DataFrame:
                 hashes = np.arange(bands, dtype=np.uint64)[None, :]
                 for k in range(rows):
                     hashes = mix(hashes * np.uint64(31) + samples[:, :, k])
-                for row, own in zip(held.tolist(), hashes.view(np.int64)):
+                short = samples.reshape(len(held), -1).astype(np.uint8)
+                for row, own, sample in zip(held.tolist(), hashes.view(np.int64), short):
                     signed[at + row] = own
+                    drawn[at + row] = sample.tobytes()
             yield pa.record_batch([batch.column(0), pa.array(digests[:, 0]), pa.array(digests[:, 1]),
-                                   pa.array(signed, pa.list_(pa.int64()))], ["doc", "d1", "d2", "bands"])
+                                   pa.array(signed, pa.list_(pa.int64())), pa.array(drawn, pa.binary())],
+                                  ["doc", "d1", "d2", "bands", "samples"])
 
-    return docs.mapInArrow(sign, "doc long, d1 long, d2 long, bands array<long>")
+    return docs.mapInArrow(sign, "doc long, d1 long, d2 long, bands array<long>, samples binary")
 
 
 def _meetings(signed: DataFrame) -> DataFrame:
@@ -128,6 +135,50 @@ def _meetings(signed: DataFrame) -> DataFrame:
     return cut_lineage(members.join(hubs, "bucket").select("bucket", "doc", F.negative("top.least").alias("hub")))
 
 
+def _likely_links(table: pa.Table, least: float) -> pa.Table:
+    """Pairs of different classes, within a block or between two, that share
+    ``least`` of their samples."""
+    block, part, doc = (table[c].to_numpy() for c in ("own", "component", "doc"))
+    samples = np.frombuffer(b"".join(table["samples"].to_pylist()), np.uint8).reshape(len(doc), -1)
+    one = block == block[0]
+    here, there = np.flatnonzero(one), np.flatnonzero(one if one.all() else ~one)
+    a, b = [], []
+    for i in here:
+        others = there[part[there] != part[i]]
+        alike = others[(samples[others] == samples[i]).mean(axis=1) >= least]
+        a.append(np.full(len(alike), i))
+        b.append(alike)
+    a, b = doc[np.concatenate(a)], doc[np.concatenate(b)]
+    return pa.table({"doc": np.maximum(a, b), "hub": np.minimum(a, b)})
+
+
+def _across_classes(meetings: DataFrame, signed: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
+    """(doc, hub): pairs that share a bucket but no class, and whose samples
+    do not rule out a similarity of ``threshold``.
+
+    A bucket's largest class is never compared with itself: its blocks only
+    meet those of the bucket's other documents.
+    """
+    members = (meetings.select("bucket", "doc").join(classes, "doc", "left")
+               .withColumn("component", F.coalesce("component", "doc")))
+    parts = members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    mixed = (parts.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"),
+                                         F.count("*").alias("parts")).where("parts > 1")
+             .select("bucket", F.col("main.component").alias("main"), F.ceil(F.col("main.n") / BLOCK).alias("mains"),
+                     F.ceil((F.col("n") - F.col("main.n")) / BLOCK).alias("rests")))
+    is_main = F.col("component") == F.col("main")
+    own = F.when(is_main, F.col("rests") + F.pmod(F.xxhash64("doc"), F.col("mains"))).otherwise(F.pmod(F.xxhash64("doc"), F.col("rests")))
+    last = F.when(is_main, F.col("rests")).otherwise(F.col("rests") + F.col("mains")) - 1
+    placed = (members.join(mixed, "bucket").withColumn("own", own)
+              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+              .select("bucket", "doc", "component", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+              .join(signed.select("doc", "samples"), "doc"))
+    # The share of equal samples strays this far below the similarity in 0.1% of pairs.
+    least = threshold - 3 * np.sqrt(threshold * (1 - threshold) / (LONG_BANDS[0] * LONG_BANDS[1]))
+    return (placed.groupBy("bucket", "low", "high")
+            .applyInArrow(lambda table: _likely_links(table, least), "doc long, hub long").distinct())
+
+
 def _compared(meetings: DataFrame, texts: DataFrame, rarity) -> DataFrame:
     """(doc, hub, similarity): weighted Jaccard similarity of the whole texts."""
     pairs = meetings.where("doc <> hub").select("doc", "hub").distinct()
@@ -169,14 +220,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
 
     In each band's bucket all members are compared with the one that meets
     most others.  Where some are unlike it, the bucket's documents are hashed
-    again in longer bands, which tell near from fairly similar texts, so that
-    every bucket costs one comparison per member however large it is.  Either
-    banding misses a pair of similarity 0.8 with a chance below 0.3%.
+    again in longer bands, which tell near from fairly similar texts.  Most
+    links are found at one comparison per member; what still shares a bucket
+    but no class is compared by samples, and by text where these are close.
+    The first banding misses a pair of similarity 0.8 with a chance of 0.2%, the second with 0.3%.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(key).cast("long").alias("doc"), F.lower(F.coalesce(F.col(text).cast("string"), F.lit(""))).alias("text"))
     rarity = spark.sparkContext.broadcast(word_rarity(docs.select("text")))
-    signed = cut_lineage(_signatures(docs, rarity, *BANDS))
+    signed = cut_lineage(_signatures(docs, rarity, *BANDS).drop("samples"))
     worded = signed.where("doc is not null and size(bands) > 0")
     distinct = cut_lineage(worded.groupBy("d1", "d2").agg(F.min("doc").alias("doc"), F.first("bands").alias("bands")))
     meetings = _meetings(distinct)
@@ -186,8 +238,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
     found = _compared(meetings, texts, rarity)
     unlike = meetings.join(found.where(F.col("similarity") < threshold), ["doc", "hub"], "left_semi").select("bucket").distinct()
     again = meetings.join(unlike, "bucket", "left_semi").select("doc").distinct()
-    longer = _signatures(texts.join(again, "doc", "left_semi"), rarity, *LONG_BANDS)
-    links = found.union(_compared(_meetings(longer), texts, rarity)).where(F.col("similarity") >= threshold)
+    longer = cut_lineage(_signatures(texts.join(again, "doc", "left_semi"), rarity, *LONG_BANDS))
+    meetings = _meetings(longer)
+    found = found.union(_compared(meetings, texts, rarity))
+    alike = F.col("similarity") >= threshold
+    classes = component_ids(found.where(alike), "doc", "hub").withColumnRenamed("node", "doc")
+    # Documents that are both unlike every hub they met may still be alike.
+    known = found.select(F.greatest("doc", "hub").alias("doc"), F.least("doc", "hub").alias("hub"))
+    open_pairs = _across_classes(meetings, longer, classes, threshold).join(known, ["doc", "hub"], "left_anti")
+    links = found.union(_compared(open_pairs, texts, rarity)).where(alike)
     classes = component_ids(links, "doc", "hub").withColumnRenamed("node", "doc")
     texts = (distinct.select("d1", "d2", "doc").join(classes, "doc", "left")
              .select("d1", "d2", F.coalesce("component", "doc").alias("class_id")))
