@@ -27,7 +27,7 @@ SLOTS = 1 << 18
 BANDS, LONG_BANDS = (12, 4), (32, 8)
 _HASH_BITS = np.uint64(48)
 #: Documents of a bucket whose samples are compared at once.
-BLOCK = 1024
+BLOCK = 512
 
 
 def _gamma_pairs() -> np.ndarray:
@@ -135,26 +135,43 @@ def _meetings(signed: DataFrame) -> DataFrame:
     return cut_lineage(members.join(hubs, "bucket").select("bucket", "doc", F.negative("top.least").alias("hub")))
 
 
-def _likely_links(table: pa.Table, least: float) -> pa.Table:
-    """Pairs of different classes, within a block or between two, that share
-    ``least`` of their samples."""
+def _block_links(table: pa.Table, rarity: np.ndarray, threshold: float, least: float) -> pa.Table:
+    """Links between different classes, within a block or between two: one for
+    each document and class it is like.  Only pairs that share ``least`` of
+    their samples are compared."""
     block, part, doc = (table[c].to_numpy() for c in ("own", "component", "doc"))
     samples = np.frombuffer(b"".join(table["samples"].to_pylist()), np.uint8).reshape(len(doc), -1)
     one = block == block[0]
     here, there = np.flatnonzero(one), np.flatnonzero(one if one.all() else ~one)
-    a, b = [], []
-    for i in here:
-        others = there[part[there] != part[i]]
-        alike = others[(samples[others] == samples[i]).mean(axis=1) >= least]
-        a.append(np.full(len(alike), i))
-        b.append(alike)
-    a, b = doc[np.concatenate(a)], doc[np.concatenate(b)]
-    return pa.table({"doc": np.maximum(a, b), "hub": np.minimum(a, b)})
+    sets: dict = {}
 
+    def weights(row: int):
+        if row not in sets:
+            _, _, _, _, keys, weight = next(weighted_sets(table["text"].slice(row, 1), rarity))
+            sets[row] = keys, weight, weight.sum()
+        return sets[row]
 
-def _across_classes(meetings: DataFrame, signed: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
-    """(doc, hub): pairs that share a bucket but no class, and whose samples
-    do not rule out a similarity of ``threshold``.
+    links = []
+    for i in here:
+        others = there[part[there] != part[i]]
+        shared = (samples[others] == samples[i]).mean(axis=1)
+        order = np.argsort(-shared)[:np.count_nonzero(shared >= least)]
+        joined = set()
+        for j in others[order].tolist():
+            if part[j] in joined:
+                continue
+            (ka, wa, ta), (kb, wb, tb) = weights(int(i)), weights(j)
+            _, ia, ib = np.intersect1d(ka, kb, assume_unique=True, return_indices=True)
+            common = np.minimum(wa[ia], wb[ib]).sum()
+            if common >= threshold * (ta + tb - common):
+                joined.add(part[j])
+                links.append((doc[i], doc[j]))
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"doc": a, "hub": b})
+
+
+def _across_classes(meetings: DataFrame, signed: DataFrame, texts: DataFrame, classes: DataFrame, rarity, threshold: float) -> DataFrame:
+    """(doc, hub): links between documents that share a bucket but no class.
 
     A bucket's largest class is never compared with itself: its blocks only
     meet those of the bucket's other documents.
@@ -172,11 +189,11 @@ def _across_classes(meetings: DataFrame, signed: DataFrame, classes: DataFrame,
     placed = (members.join(mixed, "bucket").withColumn("own", own)
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
               .select("bucket", "doc", "component", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-              .join(signed.select("doc", "samples"), "doc"))
+              .join(signed.select("doc", "samples"), "doc").join(texts, "doc"))
     # The share of equal samples strays this far below the similarity in 0.1% of pairs.
     least = threshold - 3 * np.sqrt(threshold * (1 - threshold) / (LONG_BANDS[0] * LONG_BANDS[1]))
     return (placed.groupBy("bucket", "low", "high")
-            .applyInArrow(lambda table: _likely_links(table, least), "doc long, hub long").distinct())
+            .applyInArrow(lambda table: _block_links(table, rarity.value, threshold, least), "doc long, hub long"))
 
 
 def _compared(meetings: DataFrame, texts: DataFrame, rarity) -> DataFrame:
@@ -222,7 +239,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
     most others.  Where some are unlike it, the bucket's documents are hashed
     again in longer bands, which tell near from fairly similar texts.  Most
     links are found at one comparison per member; what still shares a bucket
-    but no class is compared by samples, and by text where these are close.
+    but no class is compared in blocks: by samples, and whole where these are close.
     The first banding misses a pair of similarity 0.8 with a chance of 0.2%, the second with 0.3%.
     """
     spark = docs.sparkSession
@@ -244,9 +261,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
     alike = F.col("similarity") >= threshold
     classes = component_ids(found.where(alike), "doc", "hub").withColumnRenamed("node", "doc")
     # Documents that are both unlike every hub they met may still be alike.
-    known = found.select(F.greatest("doc", "hub").alias("doc"), F.least("doc", "hub").alias("hub"))
-    open_pairs = _across_classes(meetings, longer, classes, threshold).join(known, ["doc", "hub"], "left_anti")
-    links = found.union(_compared(open_pairs, texts, rarity)).where(alike)
+    across = _across_classes(meetings, longer, texts, classes, rarity, threshold)
+    links = classes.select("doc", F.col("component").alias("hub")).union(across)
     classes = component_ids(links, "doc", "hub").withColumnRenamed("node", "doc")
     texts = (distinct.select("d1", "d2", "doc").join(classes, "doc", "left")
              .select("d1", "d2", F.coalesce("component", "doc").alias("class_id")))
