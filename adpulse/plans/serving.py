@@ -136,6 +136,15 @@ def top_ads_per_request(spark: SparkSession, base: str) -> DataFrame:
     return T.top_ads_per_request(request_labels(spark, base), label_catalog(spark, base), score_ads(spark, base))
 
 
+def candidate_ads_compact(spark: SparkSession, base: str) -> DataFrame:
+    """Each request's eligible ads.  A request without labels may take any
+    ad, which one row with ``all_ads`` and no ad says."""
+    labels = request_labels(spark, base)
+    return (T.labelled_candidates(labels, label_catalog(spark, base)).withColumn("all_ads", F.lit(False))
+            .unionByName(T.catalog_wide_requests(labels).select(
+                "request_id", F.lit(None).cast("long").alias("ad_id"), F.lit(True).alias("all_ads"))))
+
+
 def decide(spark: SparkSession, base: str) -> DataFrame:
     """One decision per request: invalid, blocked, ok (with the ad) or
     no_candidate."""
@@ -340,6 +349,14 @@ FROM ad_requests r LEFT JOIN (
 GROUP BY request_id
 """
 
+CANDIDATE_ADS_COMPACT_SQL = f"""
+WITH rl AS ({REQUEST_LABELS_SQL})
+SELECT DISTINCT rl.request_id, c.ad_id, false AS all_ads
+FROM rl, unnest(rl.labels) AS u(label) JOIN ({LABEL_CATALOG_SQL}) c ON rtrim(c.label, ' ') = u.label
+UNION ALL
+SELECT request_id, NULL, true FROM rl WHERE len(labels) = 0
+"""
+
 # Winners straight from the definition: every candidate (label match, or
 # the whole catalog for a request without labels), ranked by score.
 SELECTED_WINNERS_SQL = f"""

@@ -21,6 +21,7 @@ CASES = [
     ("limit_requests", P.LIMITED_REQUESTS_SQL),
     ("updated_request_blacklist", P.UPDATED_REQUEST_BLACKLIST_SQL),
     ("request_labels", P.REQUEST_LABELS_SQL),
+    ("candidate_ads_compact", P.CANDIDATE_ADS_COMPACT_SQL),
     ("select_winner", P.SELECTED_WINNERS_SQL),
     ("serve_ads", P.SERVED_DECISIONS_SQL),
     ("request_status_daily", P.REQUEST_STATUS_DAILY_SQL),
