@@ -136,8 +136,8 @@ def _meetings(signed: DataFrame) -> DataFrame:
 
 
 def _block_links(table: pa.Table, rarity: np.ndarray, threshold: float, least: float) -> pa.Table:
-    """Links between different classes, within a block or between two: one for
-    each document and class it is like.  Only pairs that share ``least`` of
+    """(a, b): classes that hold like documents, within a block or between two,
+    once for each document and class it is like.  Only pairs that share ``least`` of
     their samples are compared."""
     block, part, doc = (table[c].to_numpy() for c in ("own", "component", "doc"))
     samples = np.frombuffer(b"".join(table["samples"].to_pylist()), np.uint8).reshape(len(doc), -1)
@@ -165,13 +165,14 @@ def _block_links(table: pa.Table, rarity: np.ndarray, threshold: float, least: f
             common = np.minimum(wa[ia], wb[ib]).sum()
             if common >= threshold * (ta + tb - common):
                 joined.add(part[j])
-                links.append((doc[i], doc[j]))
+                links.append((part[i], part[j]))
     a, b = np.array(links, np.int64).reshape(-1, 2).T
-    return pa.table({"doc": a, "hub": b})
+    return pa.table({"a": a, "b": b})
 
 
 def _across_classes(meetings: DataFrame, signed: DataFrame, texts: DataFrame, classes: DataFrame, rarity, threshold: float) -> DataFrame:
-    """(doc, hub): links between documents that share a bucket but no class.
+    """(a, b): classes to be joined, because they hold like documents that
+    share a bucket.
 
     A bucket's largest class is never compared with itself: its blocks only
     meet those of the bucket's other documents.
@@ -193,7 +194,7 @@ def _across_classes(meetings: DataFrame, signed: DataFrame, texts: DataFrame, cl
     # The share of equal samples strays this far below the similarity in 0.1% of pairs.
     least = threshold - 3 * np.sqrt(threshold * (1 - threshold) / (LONG_BANDS[0] * LONG_BANDS[1]))
     return (placed.groupBy("bucket", "low", "high")
-            .applyInArrow(lambda table: _block_links(table, rarity.value, threshold, least), "doc long, hub long"))
+            .applyInArrow(lambda table: _block_links(table, rarity.value, threshold, least), "a long, b long"))
 
 
 def _compared(meetings: DataFrame, texts: DataFrame, rarity) -> DataFrame:
@@ -261,11 +262,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
     alike = F.col("similarity") >= threshold
     classes = component_ids(found.where(alike), "doc", "hub").withColumnRenamed("node", "doc")
     # Documents that are both unlike every hub they met may still be alike.
-    across = _across_classes(meetings, longer, texts, classes, rarity, threshold)
-    links = classes.select("doc", F.col("component").alias("hub")).union(across)
-    classes = component_ids(links, "doc", "hub").withColumnRenamed("node", "doc")
+    joined = (component_ids(_across_classes(meetings, longer, texts, classes, rarity, threshold))
+              .select(F.col("node").alias("class_id"), F.col("component").alias("joined_id")))
     texts = (distinct.select("d1", "d2", "doc").join(classes, "doc", "left")
-             .select("d1", "d2", F.coalesce("component", "doc").alias("class_id")))
+             .select("d1", "d2", F.coalesce("component", "doc").alias("class_id")).join(joined, "class_id", "left")
+             .select("d1", "d2", F.coalesce("joined_id", "class_id").alias("class_id")))
     grouped = (signed.select("doc", F.when(F.size("bands") > 0, F.col("d1")).alias("d1"), "d2")
                .join(texts, ["d1", "d2"], "left")
                .groupBy("doc").agg(F.min("class_id").alias("class_id")))
