@@ -61,15 +61,18 @@ class Bpe:
 def _character_classes(tokenizer: Tokenizer) -> np.ndarray:
     """Ask the pre-tokenizer which run each character continues."""
     classes = np.full(0x110000, OTHER, np.uint8)
-    text = "".join(f"a{chr(c)}\n1{chr(c)}\n" for c in _ASSIGNED)
-    ends = {end for _, (_, end) in tokenizer.pre_tokenizer.pre_tokenize_str(text)}
-    for i, c in enumerate(_ASSIGNED):
-        if 6 * i + 1 not in ends:
-            classes[c] = LETTER
-        elif 6 * i + 4 not in ends:
-            classes[c] = NUMBER
-        elif chr(c).isspace() and not 0x1C <= c <= 0x1F:
-            classes[c] = SPACE
+    # A few at a time: the pre-tokenizer returns an object for every word.
+    for at in range(0, len(_ASSIGNED), 4096):
+        asked = _ASSIGNED[at:at + 4096]
+        text = "".join(f"a{chr(c)}\n1{chr(c)}\n" for c in asked)
+        ends = {end for _, (_, end) in tokenizer.pre_tokenizer.pre_tokenize_str(text)}
+        for i, c in enumerate(asked):
+            if 6 * i + 1 not in ends:
+                classes[c] = LETTER
+            elif 6 * i + 4 not in ends:
+                classes[c] = NUMBER
+            elif chr(c).isspace() and not 0x1C <= c <= 0x1F:
+                classes[c] = SPACE
     return classes
 
 
