@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -204,8 +205,12 @@ def _compared(meetings: DataFrame, texts: DataFrame, rarity) -> DataFrame:
 
     def compare(batches):
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
+            # In parts of about 1 MB, however long the texts are.
+            sizes = pc.add(pc.binary_length(batch.column("text")), pc.binary_length(batch.column("hub_text")))
+            full = np.flatnonzero(np.diff(np.cumsum(sizes.to_numpy(zero_copy_only=False), dtype=np.int64) >> 20)) + 1
+            edges = np.unique([0, *full, batch.num_rows]).tolist()
+            for at, after in zip(edges[:-1], edges[1:]):
+                part = batch.slice(at, after - at)
                 sides = []
                 for name in ("text", "hub_text"):
                     keys, weights = [], []

@@ -52,7 +52,7 @@ class Words(NamedTuple):
     end: np.ndarray
 
 
-def text_blocks(texts: pa.Array | pa.ChunkedArray, block_bytes: int = 1 << 20) -> Iterator[Block]:
+def text_blocks(texts: pa.Array | pa.ChunkedArray, block_bytes: int = 1 << 18) -> Iterator[Block]:
     """Cut a text column into blocks of about ``block_bytes``; a longer text
     is a block of its own.  Null counts as empty."""
     if isinstance(texts, pa.ChunkedArray):
@@ -79,7 +79,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def powers_up_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     if len(_powers[0]) < n + 1:
-        size = max(n + 1, 1 << 20)
+        size = max(n + 1, 1 << 18)
         for i, base in enumerate((_BASE, _BASE_INVERSE)):
             steps = np.full(size, base, np.uint64)
             steps[0] = 1
