@@ -130,7 +130,7 @@ def split_texts(texts: list[str], bpe: Bpe) -> tuple[list[str], np.ndarray, np.n
     return words, number, np.searchsorted(first, cuts)
 
 
-def _parts(column: pa.Array, characters: int = 400_000) -> Iterator[list[str]]:
+def _parts(column: pa.Array, characters: int = 100_000) -> Iterator[list[str]]:
     """Texts in lists of about so many characters; null becomes empty."""
     part, size = [], 0
     for value in column:

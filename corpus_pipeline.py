@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.llm import exact, jobs, near, tokens
-from adpulse.session import run_path
+from adpulse.session import cut_lineage, run_path
+
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Importance resampling towards documents labelled good."""
@@ -38,7 +39,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, with the text that they decode to."""
     bpe = tokens.load_bpe()
-    encoded = tokens.encode_texts(docs, bpe).select("doc_id", "lang", "source", "token_ids")
+    # Saved in between, so that a task never runs the encoder and the decoder at once.
+    encoded = cut_lineage(tokens.encode_texts(docs, bpe).select("doc_id", "lang", "source", "token_ids"))
     return tokens.decode_ids(encoded, bpe).withColumnRenamed("decoded", "text")
 
 
