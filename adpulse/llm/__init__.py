@@ -10,5 +10,8 @@
   near       near-duplicate documents (weighted MinHash)
   chat       conversations as training windows with loss masks
   toxicity   toxic passages by maximum-scoring segments
+  phrases    collocations, counted over shards
+  targets    resampling towards the words of a target collection
+  packing    pieces of documents packed into training sequences
   jobs       each of them applied to a folder of tables
 """

@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm import chat, exact, mixing, near, passages, quality, tokens, toxicity, urls, vectors
+from adpulse.llm import (chat, exact, mixing, near, packing, passages, phrases, quality, targets, tokens, toxicity, urls,
+                         vectors, wordends)
+from adpulse.session import cut_lineage
 
 #: Hosts and paths that are blocked or allowed whatever the learnt rules say.
 URL_RULES = {"net/": urls.BLOCK, "example.net/en/": urls.ALLOW, "example.com/de/": urls.BLOCK, "org/fr/": urls.ALLOW}
@@ -107,3 +109,26 @@ def toxic_documents(spark: SparkSession, base: str) -> DataFrame:
     return toxicity.score_toxicity(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), "toxic_passages")
+
+
+def collocations(spark: SparkSession, base: str) -> DataFrame:
+    """The strongest phrases of each language."""
+    return phrases.find_collocations(_table(spark, base, "documents"))
+
+
+def target_sample(spark: SparkSession, base: str) -> DataFrame:
+    """A tenth of the documents, drawn for words like those of the benchmark."""
+    return targets.resample_to_target(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
+
+
+def packed_sequences(docs: DataFrame, end_id: int = 2) -> DataFrame:
+    """All pieces of ``docs`` with their token ids and places in training sequences."""
+    return packing.pack_pieces(cut_lineage(packing.cut_documents(docs, wordends.load_word_bpe(), end_id)))
+
+
+def packed_pieces(spark: SparkSession, base: str, end_id: int = 2) -> DataFrame:
+    """Where each piece of each document lies in the packed sequences, with a
+    check sum in place of its token ids."""
+    pieces = packing.cut_documents(_table(spark, base, "documents"), wordends.load_word_bpe(), end_id)
+    pieces = pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens")
+    return packing.pack_pieces(cut_lineage(pieces))
