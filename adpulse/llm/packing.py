@@ -20,7 +20,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from adpulse.llm.words import text_blocks
 from adpulse.llm.wordends import WordEndBpe
 
 WINDOW = 4096
@@ -50,25 +52,30 @@ def cut_documents(docs: DataFrame, bpe: WordEndBpe, end_id: int, window: int = W
     """
     shared = docs.sparkSession.sparkContext.broadcast(bpe)
 
-    kind = pa.struct({"start": pa.int64(), "length": pa.int64(), "doc_tokens": pa.int64(), "token_ids": pa.binary()})
-
-    @F.arrow_udf("array<struct<start long, length long, doc_tokens long, token_ids binary>>")
-    def cut(texts: pa.Array) -> pa.Array:
-        pieces, counts = [], []
-        for at in range(0, len(texts), 2000):
-            ids, ends = shared.value.encode(texts[at:at + 2000])
-            ids = ids.astype("<u4")
-            for first, after in zip(ends[:-1], ends[1:]):
-                own = memoryview(np.append(ids[first:after], np.uint32(end_id)).tobytes())
-                start, total = 0, len(own) // 4
-                sizes = _piece_sizes(total, window, smallest)
-                for size in sizes:
-                    pieces.append({"start": start, "length": size, "doc_tokens": total, "token_ids": own[4 * start:4 * (start + size)]})
-                    start += size
-                counts.append(len(sizes))
-        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *counts]), pa.int32()), pa.array(pieces, kind))
-
-    return docs.select(F.col(key), F.explode(cut(F.col(text).cast("string"))).alias("cut")).select(key, "cut.*")
+    def cut(batches):
+        for batch in batches:
+            # A few megabytes of text at a time.
+            for block in text_blocks(batch.column(1), 4 << 20):
+                first, after = block.rows
+                ids, ends = shared.value.encode(batch.column(1)[first:after])
+                ids = np.insert(ids.astype("<u4"), ends[1:], end_id)
+                tokens = np.diff(ends) + 1
+                sizes = [_piece_sizes(n, window, smallest) for n in tokens.tolist()]
+                counts = np.array([len(own) for own in sizes])
+                length = np.array([size for own in sizes for size in own])
+                start = np.cumsum(length) - length
+                begin = np.repeat(np.cumsum(tokens) - tokens, counts)
+                pieces = pa.LargeBinaryArray.from_buffers(
+                    pa.large_binary(), len(length), [None, pa.py_buffer(4 * np.append(start, len(ids))), pa.py_buffer(ids)])
+                owner = pa.array(np.repeat(np.arange(first, after), counts))
+                yield pa.record_batch([batch.column(0).take(owner), pa.array(start - begin), pa.array(length),
+                                       pa.array(np.repeat(tokens, counts)), pieces.cast(pa.binary())], names)
+
+    rows = docs.select(F.col(key), F.col(text).cast("string"))
+    schema = T.StructType([rows.schema[0], *T.DataType.fromDDL(
+        "start long, length long, doc_tokens long, token_ids binary").fields])
+    names = schema.names
+    return rows.mapInArrow(cut, schema)
 
 
 def balance(sizes: np.ndarray, bins: int) -> np.ndarray:
