@@ -50,38 +50,52 @@ class Shard(NamedTuple):
     group: np.ndarray
 
 
-def _read_shard(batches: list[pa.RecordBatch]) -> Shard:
-    """Split the texts (column 0) of some batches; column 1 is their group."""
-    letters, lengths, goes_on, group = [], [], [], []
+def _split(batch: pa.RecordBatch, codes: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Per block of the texts in column 0: bytes, the letters and lengths of
+    its words, which of them go on in the next word, and their groups."""
+    for block in text_blocks(batch.column(0)):
+        data = _LOWER[block.data]
+        kind = _KINDS[data]
+        edge = np.empty(len(data) + 1, bool)
+        edge[1:-1] = kind[1:] != kind[:-1]
+        edge[block.offsets] = True
+        edges = np.flatnonzero(edge)
+        begin, end = edges[:-1], edges[1:]
+        real = kind[begin] == WORD if len(data) else np.empty(0, bool)
+        # Every stop and every new text opens a new piece.
+        piece = np.cumsum((kind[begin] == STOP) | np.isin(begin, block.offsets)) if len(data) else begin
+        begin, end, piece = begin[real], end[real], piece[real]
+        rows = row_of(np.searchsorted(begin, block.offsets))
+        yield (len(data), data[kind == WORD], (end - begin).astype(np.int32),
+               np.append(piece[1:] == piece[:-1], False)[:len(begin)], codes[block.rows[0]:block.rows[1]][rows])
+
+
+def _in_shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[Shard]:
+    """Texts (column 0) and their groups (column 1) as shards of about so many bytes."""
     known: dict = {}
+    held: list[tuple] = []
+
+    def shard() -> Shard:
+        size, letters, lengths, goes_on, group = zip(*held)
+        held.clear()
+        lengths = np.concatenate(lengths)
+        offsets = np.zeros(len(lengths) + 1, np.int64)
+        np.cumsum(lengths, out=offsets[1:])
+        words = pa.LargeStringArray.from_buffers(len(lengths), pa.py_buffer(offsets), pa.py_buffer(np.concatenate(letters)))
+        words = words.dictionary_encode()
+        return Shard(sum(size), words.dictionary, words.indices.to_numpy(), np.concatenate(goes_on), list(known), np.concatenate(group))
+
     size = 0
     for batch in batches:
         codes = np.array([known.setdefault(v, len(known)) for v in batch.column(1).to_pylist()], np.int32)
-        for block in text_blocks(batch.column(0)):
-            data = _LOWER[block.data]
-            size += len(data)
-            kind = _KINDS[data]
-            edge = np.empty(len(data) + 1, bool)
-            edge[1:-1] = kind[1:] != kind[:-1]
-            edge[block.offsets] = True
-            edges = np.flatnonzero(edge)
-            begin, end = edges[:-1], edges[1:]
-            real = kind[begin] == WORD if len(data) else np.empty(0, bool)
-            # Every stop and every new text opens a new piece.
-            piece = np.cumsum((kind[begin] == STOP) | np.isin(begin, block.offsets)) if len(data) else begin
-            begin, end, piece = begin[real], end[real], piece[real]
-            letters.append(data[kind == WORD])
-            lengths.append((end - begin).astype(np.int32))
-            goes_on.append(np.append(piece[1:] == piece[:-1], False)[:len(begin)])
-            rows = row_of(np.searchsorted(begin, block.offsets))
-            group.append(codes[block.rows[0]:block.rows[1]][rows])
-    join = lambda parts, kind: np.concatenate(parts) if parts else np.empty(0, kind)
-    lengths = join(lengths, np.int32)
-    offsets = np.zeros(len(lengths) + 1, np.int64)
-    np.cumsum(lengths, out=offsets[1:])
-    words = pa.LargeStringArray.from_buffers(len(lengths), pa.py_buffer(offsets), pa.py_buffer(join(letters, np.uint8)))
-    words = words.dictionary_encode()
-    return Shard(size, words.dictionary, words.indices.to_numpy(), join(goes_on, bool), list(known), join(group, np.int32))
+        for part in _split(batch, codes):
+            held.append(part)
+            size += part[0]
+            if size >= shard_bytes:
+                yield shard()
+                size = 0
+    if held:
+        yield shard()
 
 
 def _runs(shard: Shard, longest: int, keep: Callable) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -92,7 +106,7 @@ def _runs(shard: Shard, longest: int, keep: Callable) -> Iterator[tuple[int, np.
     if both its ends do.  Yields length, first places and counts of those kept.
     """
     n = len(shard.words)
-    places = np.arange(n)
+    places = np.arange(n, dtype=np.int32)
     keys = shard.group.astype(np.int64) * max(len(shard.names), 1) + shard.words
     for length in range(1, longest + 1):
         order = np.argsort(keys)
@@ -104,11 +118,12 @@ def _runs(shard: Shard, longest: int, keep: Callable) -> Iterator[tuple[int, np.
         yield length, first[kept], counts[kept]
         if length == longest or not kept.any():
             return
-        number = np.where(kept, np.cumsum(kept) - 1, -1)
+        del ranked, keys
+        number = np.where(kept, np.cumsum(kept) - 1, -1).astype(np.int32)
         run = np.full(n, -1, np.int32)
         run[places[order]] = np.repeat(number, counts)
-        del order, ranked, keys
-        places = np.flatnonzero((run[:-1] >= 0) & (run[1:] >= 0) & shard.goes_on[:-1])
+        del order
+        places = np.flatnonzero((run[:-1] >= 0) & (run[1:] >= 0) & shard.goes_on[:-1]).astype(np.int32)
         keys = run[places].astype(np.int64) * int(kept.sum()) + run[places + 1]
 
 
@@ -121,25 +136,13 @@ def _hashes(shard: Shard, length: int, first: np.ndarray, names: np.ndarray, gro
 
 
 def _word_hashes(shard: Shard) -> tuple[np.ndarray, np.ndarray]:
-    names = (xxhash.xxh3_64_intdigest(w) for w in shard.names.cast(pa.large_binary()).to_pylist())
+    names = (xxhash.xxh3_64_intdigest(w.as_buffer()) for w in shard.names.cast(pa.large_binary()))
     return (np.fromiter(names, np.uint64, len(shard.names)),
             np.array([xxhash.xxh3_64_intdigest(g) for g in shard.groups], np.uint64))
 
 
-def _in_shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[Shard]:
-    held, size = [], 0
-    for batch in batches:
-        held.append(batch)
-        size += batch.column(0).nbytes
-        if size >= shard_bytes:
-            yield _read_shard(held)
-            held, size = [], 0
-    if held:
-        yield _read_shard(held)
-
-
 def frequent_phrases(docs: DataFrame, support: int = 100, longest: int = 5, text: str = "text", group: str = "lang",
-                     shard_bytes: int = 48 << 20) -> DataFrame:
+                     shard_bytes: int = 32 << 20) -> DataFrame:
     """Count per ``group`` all runs of up to ``longest`` words that stand
     ``support`` times or more: ``(grp, words, phrase, n)``.
 
@@ -197,7 +200,7 @@ def frequent_phrases(docs: DataFrame, support: int = 100, longest: int = 5, text
 
 
 def find_collocations(docs: DataFrame, support: int = 100, longest: int = 5, top: int = 2000, absorbed_percent: int = 100,
-                      text: str = "text", group: str = "lang", shard_bytes: int = 48 << 20) -> DataFrame:
+                      text: str = "text", group: str = "lang", shard_bytes: int = 32 << 20) -> DataFrame:
     """The ``top`` phrases of two words or more of each group, best first:
     ``(<group>, rank, phrase, a, l, r, n, score)``.
 
