@@ -114,8 +114,8 @@ def resample_to_target(docs: DataFrame, target: DataFrame, percent: int = 10, lo
               .select(key, F.col("at.features").alias("n_features"), "at.weight", "at.words")
               .withColumn("score", F.col("weight") + _noise(F.col(key), seed)))
     # Sorted once over all tasks and saved, every row knows its place in its
-    # part; only the parts' sizes are added up.
-    ordered = cut_lineage(scored.orderBy((F.col("words") < min_words), F.desc("score"), key))
+    # part; only the parts' sizes are added up.  Sorting reads its rows twice.
+    ordered = cut_lineage(cut_lineage(scored).orderBy((F.col("words") < min_words), F.desc("score"), key))
     place = F.monotonically_increasing_id()
     placed = ordered.withColumns({"part": F.shiftright(place, 33), "place": place.bitwiseAND(F.lit((1 << 33) - 1))})
     sizes = placed.groupBy("part").agg(F.count("*").alias("n"), F.count_if(F.col("words") >= min_words).alias("long")).collect()
