@@ -4,11 +4,12 @@ Counting every run of words of a large corpus would shuffle more than the
 corpus itself.  The corpus is therefore cut into shards that fit a task, and
 each shard is mined on its own with its share of the required support: a
 phrase that reaches the support overall reaches its share in one shard at
-least.  What any shard found is then counted over all shards.
+least.  What the shards found is then counted over all shards, unless it
+cannot reach the support even if every other shard only just missed it.
 
 Required support should grow with the corpus.  With more shards than support,
-one occurrence is enough for a shard; counts stay exact, but the first pass
-no longer thins out rare phrases.
+one occurrence is enough for a shard; results stay exact, but the first pass
+then sends on every phrase it sees.
 """
 
 from __future__ import annotations
@@ -160,11 +161,15 @@ def frequent_phrases(docs: DataFrame, support: int = 100, longest: int = 5, text
     def mine(batches):
         for shard in _in_shards(batches, shard_bytes):
             names, groups = _word_hashes(shard)
-            enough = lambda length, first, counts: counts * total >= support * shard.size
-            for length, first, _ in _runs(shard, longest, enough):
-                yield pa.record_batch([pa.array(_hashes(shard, length, first, names, groups).view(np.int64))], ["hash"])
-
-    found = cut_lineage(shards.mapInArrow(mine, "hash long").distinct())
+            missed = max(support * shard.size - 1, 0) // total  # the most that a phrase not sent on can have
+            yield pa.record_batch([pa.array([None], pa.int64()), pa.array([missed])], ["hash", "over"])
+            for length, first, counts in _runs(shard, longest, lambda length, first, counts: counts > missed):
+                hashes = _hashes(shard, length, first, names, groups).view(np.int64)
+                yield pa.record_batch([pa.array(hashes), pa.array(counts.astype(np.int64) - missed)], ["hash", "over"])
+
+    found = cut_lineage(shards.mapInArrow(mine, "hash long, over long").groupBy("hash").agg(F.sum("over").alias("over")))
+    all_missed = (found.where("hash is null").first() or [None, 0])[1]
+    found = found.where((F.col("over") >= support - all_missed) & F.col("hash").isNotNull())
     # Sixteen bits for each phrase found, up to 128 MB; a fuller filter only
     # lets more rare phrases through to the exact counts.
     bits = min(30, max(20, math.ceil(math.log2(16 * max(found.count(), 1)))))
