@@ -77,14 +77,15 @@ def _in_shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[
     held: list[tuple] = []
 
     def shard() -> Shard:
-        size, letters, lengths, goes_on, group = zip(*held)
+        parts = list(zip(*held))
         held.clear()
-        lengths = np.concatenate(lengths)
+        # Each kind of part is let go as soon as it is joined.
+        group, goes_on, lengths = (np.concatenate(parts.pop()) for _ in range(3))
         offsets = np.zeros(len(lengths) + 1, np.int64)
         np.cumsum(lengths, out=offsets[1:])
-        words = pa.LargeStringArray.from_buffers(len(lengths), pa.py_buffer(offsets), pa.py_buffer(np.concatenate(letters)))
+        words = pa.LargeStringArray.from_buffers(len(lengths), pa.py_buffer(offsets), pa.py_buffer(np.concatenate(parts.pop())))
         words = words.dictionary_encode()
-        return Shard(sum(size), words.dictionary, words.indices.to_numpy(), np.concatenate(goes_on), list(known), np.concatenate(group))
+        return Shard(sum(parts.pop()), words.dictionary, words.indices.to_numpy(), goes_on, list(known), group)
 
     size = 0
     for batch in batches:
@@ -108,18 +109,20 @@ def _runs(shard: Shard, longest: int, keep: Callable) -> Iterator[tuple[int, np.
     """
     n = len(shard.words)
     places = np.arange(n, dtype=np.int32)
-    keys = shard.group.astype(np.int64) * max(len(shard.names), 1) + shard.words
+    small = np.int32 if len(shard.groups) * len(shard.names) < 1 << 31 else np.int64
+    keys = shard.group.astype(small) * small(len(shard.names)) + shard.words
     for length in range(1, longest + 1):
         order = np.argsort(keys)
         ranked = keys[order]
         starts = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1])) if len(keys) else np.empty(0, np.int64)
+        del ranked
         counts = np.diff(np.append(starts, len(keys)))
         first = places[order[starts]]
         kept = keep(length, first, counts)
         yield length, first[kept], counts[kept]
         if length == longest or not kept.any():
             return
-        del ranked, keys
+        del keys
         number = np.where(kept, np.cumsum(kept) - 1, -1).astype(np.int32)
         run = np.full(n, -1, np.int32)
         run[places[order]] = np.repeat(number, counts)
@@ -142,6 +145,26 @@ def _word_hashes(shard: Shard) -> tuple[np.ndarray, np.ndarray]:
             np.array([xxhash.xxh3_64_intdigest(g) for g in shard.groups], np.uint64))
 
 
+def _added_up(parts: Iterator[pa.RecordBatch], most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Add up the last column over equal rows, holding about ``most`` rows."""
+
+    def merged(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        *keys, n = held[0].schema.names
+        table = pa.Table.from_batches(held).group_by(keys).aggregate([(n, "sum")]).rename_columns([*keys, n])
+        return table.to_batches(1 << 16)
+
+    held: list[pa.RecordBatch] = []
+    for part in parts:
+        held.append(part)
+        if sum(map(len, held)) >= most:
+            held = merged(held)
+            if sum(map(len, held)) >= most // 2:
+                yield from held
+                held = []
+    if held:
+        yield from merged(held)
+
+
 def frequent_phrases(docs: DataFrame, support: int = 100, longest: int = 5, text: str = "text", group: str = "lang",
                      shard_bytes: int = 32 << 20) -> DataFrame:
     """Count per ``group`` all runs of up to ``longest`` words that stand
@@ -177,7 +200,7 @@ def frequent_phrases(docs: DataFrame, support: int = 100, longest: int = 5, text
     slots = F.array(F.col("hash").bitwiseAND(F.lit(mask)), F.shiftrightunsigned("hash", 32).bitwiseAND(F.lit(mask)))
     filled = spark.sparkContext.broadcast(collect_slots(found.select(F.explode(slots).alias("slot")), bits))
 
-    def count(batches):
+    def counts(batches):
         for shard in _in_shards(batches, shard_bytes):
             names, groups = _word_hashes(shard)
 
@@ -200,7 +223,9 @@ def frequent_phrases(docs: DataFrame, support: int = 100, longest: int = 5, text
                     phrases = pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string()))
                     yield rows(length, shard.group[here], phrases, counts[at:at + (1 << 16)])
 
-    return (shards.mapInArrow(count, "grp string, words int, phrase string, n long")
+    # Few tasks: each adds up its counts before they are shuffled.
+    return (docs.coalesce(2 * spark.sparkContext.defaultParallelism)
+            .mapInArrow(lambda batches: _added_up(counts(batches)), "grp string, words int, phrase string, n long")
             .groupBy("grp", "words", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= support) | (F.col("words") == 0)))
 
 
