@@ -22,10 +22,11 @@ from adpulse.operators import blacklist as B
 from adpulse.operators import clicks as K
 from adpulse.operators.trends import TREND_LENGTH_MS
 from adpulse.schemas import TREND_SERIES
-from adpulse.streaming.common import BATCH_ID, BatchTable, land, landed_table, read_stream
+from adpulse.streaming.common import BATCH_ID, BatchTable, SlotTable, land, landed_table, read_stream, with_clock
 
 BANS = T.StructType([T.StructField("userid", T.StringType()),
                      T.StructField("ban_batch", T.LongType())])
+LISTED = T.StructType([T.StructField("userid", T.StringType())])
 REJECTS = T.StructType([T.StructField("seq", T.LongType()),
                         T.StructField("value", T.StringType()),
                         T.StructField("reason", T.StringType())])
@@ -49,8 +50,8 @@ def _days(df: DataFrame) -> list:
 
 def _on_days(days: list):
     """Rows of these days, among which may be null."""
-    known = F.col("dt").isin([d for d in days if d is not None])
-    return F.coalesce(known, F.lit(None in days))
+    known = F.col("dt").isNotNull() & F.col("dt").isin([d for d in days if d is not None])
+    return known | F.col("dt").isNull() if None in days else known
 
 
 class CounterLog:
@@ -121,14 +122,15 @@ class CounterLog:
 
 def start_land_click_stream(spark: SparkSession, source: str, state: str, *,
                             trigger: dict | None = None,
-                            max_files_per_trigger: int | None = None) -> StreamingQuery:
+                            max_files_per_trigger: int | None = None, fmt: str = "parquet",
+                            options: dict[str, str] | None = None) -> StreamingQuery:
     """Land every click record once in ``state``/landed."""
     landed = landed_table(spark, os.path.join(state, "landed"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         land(batch, batch_id, landed)
 
-    stream = read_stream(spark, source, "click_log", max_files_per_trigger=max_files_per_trigger)
+    stream = read_stream(spark, source, "click_log", fmt=fmt, options=options, max_files_per_trigger=max_files_per_trigger)
     return _start(stream, handle, os.path.join(state, "checkpoint"),
                   trigger or {"availableNow": True})
 
@@ -142,7 +144,8 @@ def landed_records(spark: SparkSession, state: str) -> DataFrame:
 
 def start_running_geo_totals(spark: SparkSession, source: str, stored: DataFrame, state: str, *,
                              trigger: dict | None = None,
-                             max_files_per_trigger: int | None = None) -> StreamingQuery:
+                             max_files_per_trigger: int | None = None, fmt: str = "parquet",
+                            options: dict[str, str] | None = None) -> StreamingQuery:
     """Keep (dt, area, city, adid) totals current from the click stream."""
     landed = landed_table(spark, os.path.join(state, "landed"))
     totals = geo_counter_log(spark, state, stored)
@@ -153,7 +156,7 @@ def start_running_geo_totals(spark: SparkSession, source: str, stored: DataFrame
         totals.apply(delta, _days(delta), batch_id)
         delta.unpersist()
 
-    stream = read_stream(spark, source, "click_log", max_files_per_trigger=max_files_per_trigger)
+    stream = read_stream(spark, source, "click_log", fmt=fmt, options=options, max_files_per_trigger=max_files_per_trigger)
     return _start(stream, handle, os.path.join(state, "checkpoint"),
                   trigger or {"availableNow": True})
 
@@ -172,7 +175,7 @@ class MonitorState:
     """Tables of the click monitor under one folder."""
 
     def __init__(self, spark: SparkSession, state: str, stored_user: DataFrame,
-                 stored_geo: DataFrame):
+                 stored_geo: DataFrame, batch_ms: int = B.DEFAULT_BATCH_MS):
         self.spark = spark
         self.root = state
         self.landed = landed_table(spark, os.path.join(state, "landed"))
@@ -180,63 +183,134 @@ class MonitorState:
         self.bans = BatchTable(spark, os.path.join(state, "bans"), BANS)
         self.user_totals = user_counter_log(spark, state, stored_user)
         self.geo_totals = geo_counter_log(spark, state, stored_geo)
-        self.recent = BatchTable(spark, os.path.join(state, "trend_window"), PARTIALS)
-        self.latest = BatchTable(spark, os.path.join(state, "latest_batch"), LATEST)
-        self.trends = BatchTable(spark, os.path.join(state, "trends"), TRENDS)
-
-
-def roll_recent(recent: BatchTable, latest: BatchTable, partial: DataFrame, arrivals: DataFrame,
-                batch_id: int, batch_ms: int, length_ms: int = TREND_LENGTH_MS) -> int | None:
-    """Keep only the partial counts of the current trend window as state.
-
-    The window state of micro-batch ``batch_id`` is the previous
-    micro-batch's window state plus this micro-batch's partial counts,
-    trimmed to the window that ends with the latest arrival batch seen
-    (over all ``arrivals``, one ``batch`` column, valid or not); it
-    is written as this micro-batch's partition, so a replay recomputes the
-    same rows from the same previous partition.  Returns the latest batch
-    (None before any record).
+        self.blacklist = click_blacklist_table(spark, state)
+        self.trend = LiveTrend(spark, state, batch_ms)
+
+
+def click_blacklist_table(spark: SparkSession, state: str) -> BatchTable:
+    return BatchTable(spark, os.path.join(state, "click_blacklist"), LISTED)
+
+
+def live_click_blacklist(spark: SparkSession, state: str) -> DataFrame:
+    """(userid): the monitor's click blacklist as it stands, for other jobs:
+    the list it started with and every user banned since."""
+    return click_blacklist_table(spark, state).read().select("userid").distinct()
+
+
+def window_batches(batch_ms: int, length_ms: int = TREND_LENGTH_MS) -> int:
+    """How many arrival batches a trend window holds."""
+    return -(-length_ms // batch_ms)
+
+
+def trend_changes(counts: DataFrame, fresh: DataFrame, after: int | None, last: int, batch_ms: int,
+                  length_ms: int = TREND_LENGTH_MS) -> DataFrame:
+    """(as_of, adid, series): every change of an ad's trend since arrival batch
+    ``after``, up to ``last``.
+
+    ``counts`` holds clicks per (batch, adid, hm), of which ``fresh`` are new.
+    An ad's trend changes when clicks come and again when they leave the
+    window; between changes it stays as it is.  An empty series says that the
+    ad has faded.  Clicks that arrive out of order restate their ad's changes.
     """
-    spark = partial.sparkSession
-    seen = latest.read(batch=batch_id - 1).select("batch").unionByName(arrivals.select("batch"))
-    last = seen.agg(F.max("batch")).first()[0]
-    if last is None:
-        return None
-    latest.write(spark.createDataFrame([(last,)], "batch bigint"), batch_id)
-    first = ((last + 1) * batch_ms - length_ms) // batch_ms
-    window = (recent.read(batch=batch_id - 1).drop(BATCH_ID).unionByName(partial)
-              .where(F.col("batch") >= first)
-              .groupBy("batch", "adid", "hm").agg(F.sum("clicks").alias("clicks")))
-    recent.write(window, batch_id)
-    return last
+    span = window_batches(batch_ms, length_ms)
+    restated = fresh.groupBy("adid").agg(F.min("batch").alias("restated"))
+    changed = (counts.select("adid", F.explode(F.array(F.col("batch"), F.col("batch") + span)).alias("at")).distinct()
+               .join(restated, "adid", "left")
+               .where((F.col("at") <= last) & ((F.col("at") > (-1 if after is None else after)) | (F.col("at") >= F.col("restated")))))
+    # Batches meet those of their own stretch and the one before, never all of an ad's.
+    stretch = lambda column: F.floor(F.col(column) / span)
+    held = (changed.select("adid", "at", F.explode(F.array(stretch("at"), stretch("at") - 1)).alias("stretch"))
+            .join(counts.withColumn("stretch", stretch("batch")), ["adid", "stretch"])
+            .where((F.col("batch") <= F.col("at")) & (F.col("batch") > F.col("at") - span))
+            .groupBy("adid", "at", "hm").agg(F.sum("clicks").alias("clicks")))
+    series = held.groupBy("adid", "at").agg(F.sort_array(F.collect_list(F.struct("hm", "clicks"))).alias("series"))
+    return (changed.select("adid", "at").join(series, ["adid", "at"], "left")
+            .select(F.timestamp_millis((F.col("at") + 1) * batch_ms).alias("as_of"), "adid",
+                    F.coalesce("series", F.array().cast(TREND_SERIES)).alias("series")))
+
+
+def trend_at(changes: DataFrame, as_of) -> DataFrame:
+    """(adid, series): the trend that was shown at ``as_of``, from all changes."""
+    newest = F.max_by("series", F.struct("as_of", BATCH_ID))
+    return (changes.where(F.col("as_of") <= F.lit(as_of)).groupBy("adid").agg(newest.alias("series"))
+            .where(F.size("series") > 0))
+
+
+class LiveTrend:
+    """The two-minute trend of a click stream.
+
+    State is what still lies in the window, replaced by every micro-batch.
+    The table ``trends`` logs how the trend changes with each arrival batch.
+    """
+
+    def __init__(self, spark: SparkSession, state: str, batch_ms: int = B.DEFAULT_BATCH_MS):
+        self.batch_ms = batch_ms
+        self.recent = SlotTable(spark, os.path.join(state, "trend_window"), PARTIALS)
+        self.latest = SlotTable(spark, os.path.join(state, "latest_batch"), LATEST)
+        self.changes = BatchTable(spark, os.path.join(state, "trends"), TRENDS)
+
+    def update(self, clicks: DataFrame, arrivals: DataFrame, batch_id: int) -> None:
+        """Take in a micro-batch: valid ``clicks`` (batch, adid, hm), and the
+        ``arrival_ts`` of all that arrived, which moves the window on."""
+        spark = clicks.sparkSession
+        after = self.latest.read(batch_id - 1).agg(F.max("batch")).first()[0]
+        arrived = arrivals.agg(F.max(C.arrival_batch(C.epoch_ms(F.col("arrival_ts")), self.batch_ms))).first()[0]
+        last = max((b for b in (after, arrived) if b is not None), default=None)
+        if last is None:
+            return
+        fresh = clicks.groupBy("batch", "adid", "hm").agg(F.count(F.lit(1)).alias("clicks")).persist()
+        counts = (self.recent.read(batch_id - 1).unionByName(fresh)
+                  .groupBy("batch", "adid", "hm").agg(F.sum("clicks").alias("clicks"))).persist()
+        self.changes.write(trend_changes(counts, fresh, after, last, self.batch_ms), batch_id)
+        # One window more than is shown: clicks that leave it are still to be
+        # reported, and late files may restate it.
+        self.recent.write(counts.where(F.col("batch") > last - 2 * window_batches(self.batch_ms)), batch_id)
+        self.latest.write(spark.createDataFrame([(last,)], "batch bigint"), batch_id)
+        fresh.unpersist()
+        counts.unpersist()
+
+    def current(self) -> DataFrame:
+        """(as_of, adid, series) as of the last arrival batch."""
+        last = self.latest.newest().agg(F.max("batch")).first()[0]
+        return recent_trend(self.recent.newest(), -1 if last is None else last, self.batch_ms)
 
 
 def recent_trend(partials: DataFrame, last_batch: int, batch_ms: int,
                  length_ms: int = TREND_LENGTH_MS) -> DataFrame:
     """(as_of, adid, series) from per-batch partial counts, as of the end
     of ``last_batch``."""
-    as_of_ms = (last_batch + 1) * batch_ms
-    first = (as_of_ms - length_ms) // batch_ms
+    first = last_batch + 1 - window_batches(batch_ms, length_ms)
     window = partials.where((F.col("batch") >= first) & (F.col("batch") <= last_batch))
     counts = window.groupBy("adid", "hm").agg(F.sum("clicks").alias("clicks"))
     return (K.ad_minute_series(counts)
-            .select(F.timestamp_millis(F.lit(as_of_ms)).alias("as_of"), "adid", "series"))
+            .select(F.timestamp_millis(F.lit((last_batch + 1) * batch_ms)).alias("as_of"), "adid", "series"))
+
+
+def _clocked(records: DataFrame, clock: bool) -> DataFrame:
+    return with_clock(records) if clock else records
 
 
 def start_monitor_clicks(spark: SparkSession, source: str, blacklist: DataFrame,
                          stored_user: DataFrame, stored_geo: DataFrame, state: str, *,
                          threshold: int = B.DEFAULT_THRESHOLD, batch_ms: int = B.DEFAULT_BATCH_MS,
                          trigger: dict | None = None, max_files_per_trigger: int | None = None,
-                         show_trend: bool = False) -> StreamingQuery:
+                         fmt: str = "parquet", options: dict[str, str] | None = None,
+                         clock: bool = False, show_trend: bool = False) -> StreamingQuery:
     """The click monitor: land and parse the stream, quarantine bad lines,
     drop blacklisted users, ban abusers, keep the user and regional
-    counters, and emit the two-minute trend after every micro-batch."""
-    st = MonitorState(spark, state, stored_user, stored_geo)
+    counters and the click blacklist, and log the two-minute trend of every
+    arrival batch.
+
+    ``clock`` (for live runs only) moves the trend's window on by the time of
+    day when no clicks arrive, so that it fades.
+    """
+    st = MonitorState(spark, state, stored_user, stored_geo, batch_ms)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Every intermediate read twice or more is persisted for the
         # micro-batch and released at its end.
-        records = land(batch, batch_id, st.landed).drop("arrival_hour").persist()
+        arrived = batch.select("seq", "arrival_ts", "value").persist()
+        records = land(arrived.where(F.col("seq").isNotNull()), batch_id, st.landed).drop("arrival_hour").persist()
         st.rejects.write(K.reject_click_lines(records), batch_id)
         clicks = K.parse_clicks(records).persist()
         touched = C.utc_day(F.col("ts_ms"))
@@ -248,40 +322,36 @@ def start_monitor_clicks(spark: SparkSession, source: str, blacklist: DataFrame,
         bans = bans.persist()
         accepted = accepted.persist()
         st.bans.write(bans, batch_id)
+        # The first micro-batch also lists whom the job started with.
+        listed = bans.select("userid") if batch_id else bans.select("userid").union(blacklist.select("userid"))
+        st.blacklist.write(listed.distinct(), batch_id)
         st.user_totals.apply(B.count_by(accepted, B.USER_KEY), days, batch_id)
         st.geo_totals.apply(B.count_by(accepted, B.GEO_KEY), days, batch_id)
-        partial = accepted.groupBy("batch", "adid", "hm").agg(F.count(F.lit(1)).alias("clicks"))
-        arrivals = records.select(C.arrival_batch(C.epoch_ms(F.col("arrival_ts")), batch_ms)
-                                  .alias("batch"))
-        last = roll_recent(st.recent, st.latest, partial, arrivals, batch_id, batch_ms)
-        if last is not None:
-            trend = recent_trend(st.recent.read(batch=batch_id), last, batch_ms)
-            st.trends.write(trend, batch_id)
-            if show_trend:
-                st.trends.read(batch=batch_id).show(10, truncate=False)
-        for df in (accepted, bans, clicks, records):
+        st.trend.update(accepted, arrived, batch_id)
+        if show_trend:
+            st.trend.current().show(10, truncate=False)
+        for df in (accepted, bans, clicks, records, arrived):
             df.unpersist()
 
-    stream = read_stream(spark, source, "click_log", max_files_per_trigger=max_files_per_trigger)
-    return _start(stream, handle, os.path.join(state, "checkpoint"),
+    stream = read_stream(spark, source, "click_log", fmt=fmt, options=options, max_files_per_trigger=max_files_per_trigger)
+    return _start(_clocked(stream, clock), handle, os.path.join(state, "checkpoint"),
                   trigger or {"availableNow": True})
 
 
 def monitor_outputs(spark: SparkSession, state: str, blacklist: DataFrame,
                     stored_user: DataFrame, stored_geo: DataFrame) -> dict[str, DataFrame]:
     """The monitor's tables as they stand: regional and user counters,
-    click blacklist, rejects and the latest trend."""
+    click blacklist, rejects, the latest trend and how it changed."""
     st = MonitorState(spark, state, stored_user, stored_geo)
     bans = st.bans.read().drop(BATCH_ID).groupBy("userid").agg(F.min("ban_batch").alias("ban_batch"))
-    trends = st.trends.read()
-    latest = trends.agg(F.max(BATCH_ID)).first()[0]
     return {
         "geo_totals": st.geo_totals.current(),
         "user_totals": st.user_totals.current(),
         "blacklist": B.final_click_blacklist(blacklist, bans),
         "bans": bans,
         "rejects": st.rejects.read().drop(BATCH_ID),
-        "trend": trends.where(F.col(BATCH_ID) == F.lit(latest)).drop(BATCH_ID),
+        "trend": st.trend.current(),
+        "trend_changes": st.trend.changes.read(),
     }
 
 
@@ -289,36 +359,34 @@ def monitor_outputs(spark: SparkSession, state: str, blacklist: DataFrame,
 
 def start_live_ad_trend(spark: SparkSession, source: str, state: str, *,
                         batch_ms: int = B.DEFAULT_BATCH_MS, trigger: dict | None = None,
-                        max_files_per_trigger: int | None = None,
+                        max_files_per_trigger: int | None = None, fmt: str = "parquet",
+                        options: dict[str, str] | None = None, clock: bool = False,
                         show_trend: bool = False) -> StreamingQuery:
-    """The two-minute per-ad trend over all valid clicks, refreshed after
-    every micro-batch.  The only trend state is the partial counts of the
-    current window, carried from one micro-batch to the next."""
+    """The two-minute per-ad trend over all valid clicks, logged for every
+    arrival batch.  The only trend state is what still lies in the window.
+    ``clock`` as for :func:`start_monitor_clicks`."""
     landed = landed_table(spark, os.path.join(state, "landed"))
-    recent = BatchTable(spark, os.path.join(state, "trend_window"), PARTIALS)
-    latest = BatchTable(spark, os.path.join(state, "latest_batch"), LATEST)
-    trends = BatchTable(spark, os.path.join(state, "trends"), TRENDS)
+    trend = LiveTrend(spark, state, batch_ms)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        records = land(batch, batch_id, landed).drop("arrival_hour").persist()
+        arrived = batch.select("seq", "arrival_ts", "value").persist()
+        records = land(arrived.where(F.col("seq").isNotNull()), batch_id, landed).drop("arrival_hour")
         clicks = B.with_batch(K.parse_clicks(records), batch_ms)
-        arrivals = records.select(C.arrival_batch(C.epoch_ms(F.col("arrival_ts")), batch_ms)
-                                  .alias("batch"))
-        partial = (clicks.select("batch", "adid", C.utc_minute_label(F.col("ts_ms")).alias("hm"))
-                   .groupBy("batch", "adid", "hm").agg(F.count(F.lit(1)).alias("clicks")))
-        last = roll_recent(recent, latest, partial, arrivals, batch_id, batch_ms)
-        if last is not None:
-            trends.write(recent_trend(recent.read(batch=batch_id), last, batch_ms), batch_id)
-            if show_trend:
-                trends.read(batch=batch_id).show(10, truncate=False)
-        records.unpersist()
-
-    stream = read_stream(spark, source, "click_log", max_files_per_trigger=max_files_per_trigger)
-    return _start(stream, handle, os.path.join(state, "checkpoint"),
+        trend.update(clicks.select("batch", "adid", C.utc_minute_label(F.col("ts_ms")).alias("hm")), arrived, batch_id)
+        if show_trend:
+            trend.current().show(10, truncate=False)
+        arrived.unpersist()
+
+    stream = read_stream(spark, source, "click_log", fmt=fmt, options=options, max_files_per_trigger=max_files_per_trigger)
+    return _start(_clocked(stream, clock), handle, os.path.join(state, "checkpoint"),
                   trigger or {"availableNow": True})
 
 
 def latest_trend(spark: SparkSession, state: str) -> DataFrame:
-    trends = BatchTable(spark, os.path.join(state, "trends"), TRENDS).read()
-    latest = trends.agg(F.max(BATCH_ID)).first()[0]
-    return trends.where(F.col(BATCH_ID) == F.lit(latest)).select("adid", "series")
+    """(adid, series) as of the last arrival batch."""
+    return LiveTrend(spark, state).current().select("adid", "series")
+
+
+def logged_trends(spark: SparkSession, state: str) -> DataFrame:
+    """How the trend changed with each arrival batch, for :func:`trend_at`."""
+    return LiveTrend(spark, state).changes.read()

@@ -30,6 +30,14 @@ def stream_source(spark: SparkSession, path: str) -> str:
     return path
 
 
+def with_clock(records: DataFrame) -> DataFrame:
+    """Add a record without ``seq`` and value every second, so that
+    micro-batches go on when no clicks arrive."""
+    ticks = (records.sparkSession.readStream.format("rate").option("rowsPerSecond", 1).option("numPartitions", 1).load())
+    return records.unionByName(ticks.select(F.lit(None).cast("bigint").alias("seq"), F.col("timestamp").alias("arrival_ts"),
+                                            F.lit(None).cast("string").alias("value")))
+
+
 def read_stream(spark: SparkSession, path: str, table: str, *, fmt: str = "parquet",
                 max_files_per_trigger: int | None = None,
                 options: dict[str, str] | None = None) -> DataFrame:
@@ -94,6 +102,32 @@ class BatchTable:
         return df
 
 
+class SlotTable:
+    """State that each micro-batch replaces as a whole.
+
+    Two folders take turns, so a micro-batch always finds what its predecessor
+    left, also when it is replayed, and no older state is kept.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.schema = schema
+        self.table = BatchTable(spark, path, T.StructType([*schema.fields, T.StructField("written_by", T.LongType())]))
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        self.table.write(df.withColumn("written_by", F.lit(batch_id).cast("bigint")), batch_id % 2)
+
+    def read(self, batch_id: int) -> DataFrame:
+        """The state after micro-batch ``batch_id``."""
+        # A slot that was last written empty still holds older rows.
+        return (self.table.read(batch=batch_id % 2).where(F.col("written_by") == batch_id)
+                .select(*self.schema.names))
+
+    def newest(self) -> DataFrame:
+        """The state after the last micro-batch that left any."""
+        last = self.table.read().agg(F.max("written_by")).first()[0]
+        return self.read(-1 if last is None else last)
+
+
 LANDED = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("arrival_ts", T.TimestampType()),

@@ -106,7 +106,8 @@ def start_limit_requests_stream(spark: SparkSession, source: str, blacklist: Dat
                                 state: str, *, limit: int = L.DEFAULT_LIMIT,
                                 window_ms: int = L.DEFAULT_WINDOW_MS,
                                 trigger: dict | None = None,
-                                max_files_per_trigger: int | None = None) -> StreamingQuery:
+                                max_files_per_trigger: int | None = None, fmt: str = "parquet",
+                           options: dict[str, str] | None = None) -> StreamingQuery:
     """Apply the request limit to a stream; outcomes go to ``state``/limited
     and new bans to ``state``/banned."""
     out = BatchTable(spark, os.path.join(state, "limited"), LIMITED)
@@ -118,7 +119,7 @@ def start_limit_requests_stream(spark: SparkSession, source: str, blacklist: Dat
         banned.write(batch.where("triggers_ban").select("userid"), batch_id)
         batch.unpersist()
 
-    stream = limited_stream(read_stream(spark, source, "ad_requests",
+    stream = limited_stream(read_stream(spark, source, "ad_requests", fmt=fmt, options=options,
                                         max_files_per_trigger=max_files_per_trigger),
                             blacklist, limit, window_ms)
     return (stream.writeStream.foreachBatch(handle).outputMode("append")
@@ -135,7 +136,8 @@ def start_serve_ads_stream(spark: SparkSession, source: str, blacklist: DataFram
                            user_labels: DataFrame, page_labels: DataFrame, best: DataFrame,
                            state: str, *, limit: int = L.DEFAULT_LIMIT,
                            window_ms: int = L.DEFAULT_WINDOW_MS, trigger: dict | None = None,
-                           max_files_per_trigger: int | None = None) -> StreamingQuery:
+                           max_files_per_trigger: int | None = None, fmt: str = "parquet",
+                           options: dict[str, str] | None = None) -> StreamingQuery:
     """Serve ads to a request stream.  The limiter keeps its state in the
     stream; each micro-batch joins the served requests with the profile
     label sets and the per-label winners (``best``), both saved once when
@@ -166,7 +168,7 @@ def start_serve_ads_stream(spark: SparkSession, source: str, blacklist: DataFram
         banned.write(batch.where("triggers_ban").select("userid"), batch_id)
         batch.unpersist()
 
-    stream = limited_stream(read_stream(spark, source, "ad_requests",
+    stream = limited_stream(read_stream(spark, source, "ad_requests", fmt=fmt, options=options,
                                         max_files_per_trigger=max_files_per_trigger),
                             blacklist, limit, window_ms)
     return (stream.writeStream.foreachBatch(handle).outputMode("append")
@@ -180,7 +182,8 @@ def served_decisions(spark: SparkSession, state: str) -> DataFrame:
 
 def start_search_stream(spark: SparkSession, source: str, index: dict[str, DataFrame],
                         state: str, *, trigger: dict | None = None,
-                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+                        max_files_per_trigger: int | None = None, fmt: str = "parquet",
+                           options: dict[str, str] | None = None) -> StreamingQuery:
     """Answer a stream of searches against a saved index; each micro-batch
     ranks only the words it contains and writes its answers once."""
     answers = BatchTable(spark, os.path.join(state, "answers"), ANSWERS)
@@ -193,7 +196,7 @@ def start_search_stream(spark: SparkSession, source: str, index: dict[str, DataF
         answers.write(S.search_best_url(batch, top), batch_id)
         batch.unpersist()
 
-    stream = read_stream(spark, source, "search_log", max_files_per_trigger=max_files_per_trigger)
+    stream = read_stream(spark, source, "search_log", fmt=fmt, options=options, max_files_per_trigger=max_files_per_trigger)
     return (stream.writeStream.foreachBatch(handle)
             .option("checkpointLocation", os.path.join(state, "checkpoint"))
             .trigger(**(trigger or {"availableNow": True})).start())

@@ -3,8 +3,13 @@ restart and a replayed micro-batch."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import random
+import time
+from collections import Counter
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -88,6 +93,7 @@ def test_monitor_stream_equals_batch_with_replay(spark, scratch):
     assert_same(out["user_totals"], con, CP.USER_AD_TOTALS_SQL)
     assert_same(out["blacklist"], con, CP.FINAL_CLICK_BLACKLIST_SQL)
     assert_same(out["rejects"], con, CP.REJECTED_CLICK_LINES_SQL)
+    assert_same(SC.live_click_blacklist(spark, state), con, f"SELECT userid FROM ({CP.FINAL_CLICK_BLACKLIST_SQL})")
 
 
 def test_running_totals_and_landing_survive_restart(spark, scratch):
@@ -171,8 +177,6 @@ def test_stream_jobs_over_whole_tables(spark, name, sql):
 
 
 def test_live_trend_window_ends_with_the_last_arrival(spark, scratch):
-    import datetime as dt
-    import pyarrow as pa
     t0 = dt.datetime(2026, 3, 2, 10, 0, 0, tzinfo=dt.timezone.utc)
     ms0 = int(t0.timestamp() * 1000)
     # Made-up records: two clicks, then a junk line arriving 100 s later.
@@ -201,3 +205,72 @@ def test_trend_is_shown_after_each_micro_batch(spark, scratch, capsys):
                            show_trend=True).awaitTermination()
     shown = capsys.readouterr().out
     assert shown.count("|as_of") == 2 and "series" in shown
+
+
+def _made_up_log(folder: str, name: str, records: list[tuple[int, float, str]], order: int) -> int:
+    """Write made-up (seq, seconds after 10:00, line) records as one file."""
+    t0 = dt.datetime(2026, 3, 2, 10, 0, 0, tzinfo=dt.timezone.utc)
+    os.makedirs(folder, exist_ok=True)
+    path = os.path.join(folder, name)
+    pq.write_table(pa.table({
+        "seq": [r[0] for r in records], "arrival_ts": pa.array([t0 + dt.timedelta(seconds=r[1]) for r in records], pa.timestamp("us", "UTC")),
+        "value": [r[2] for r in records]}), path)
+    os.utime(path, (1_700_000_000 + 60 * order, 1_700_000_000 + 60 * order))
+    return int(t0.timestamp() * 1000)
+
+
+def test_trend_of_every_arrival_batch(spark, scratch):
+    """Several arrival batches lie in each file; the trend after each of them
+    equals a plain count, and an ad fades when its clicks stop."""
+    draw = random.Random(2)
+    ms0 = 1_772_445_600_000
+    arrivals = sorted(round(draw.uniform(0, 420), 3) for _ in range(150))
+    records = [(i, s, f"{ms0 + int(s * 1000)} a c u{i} ad{draw.randint(1, 3) if s < 200 else 4}") for i, s in enumerate(arrivals)]
+    source, state = os.path.join(scratch, "in"), os.path.join(scratch, "state")
+    for order, part in enumerate((records[:60], records[60:140], records[140:])):
+        assert _made_up_log(source, f"{order}.parquet", part, order) == ms0
+        SC.start_live_ad_trend(spark, source, state).awaitTermination()
+        if order == 1:
+            _drop_last_commit(state)
+    changes = SC.logged_trends(spark, state).persist()
+    for batch in {int(s // 3) for s in arrivals} | {10, 139}:
+        end = 3 * (batch + 1)
+        want: dict = {}
+        for _, s, line in records:
+            if end - 120 <= s < end and batch <= arrivals[-1] // 3:
+                want.setdefault(line.split()[-1], Counter())[f"10:{int(s // 60):02}"] += 1
+        if batch <= arrivals[-1] // 3:
+            as_of = dt.datetime.fromtimestamp(ms0 / 1000 + end, dt.timezone.utc)
+            got = {r.adid: {x.hm: x.clicks for x in r.series} for r in SC.trend_at(changes, as_of).collect()}
+            assert got == want, batch
+    changes.unpersist()
+    window = spark.read.parquet(os.path.join(state, "trend_window"))
+    assert {r.adid for r in SC.latest_trend(spark, state).collect()} == {"ad4"}
+    assert window.select("batch_id").distinct().count() <= 2
+
+
+def test_trend_fades_without_clicks(spark, scratch):
+    """The clock alone moves the window of a live run on."""
+    source, state = os.path.join(scratch, "in"), os.path.join(scratch, "state")
+    ms0 = _made_up_log(source, "0.parquet", [(1, 0, "1772445600000 a c u1 ad1")], 0)
+    query = SC.start_live_ad_trend(spark, source, state, clock=True, trigger={"processingTime": "1 second"})
+    try:
+        deadline = time.monotonic() + 90
+        while time.monotonic() < deadline and not (
+                os.path.exists(os.path.join(state, "trends")) and SC.logged_trends(spark, state).where("size(series) = 0").count()):
+            time.sleep(1)
+    finally:
+        query.stop()
+    rows = {(int(r.as_of.replace(tzinfo=dt.timezone.utc).timestamp() * 1000) - ms0, len(r.series)) for r in SC.logged_trends(spark, state).collect()}
+    assert rows == {(3000, 1), (123000, 0)}
+    assert SC.latest_trend(spark, state).collect() == []
+
+
+def test_clicks_without_a_valid_day_add_up(spark, scratch):
+    """Made-up event times beyond any calendar have no day but still count."""
+    source, state = os.path.join(scratch, "in"), os.path.join(scratch, "state")
+    geo = read_table(spark, data_dir(BASE), "area_city_ad_count").limit(0)
+    for order in range(2):
+        _made_up_log(source, f"{order}.parquet", [(3 * order + i, order, f"{9 * 10 ** 18} a c u ad") for i in range(3)], order)
+        SC.start_running_geo_totals(spark, source, geo, state).awaitTermination()
+    assert [tuple(r) for r in SC.geo_counter_log(spark, state, geo).current().collect()] == [(None, "a", "c", "ad", 6)]
