@@ -11,14 +11,18 @@ which it resumes after a stop.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from adpulse.functions.clicks import epoch_ms, utc_day
 from adpulse.operators import profiles as Pr
-from adpulse.plans.clicks import TIMED_CLICKS_SQL
+from adpulse.plans import clicks as click_plans
+from adpulse.plans.clicks import ACCEPTED_TIMED_CLICKS_SQL, TIMED_CLICKS_SQL
 from adpulse.plans import search as search_plans
 from adpulse.plans import serving as serving_plans
-from adpulse.session import run_path
+from adpulse.session import cut_lineage, run_path
 from adpulse.sources.tables import read_table, table_path
 from adpulse.streaming import clicks as SC
+from adpulse.streaming import compaction as SL
 from adpulse.streaming import requests as SR
 
 
@@ -66,6 +70,24 @@ def live_ad_trend(spark: SparkSession, base: str) -> DataFrame:
     return SC.latest_trend(spark, state)
 
 
+def counter_log_compaction(spark: SparkSession, base: str) -> DataFrame:
+    """The monitor's regional change log after its closed days were folded
+    into one snapshot each, together with the user change log and the landed
+    records.  The last day on which records arrived is still open."""
+    records = read_table(spark, base, "click_log")
+    clicks = cut_lineage(click_plans.accepted(spark, base))
+    state = run_path(spark, "counter_logs")
+    regional, users, landed = (make(spark, f"{state}/{name}") for make, name in (
+        (SL.geo_change_log, "regional"), (SL.user_change_log, "users"), (SL.record_log, "landed")))
+    SL.log_changes(regional, clicks)
+    SL.log_changes(users, clicks)
+    SL.log_records(landed, records)
+    open_day = records.agg(utc_day(epoch_ms(F.max("arrival_ts")))).first()[0] or ""
+    for log in (regional, users, landed):
+        log.compact(open_day)
+    return regional.read()
+
+
 def _request_blacklist(spark: SparkSession, base: str) -> DataFrame:
     return Pr.request_blacklist_users(read_table(spark, base, "kv_dump"))
 
@@ -120,3 +142,10 @@ SELECT adid, list({{'hm': hm, 'clicks': n}} ORDER BY hm) AS series FROM (
   WHERE arrival_ms >= as_of - 120000 AND arrival_ms < as_of GROUP BY ALL)
 GROUP BY adid
 """
+
+COMPACTED_COUNTER_LOG_SQL = f"""
+WITH l AS (SELECT strftime(epoch_ms(batch * 3000), '%Y-%m-%d') AS day, * FROM ({ACCEPTED_TIMED_CLICKS_SQL})),
+o AS (SELECT strftime(timezone('UTC', max(arrival_ts)), '%Y-%m-%d') AS open_day FROM click_log)
+SELECT day, CASE WHEN day >= open_day THEN batch END AS batch, dt, area, city, adid, count(*) AS clicks
+FROM l, o GROUP BY ALL
+"""
