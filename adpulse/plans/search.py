@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +11,12 @@ from pyspark.sql import functions as F
 from adpulse.functions.clicks import epoch_ms, utc_day
 from adpulse.operators import search as S
 from adpulse.operators.reports import approx_distinct
-from adpulse.session import run_path
+from adpulse.session import checkpoint_root, run_path
+from adpulse.sources.commits import Markers, file_system, new_name
 from adpulse.sources.files import read_keyword_files
-from adpulse.sources.tables import read_table
+from adpulse.sources.tables import read_table, table_path
 
+APPEND = "append"
 INDEX_COLUMNS = {
     "documents": ["path", "line_no", "url", "dl"],
     "postings": ["term", "path", "line_no", "tf"],
@@ -69,53 +72,70 @@ def corpus_summary(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- the index
 
+def _generations(spark: SparkSession, index_dir: str) -> tuple[int, list[str]]:
+    """The next generation's number, and the folders of those that make up
+    the index: the last complete one and what was appended since."""
+    committed = Markers(spark, os.path.join(index_dir, "commits")).read()
+    current: list[str] = []
+    for key, name in sorted(committed.items()):
+        current = [*(current if key.endswith(APPEND) else []), os.path.join(index_dir, "generations", name)]
+    return len({key.split("-")[0] for key in committed}), current
+
+
 def write_index(spark: SparkSession, docs: DataFrame, postings: DataFrame, index_dir: str,
                 mode: str = "overwrite") -> None:
     """Save an index built from ``docs`` (path, line_no, url) and their
     ``postings`` (term, path, line_no, tf).
 
     ``mode="overwrite"`` replaces any earlier index.  ``mode="append"``
-    adds only documents whose (path, line_no) is not indexed yet, then
-    recomputes the statistics over the whole index.
+    adds only documents whose (path, line_no) is not indexed yet.
+
+    Each call writes a generation of its own, which counts once its marker
+    exists.  A call that fails on the way leaves the index as it was, and
+    repeating it indexes everything that is missing.
     """
-    docs_dir = os.path.join(index_dir, "documents")
-    postings_dir = os.path.join(index_dir, "postings")
-    lengths = S.document_lengths(postings)
-    new_docs = docs.join(lengths, S.DOC_KEY).select(*S.DOC_KEY, "url", "dl")
-    new_postings = postings
-    if mode == "append" and _exists(spark, docs_dir):
-        known = spark.read.parquet(docs_dir).select(*S.DOC_KEY)
-        new_docs = new_docs.join(known, S.DOC_KEY, "left_anti")
-        new_postings = postings.join(known, S.DOC_KEY, "left_anti")
-    elif mode not in ("overwrite", "append"):
+    if mode not in ("overwrite", APPEND):
         raise ValueError(f"unknown mode {mode!r}")
-    write_mode = "append" if mode == "append" else "overwrite"
-    new_docs = new_docs.select(*INDEX_COLUMNS["documents"])
-    new_postings = new_postings.select(*INDEX_COLUMNS["postings"])
-    new_docs.write.mode(write_mode).parquet(docs_dir)
+    number, earlier = _generations(spark, index_dir)
+    earlier = earlier if mode == APPEND else []
+    if earlier:
+        postings = postings.join(_read_generations(spark, earlier, "documents").select(*S.DOC_KEY), S.DOC_KEY, "left_anti")
+    name = new_name()
+    folder = os.path.join(index_dir, "generations", name)
     # Range-partitioned and sorted by term: a literal term lookup reads
     # only the row groups whose min/max statistics can hold it.
-    (new_postings.repartitionByRange("term").sortWithinPartitions("term")
-     .write.mode(write_mode).parquet(postings_dir))
-    all_postings = spark.read.parquet(postings_dir)
-    S.term_document_frequency(all_postings).write.mode("overwrite").parquet(
-        os.path.join(index_dir, "term_stats"))
-    (spark.read.parquet(docs_dir).agg(F.count(F.lit(1)).alias("n_docs"),
-                                      F.avg("dl").alias("avgdl"))
-     .write.mode("overwrite").parquet(os.path.join(index_dir, "corpus")))
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    (postings.select(*INDEX_COLUMNS["postings"]).repartitionByRange("term").sortWithinPartitions("term")
+     .write.parquet(os.path.join(folder, "postings")))
+    # All else follows from the saved postings, so texts are tokenized once.
+    saved = spark.read.parquet(os.path.join(folder, "postings"))
+    (docs.join(S.document_lengths(saved), S.DOC_KEY).select(*INDEX_COLUMNS["documents"])
+     .write.parquet(os.path.join(folder, "documents")))
+    term_stats = S.term_document_frequency(saved)
+    if earlier:
+        term_stats = (term_stats.unionByName(_read_generations(spark, earlier[-1:], "term_stats"))
+                      .groupBy("term").agg(F.sum("df").alias("df"), F.sum("cf").alias("cf")))
+    term_stats.write.parquet(os.path.join(folder, "term_stats"))
+    (_read_generations(spark, [*earlier, folder], "documents").agg(F.count(F.lit(1)).alias("n_docs"), F.avg("dl").alias("avgdl"))
+     .write.parquet(os.path.join(folder, "corpus")))
+    key = f"{number:08d}-{mode}"
+    markers = Markers(spark, os.path.join(index_dir, "commits"))
+    markers.add(key, name)
+    if mode == APPEND and markers.read()[key] != name:
+        raise RuntimeError(f"another run appended to {index_dir} at the same time; repeat this one")
+
+
+def _read_generations(spark: SparkSession, folders: list[str], table: str) -> DataFrame:
+    return spark.read.parquet(*(os.path.join(folder, table) for folder in folders)).select(*INDEX_COLUMNS[table])
 
 
 def read_index(spark: SparkSession, index_dir: str) -> dict[str, DataFrame]:
-    """The tables of a saved keyword index."""
-    return {name: spark.read.parquet(os.path.join(index_dir, name)).select(*cols)
-            for name, cols in INDEX_COLUMNS.items()}
+    """The tables of a saved keyword index.  Statistics are those of the last
+    generation, which cover the whole index."""
+    _, folders = _generations(spark, index_dir)
+    if not folders:
+        raise FileNotFoundError(f"{index_dir} holds no complete index")
+    return {name: _read_generations(spark, folders if name in ("documents", "postings") else folders[-1:], name)
+            for name in INDEX_COLUMNS}
 
 
 def index_keyword_lines(spark: SparkSession, lines: DataFrame, index_dir: str,
@@ -133,15 +153,25 @@ def index_keyword_files(spark: SparkSession, folder: str, index_dir: str,
 
 
 def ensure_index(spark: SparkSession, base: str) -> str:
-    """Build the index of ``base``'s keyword lines in a new folder."""
-    index_dir = run_path(spark, "keyword_index")
-    index_keyword_lines(spark, read_table(spark, base, "keyword_lines"), index_dir)
+    """The folder of the index of ``base``'s keyword lines, which all searches
+    share.  It is built anew when the files of the table have changed."""
+    fs, path = file_system(spark, table_path(base, "keyword_lines"))
+    files, seen = fs.listFiles(path, True), []
+    while files.hasNext():
+        file = files.next()
+        seen.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    version = hashlib.sha256("\n".join(sorted(seen)).encode()).hexdigest()
+    index_dir = os.path.join(checkpoint_root(spark), "adpulse", "keyword_indexes", version)
+    if not _generations(spark, index_dir)[1]:
+        index_keyword_lines(spark, read_table(spark, base, "keyword_lines"), index_dir)
     return index_dir
 
 
 def index_corpus(spark: SparkSession, base: str) -> DataFrame:
     """Runs the indexing job and returns the saved postings."""
-    return read_index(spark, ensure_index(spark, base))["postings"]
+    index_dir = run_path(spark, "keyword_index")
+    index_keyword_lines(spark, read_table(spark, base, "keyword_lines"), index_dir)
+    return read_index(spark, index_dir)["postings"]
 
 
 def append_to_index(spark: SparkSession, base: str) -> DataFrame:

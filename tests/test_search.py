@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from adpulse.operators import search as S
 from adpulse.plans import search as P
@@ -128,3 +129,44 @@ def test_keyword_files_from_a_folder(spark, scratch):
                    ("b.csv", 1): ROWS[2].split(","), ("b.csv", 3): ROWS[3].split(",")}
     docs = S.keyword_documents(S.parse_keyword_lines(lines))
     assert S.tokenize_corpus(docs, "words").where("term = 'alpha'").count() == 1
+
+
+@pytest.mark.parametrize("table", ["documents", "term_stats", "corpus", "commits"])
+def test_failed_append_is_completed_by_the_next(spark, scratch, monkeypatch, table):
+    """Stopped before any of its writes, an append leaves the index as it was."""
+    index_dir = os.path.join(scratch, "index")
+    P.index_keyword_lines(spark, _lines(spark, ROWS[:2]), index_dir)
+    tables = lambda folder: {name: sorted(map(tuple, df.collect())) for name, df in P.read_index(spark, folder).items()}
+    before = tables(index_dir)
+    write = DataFrameWriter.parquet
+
+    def stop(self, path, *args, **kwargs):
+        if path.endswith(table):
+            raise RuntimeError("stopped for the test")
+        write(self, path, *args, **kwargs)
+
+    def no_marker(*args):
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as broken:
+        if table == "commits":
+            broken.setattr(P.Markers, "add", no_marker)
+        else:
+            broken.setattr(DataFrameWriter, "parquet", stop)
+        with pytest.raises(RuntimeError):
+            P.index_keyword_lines(spark, _lines(spark, ROWS), index_dir, mode="append")
+    assert tables(index_dir) == before
+    P.index_keyword_lines(spark, _lines(spark, ROWS), index_dir, mode="append")
+    at_once = os.path.join(scratch, "at_once")
+    P.index_keyword_lines(spark, _lines(spark, ROWS), at_once)
+    assert tables(index_dir) == tables(at_once)
+
+
+def test_index_is_shared_while_its_input_is_unchanged(spark, scratch):
+    path = os.path.join(scratch, "keyword_lines.parquet")
+    _lines(spark, ROWS).write.parquet(path)
+    first = P.ensure_index(spark, scratch)
+    assert P.ensure_index(spark, scratch) == first
+    _lines(spark, ROWS[:1], "/kw/new.csv").write.mode("append").parquet(path)
+    second = P.ensure_index(spark, scratch)
+    assert second != first and P.read_index(spark, second)["documents"].count() == 5
