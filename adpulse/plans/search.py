@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from adpulse.functions.clicks import epoch_ms, utc_day
 from adpulse.operators import search as S
 from adpulse.operators.reports import approx_distinct
-from adpulse.session import checkpoint_root, run_path
+from adpulse.operators.suggest import closest_terms
+from adpulse.session import checkpoint_root, cut_lineage, run_path
 from adpulse.sources.commits import Markers, file_system, new_name
 from adpulse.sources.files import read_keyword_files
 from adpulse.sources.tables import read_table, table_path
@@ -233,6 +234,19 @@ def search_miss_words(spark: SparkSession, base: str) -> DataFrame:
             .groupBy("word").agg(F.count(F.lit(1)).alias("misses")))
 
 
+def suggest_search_words(spark: SparkSession, base: str) -> DataFrame:
+    """The closest indexed term for every searched word that found nothing,
+    and the page that a search for it finds."""
+    index = read_index(spark, ensure_index(spark, base))
+    misses = cut_lineage(search_miss_words(spark, base))
+    close = cut_lineage(closest_terms(misses, index["term_stats"]))
+    pages = S.top_docs_per_term(close.select(F.col("suggestion").alias("term")), index["postings"], index["documents"],
+                                index["corpus"], 1, index["term_stats"])
+    return (misses.join(close, "word", "left")
+            .join(pages.select(F.col("term").alias("suggestion"), "url"), "suggestion", "left")
+            .select("word", "misses", "suggestion", "distance", "url"))
+
+
 def search_hit_rate_daily(spark: SparkSession, base: str) -> DataFrame:
     """Share of searches per day that found a URL."""
     searches = _searches(spark, base)
