@@ -23,8 +23,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from adpulse.llm.words import mix, powers_up_to
-
 SPACE, LETTER, NUMBER, OTHER = range(4)
 #: Characters of unassigned planes are neither letters nor numbers nor spaces.
 _ASSIGNED = [*range(0xD800), *range(0xE000, 0x32400), *range(0xE0000, 0xE0200)]
@@ -120,14 +118,11 @@ def split_texts(texts: list[str], bpe: Bpe) -> tuple[list[str], np.ndarray, np.n
     for a, b in marks:
         begins[a + 1:b] = False
     edges = np.flatnonzero(begins)
-    first, last = edges[:-1], edges[1:]
-    up, down = powers_up_to(n)
-    total = np.zeros(n + 1, np.uint64)
-    np.cumsum((points + np.uint64(1)) * up[:n], out=total[1:])
-    hashes = mix((total[last] - total[first]) * down[first])
-    _, where, number = np.unique(hashes, return_index=True, return_inverse=True)
-    words = [whole[a:b] for a, b in zip(first[where].tolist(), last[where].tolist())]
-    return words, number, np.searchsorted(first, cuts)
+    # The words stand side by side in the text's bytes; equal ones get one number.
+    place = np.zeros(n + 1, np.int64)
+    np.cumsum(1 + (points >= 0x80).astype(np.uint8) + (points >= 0x800) + (points >= 0x10000), out=place[1:])
+    words = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(place[edges]), pa.py_buffer(whole.encode())).dictionary_encode()
+    return words.dictionary.to_pylist(), words.indices.to_numpy(), np.searchsorted(edges[:-1], cuts)
 
 
 def _parts(column: pa.Array, characters: int = 100_000) -> Iterator[list[str]]:
