@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.functions.clicks import epoch_ms, utc_day
+from adpulse.operators import click_model as CM
 from adpulse.operators import feedback as Fb
 from adpulse.operators import profiles as Pr
+from adpulse.operators import targeting as T
 from adpulse.plans import clicks as click_plans
-from adpulse.session import run_path
+from adpulse.session import cut_lineage, run_path
 from adpulse.sources.sinks import write_table
 from adpulse.sources.tables import read_table
 
@@ -50,6 +52,35 @@ def realtime_user_targeting(spark: SparkSession, base: str, lookback_ms: int = H
             .select("userid", "label", "clicks", F.coalesce("known", F.lit(False)).alias("known")))
 
 
+def predict_ad_clicks(spark: SparkSession, base: str, split: str = "2026-03-04 00:00:00") -> DataFrame:
+    """(impression_id, clicked, p_click): the chance of a click on each
+    impression shown from ``split`` (UTC) on, by a model of earlier ones.
+
+    The model is saved, and beside it how well it did: the mean log loss of
+    its predictions and that of the earlier share of clicks.
+    """
+    impressions, callbacks = read_table(spark, base, "impression_log"), read_table(spark, base, "click_callbacks")
+    at = F.timestamp_millis(F.unix_millis(F.to_timestamp(F.lit(f"{split}+00:00"))))
+    kv = read_table(spark, base, "kv_dump")
+    users, pages = T.label_sets(Pr.user_label_profiles(kv), Pr.page_label_profiles(kv))
+    catalog = T.label_catalog(*(read_table(spark, base, t) for t in ("advertisement", "advertisement_label", "label_name")))
+    ads = catalog.groupBy("ad_id").agg(F.collect_set(F.rtrim("label")).alias("a"))
+
+    def described(shown: DataFrame, clicks: DataFrame) -> DataFrame:
+        return CM.describe_impressions(Fb.clicked_impressions(shown, clicks), read_table(spark, base, "ad_requests"), users, pages, ads)
+
+    path = run_path(spark, "click_model")
+    earlier = cut_lineage(described(impressions.where(F.col("shown_ts") < at), callbacks.where(F.col("click_ts") < at)))
+    CM.train_click_model(earlier, f"{path}/model")
+    later = CM.predict_clicks(described(impressions.where(F.col("shown_ts") >= at), callbacks), f"{path}/model")
+    write_table(later.select("impression_id", "clicked", "p_click"), f"{path}/predictions")
+    predictions = spark.read.parquet(f"{path}/predictions")
+    share = earlier.agg(F.avg(F.col("clicked").cast("double"))).first()[0]
+    losses = (CM.mean_log_loss(predictions), CM.mean_log_loss(predictions.withColumn("p_click", F.lit(share))))
+    write_table(spark.createDataFrame([losses], "log_loss double, share_log_loss double"), f"{path}/quality")
+    return predictions
+
+
 def ad_click_through_daily(spark: SparkSession, base: str) -> DataFrame:
     """Per day and ad: impressions shown, how many of them were clicked, and
     their ratio."""
