@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.functions.clicks import epoch_ms, utc_day
+from adpulse.operators import capping as Cp
 from adpulse.operators import limits as L
 from adpulse.operators import profiles as Pr
 from adpulse.operators import targeting as T
 from adpulse.plans import clicks as click_plans
-from adpulse.session import run_path
+from adpulse.session import cut_lineage, run_path
 from adpulse.sources.sinks import write_table
 from adpulse.sources.tables import read_table
 
@@ -176,6 +177,29 @@ def serve_ads(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out, "decisions"))
 
 
+def serve_ads_capped(spark: SparkSession, base: str, cap: int = 3) -> DataFrame:
+    """The ad request job with a limit on repetition: no user is shown one ad
+    more than ``cap`` times a UTC day, so that the next-best ads get their
+    turn.  Writes one decision per request and returns them."""
+    requests = read_table(spark, base, "ad_requests")
+    plain = cut_lineage(_with_day(decide(spark, base), requests))
+    served = plain.where(F.col("status") == "ok")
+    days = cut_lineage(Cp.crowded_days(served, cap))
+    depth = days.agg(F.max("depth")).first()[0] or 1
+    again = served.join(days, Cp.USER_DAY, "left_semi").select("request_id", *Cp.USER_DAY)
+    asked = cut_lineage(requests.join(again.drop("userid"), "request_id"))
+    labels = T.request_labels(asked, user_label_profiles(spark, base), page_label_profiles(spark, base))
+    catalog = label_catalog(spark, base)
+    chosen = Cp.choose_in_turn(asked.drop("page").join(labels, "request_id"), days,
+                               Cp.best_ads_by_label(catalog, score_ads(spark, base), depth), cap)
+    urls = read_table(spark, base, "advertisement").select(F.col("id").alias("ad_id"), "url")
+    in_turn = chosen.join(urls, "ad_id", "left").select(
+        "request_id", F.when(F.col("ad_id").isNull(), "no_candidate").otherwise("ok").alias("status"), "ad_id", "url", "score")
+    out = os.path.join(run_path(spark, "serve_ads_capped"), "decisions")
+    write_table(plain.join(again, "request_id", "left_anti").select(*in_turn.columns).unionByName(in_turn), out)
+    return spark.read.parquet(out)
+
+
 def _with_day(df: DataFrame, requests: DataFrame) -> DataFrame:
     return df.join(requests.select("request_id", "userid",
                                    utc_day(epoch_ms(F.col("req_ts"))).alias("day")),
