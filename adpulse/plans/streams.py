@@ -20,7 +20,9 @@ from adpulse.plans.clicks import ACCEPTED_TIMED_CLICKS_SQL, TIMED_CLICKS_SQL
 from adpulse.plans import search as search_plans
 from adpulse.plans import serving as serving_plans
 from adpulse.session import cut_lineage, run_path
+from adpulse.sources.sinks import write_table
 from adpulse.sources.tables import read_table, table_path
+from adpulse.streaming import callbacks as SB
 from adpulse.streaming import clicks as SC
 from adpulse.streaming import compaction as SL
 from adpulse.streaming import requests as SR
@@ -111,6 +113,17 @@ def serve_ads_stream(spark: SparkSession, base: str) -> DataFrame:
     return SR.served_decisions(spark, state)
 
 
+def match_click_callbacks(spark: SparkSession, base: str) -> DataFrame:
+    """Each impression with its clicks, matched while the impression log and
+    the click callbacks were read as streams.  Callbacks that count for no
+    impression are written to a table of their own."""
+    state = run_path(spark, "match_click_callbacks")
+    _run(SB.start_match_click_callbacks(spark, table_path(base, "impression_log"), table_path(base, "click_callbacks"), state))
+    tables = SB.CallbackTables(spark, state)
+    write_table(tables.unmatched(), f"{state}/unmatched")
+    return tables.clicks_per_impression()
+
+
 def search_stream(spark: SparkSession, base: str) -> DataFrame:
     """Answers of the search stream against a freshly built index."""
     source = table_path(base, "search_log")
@@ -149,3 +162,19 @@ o AS (SELECT strftime(timezone('UTC', max(arrival_ts)), '%Y-%m-%d') AS open_day
 SELECT day, CASE WHEN day >= open_day THEN batch END AS batch, dt, area, city, adid, count(*) AS clicks
 FROM l, o GROUP BY ALL
 """
+
+MATCHED_CALLBACKS_SQL = """
+SELECT DISTINCT callback_id, impression_id, click_ts FROM click_callbacks JOIN impression_log USING (impression_id)
+WHERE click_ts BETWEEN shown_ts - INTERVAL 1 MINUTE AND shown_ts + INTERVAL 24 HOUR
+"""
+
+CLICKS_PER_IMPRESSION_SQL = f"""
+SELECT i.impression_id, i.ad_id, count(m.callback_id) AS clicks, timezone('UTC', min(m.click_ts)) AS first_click_ts
+FROM (SELECT DISTINCT impression_id, ad_id FROM impression_log) i LEFT JOIN ({MATCHED_CALLBACKS_SQL}) m USING (impression_id)
+GROUP BY ALL
+"""
+
+UNMATCHED_CALLBACKS_SQL = f"""
+SELECT callback_id, timezone('UTC', click_ts) AS click_ts, impression_id FROM click_callbacks
+WHERE callback_id NOT IN (SELECT callback_id FROM ({MATCHED_CALLBACKS_SQL}))
+"""

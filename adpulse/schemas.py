@@ -32,6 +32,19 @@ KV_DUMP = T.StructType([
     T.StructField("store_values", T.ArrayType(T.StringType(), True), False),
 ])
 
+IMPRESSION_LOG = T.StructType([
+    T.StructField("impression_id", T.LongType(), False),
+    T.StructField("shown_ts", T.TimestampType(), False),
+    T.StructField("request_id", T.LongType(), True),
+    T.StructField("ad_id", T.LongType(), True),
+])
+
+CLICK_CALLBACKS = T.StructType([
+    T.StructField("callback_id", T.LongType(), False),
+    T.StructField("click_ts", T.TimestampType(), False),
+    T.StructField("impression_id", T.LongType(), True),
+])
+
 # One parsed click: the five wire fields plus the record identity.
 CLICKS = T.StructType([
     T.StructField("seq", T.LongType(), False),
@@ -52,4 +65,6 @@ STREAM_SCHEMAS = {
     "click_log": CLICK_LOG,
     "ad_requests": AD_REQUESTS,
     "search_log": SEARCH_LOG,
+    "impression_log": IMPRESSION_LOG,
+    "click_callbacks": CLICK_CALLBACKS,
 }
