@@ -60,3 +60,30 @@ def request_blacklist_users(kv: DataFrame) -> DataFrame:
     return (kv.where(F.col("store_key") == BLACKLIST_KEY)
             .select(F.explode("store_values").alias("userid"))
             .where(F.col("userid").isNotNull()).distinct())
+
+
+def profile_store(user_labels: DataFrame, page_labels: DataFrame, rates: DataFrame, blacklist: DataFrame) -> DataFrame:
+    """(store_key, store_values, ctr): the profile tables as store keys, the
+    reverse of the readers above.
+
+    Lists are sorted and without repeats.  A rate stands in ``ctr``, with null
+    in ``store_values``.  The store wants the whole blacklist under one key.
+    """
+    def lists(rows: DataFrame, key, value: str) -> DataFrame:
+        return (rows.where(F.col(value).isNotNull()).groupBy(key.alias("store_key"))
+                .agg(F.array_sort(F.collect_set(value)).alias("store_values")).withColumn("ctr", F.lit(None).cast("double")))
+
+    saved_rates = rates.where("ad_id is not null and ctr is not null").select(
+        F.concat(F.lit("ctr:"), F.col("ad_id").cast("string")).alias("store_key"),
+        F.lit(None).cast("array<string>").alias("store_values"), "ctr")
+    return (lists(user_labels, F.concat(F.lit(USER_PREFIX), "userid"), "label")
+            .unionByName(lists(page_labels, F.concat(F.lit(PAGE_PREFIX), "page"), "label"))
+            .unionByName(lists(blacklist, F.lit(BLACKLIST_KEY), "userid")).unionByName(saved_rates))
+
+
+def store_export(store: DataFrame) -> DataFrame:
+    """(store_key, store_values) of ``profile_store``, each rate as text."""
+    # Rates too small for 25 places keep their exponent, which readers take too.
+    plain = F.regexp_replace(F.format_string("%.25f", "ctr"), r"(\.[0-9]+?)0+$", "$1")
+    text = F.when(plain.cast("double") == F.col("ctr"), plain).otherwise(F.col("ctr").cast("string"))
+    return store.select("store_key", F.coalesce("store_values", F.array(text)).alias("store_values"))

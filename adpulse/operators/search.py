@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpulse.functions import text as X
+from adpulse.session import cut_lineage
 
 K1 = 1.2
 B = 0.75
@@ -183,3 +184,31 @@ def search_best_url(searches: DataFrame, top: DataFrame) -> DataFrame:
     return joined.select("query_id",
                          F.when(F.col("hit"), "ok").otherwise("not_found").alias("status"),
                          F.when(F.col("hit"), F.col("url")).alias("url"))
+
+
+def related_keywords(rows: DataFrame, k: int = 5, least: int = 2) -> DataFrame:
+    """(keyword, rank, related, together, strength): the ``k`` keywords that
+    most often stand in the same rows as each keyword.
+
+    Strength is the share of the rows with either keyword that hold both.
+    Only pairs found in ``least`` or more rows count, so keywords of fewer
+    rows are dropped before pairs are made.  Pairs are made row by row and
+    added up in each task first; a row is one line of a file.
+    """
+    cells = F.slice("cells", F.lit(2), F.greatest(F.size("cells") - 1, F.lit(0)))
+    words = F.array_distinct(F.transform(cells, lambda c: F.trim(F.lower(c))))
+    numbered = rows.select("cells").distinct().select(F.monotonically_increasing_id().alias("row"), words.alias("words"))
+    # Saved, so that the row numbers stay what they are.
+    held = cut_lineage(numbered.select("row", F.explode("words").alias("word")).where(F.col("word") != ""))
+    known = held.groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least)
+    by_row = held.join(known, "word").groupBy("row").agg(F.array_sort(F.collect_list(F.struct("word", "n"))).alias("words"))
+    first = by_row.select("words", F.posexplode("words").alias("at", "a"))
+    pairs = (first.select("a", F.explode(F.slice("words", F.col("at") + 2, F.size("words"))).alias("b"))
+             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= least))
+    strength = F.col("together") / (F.col("a.n") + F.col("b.n") - F.col("together"))
+    both = pairs.select("together", strength.alias("strength"), F.explode(F.array(
+        F.struct(F.col("a.word").alias("keyword"), F.col("b.word").alias("related")),
+        F.struct(F.col("b.word").alias("keyword"), F.col("a.word").alias("related")))).alias("p"))
+    order = Window.partitionBy("keyword").orderBy(F.desc("strength"), F.desc("together"), "related")
+    return (both.select("p.*", "together", "strength").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("keyword", "rank", "related", "together", "strength"))

@@ -13,6 +13,7 @@ from adpulse.operators import feedback as Fb
 from adpulse.operators import profiles as Pr
 from adpulse.operators import targeting as T
 from adpulse.plans import clicks as click_plans
+from adpulse.plans import serving
 from adpulse.session import cut_lineage, run_path
 from adpulse.sources.sinks import write_table
 from adpulse.sources.tables import read_table
@@ -52,6 +53,20 @@ def realtime_user_targeting(spark: SparkSession, base: str, lookback_ms: int = H
             .select("userid", "label", "clicks", F.coalesce("known", F.lit(False)).alias("known")))
 
 
+def refresh_profile_store(spark: SparkSession, base: str) -> DataFrame:
+    """The key-value profile store rebuilt from the logs: stored labels plus
+    those of recent clicks, refreshed click-through rates, and the request
+    blacklist with its new bans.  Saves an export for the ad server."""
+    kv = read_table(spark, base, "kv_dump")
+    users = Pr.user_label_profiles(kv).unionByName(realtime_user_targeting(spark, base).select("userid", "label"))
+    store = Pr.profile_store(users, Pr.page_label_profiles(kv), ctr_feedback(spark, base), serving.updated_request_blacklist(spark, base))
+    path = run_path(spark, "profile_store")
+    write_table(store, f"{path}/store")
+    saved = spark.read.parquet(f"{path}/store")
+    write_table(Pr.store_export(saved), f"{path}/kv_dump.parquet")
+    return saved
+
+
 def predict_ad_clicks(spark: SparkSession, base: str, split: str = "2026-03-04 00:00:00") -> DataFrame:
     """(impression_id, clicked, p_click): the chance of a click on each
     impression shown from ``split`` (UTC) on, by a model of earlier ones.

@@ -266,6 +266,11 @@ def duplicate_keyword_urls(spark: SparkSession, base: str) -> DataFrame:
             .where(F.col("line_rows") >= 2))
 
 
+def related_keywords(spark: SparkSession, base: str) -> DataFrame:
+    """For each keyword, the five that most often stand in the same rows."""
+    return S.related_keywords(_rows(spark, base))
+
+
 def approx_distinct_search_words(spark: SparkSession, base: str) -> DataFrame:
     """Sketch estimate of distinct search words per day."""
     return (_searches(spark, base)
@@ -401,3 +406,16 @@ DUPLICATE_KEYWORD_URLS_SQL = f"""
 SELECT cells[1] AS url, count(*) AS line_rows, count(DISTINCT path) AS files
 FROM ({KEYWORD_ROWS_SQL}) GROUP BY 1 HAVING count(*) >= 2
 """
+
+RELATED_KEYWORDS_SQL = f"""
+WITH r AS (SELECT row_number() OVER () AS id, cells FROM (SELECT DISTINCT cells FROM ({KEYWORD_ROWS_SQL}))),
+w AS (SELECT DISTINCT id, word FROM (SELECT id, trim(lower(unnest(cells[2:])), ' ') AS word FROM r) WHERE word <> ''),
+n AS (SELECT word, count(*) AS n FROM w GROUP BY word),
+p AS (SELECT a.word AS keyword, b.word AS related, count(*) AS together
+      FROM w a JOIN w b ON a.id = b.id AND a.word <> b.word GROUP BY ALL HAVING count(*) >= 2),
+s AS (SELECT keyword, related, together, together / (a.n + b.n - together) AS strength
+      FROM p JOIN n a ON a.word = keyword JOIN n b ON b.word = related)
+SELECT keyword, row_number() OVER (PARTITION BY keyword ORDER BY strength DESC, together DESC, related) AS rank,
+       related, together, strength
+FROM s QUALIFY rank <= 5
+"""

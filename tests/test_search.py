@@ -29,6 +29,7 @@ CASES = [
     ("search_miss_words", P.SEARCH_MISS_WORDS_SQL),
     ("search_hit_rate_daily", P.SEARCH_HIT_RATE_DAILY_SQL),
     ("duplicate_keyword_urls", P.DUPLICATE_KEYWORD_URLS_SQL),
+    ("related_keywords", P.RELATED_KEYWORDS_SQL),
 ]
 
 
