@@ -15,6 +15,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adpulse.session import cut_lineage
+
 BLOCK, ALLOW = "block", "allow"
 _VERDICT = "verdict="
 
@@ -63,21 +65,43 @@ def url_tokens(host: Column, path: Column) -> Column:
         F.transform(F.filter(words, lambda w: w != ""), lambda x: F.concat(F.lit("path="), x))))
 
 
+def tokens_in_step(items: DataFrame, min_support: float) -> dict[str, list[str]]:
+    """Frequent tokens of ``items`` that occur in exactly the same URLs: the
+    first of each such group, with the others.
+
+    URLs are told apart by a hash of their tokens; tokens are in step if the
+    hashes of their URLs add up to the same.  Groups are few: no more than the
+    tokens of a mean URL, divided by the support.
+    """
+    rows = items.select(F.explode("items").alias("token"), F.xxhash64("items").cast("decimal(20,0)").alias("a"),
+                        F.xxhash64(F.lit(1), "items").cast("decimal(20,0)").alias("b"))
+    seen = (rows.where(~F.col("token").startswith(_VERDICT)).groupBy("token")
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("a").alias("a"), F.sum("b").alias("b"))
+            .where(F.col("n") >= min_support * items.count()))
+    groups = seen.groupBy("n", "a", "b").agg(F.array_sort(F.collect_list("token")).alias("tokens")).where(F.size("tokens") > 1)
+    return {r["tokens"][0]: r["tokens"][1:] for r in groups.select("tokens").collect()}
+
+
 def learn_rules(labelled: DataFrame, min_support: float = 0.005, min_confidence: float = 0.6) -> list[TokenRule]:
     """Mine rules from ``labelled`` (``url``, ``blocked`` boolean).
 
     Kept are rules of at least this support and confidence whose shorter forms
-    are all less certain.  Frequent combinations are few whatever the number
-    of URLs: at most those of one URL's tokens, divided by the support.
+    are all less certain.  Tokens that always occur together are mined as one
+    and stand in a rule together; a long path seen many times would otherwise
+    double the combinations with each of its words.
     """
     url = F.col("url")
-    items = labelled.where("blocked is not null").select(F.concat(
+    items = cut_lineage(labelled.where("blocked is not null").select(F.concat(
         url_tokens(url_host(url), url_path(url)),
-        F.array(F.when(F.col("blocked"), _VERDICT + BLOCK).otherwise(_VERDICT + ALLOW))).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(items)
+        F.array(F.when(F.col("blocked"), _VERDICT + BLOCK).otherwise(_VERDICT + ALLOW))).alias("items")))
+    together = tokens_in_step(items, min_support)
+    spare = F.array(*(F.lit(t) for others in together.values() for t in others)).cast("array<string>")
+    model = (FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence)
+             .fit(items.select(F.array_except("items", spare).alias("items"))))
     mined = (model.associationRules.where(F.element_at("consequent", 1).startswith(_VERDICT))
              .select("antecedent", F.element_at("consequent", 1).alias("verdict"), "confidence", "support").collect())
-    rules = sorted((TokenRule(frozenset(r["antecedent"]), r["verdict"].removeprefix(_VERDICT), r["confidence"], r["support"])
+    whole = lambda tokens: frozenset(t for first in tokens for t in (first, *together.get(first, ())))
+    rules = sorted((TokenRule(whole(r["antecedent"]), r["verdict"].removeprefix(_VERDICT), r["confidence"], r["support"])
                     for r in mined), key=lambda r: (len(r.tokens), sorted(r.tokens)))
     kept: dict[str, list[TokenRule]] = defaultdict(list)
     for rule in rules:

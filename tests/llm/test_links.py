@@ -76,3 +76,25 @@ def test_learnt_rules_find_the_bad_combination(spark):
     assert {r.url: r.verdict for r in urls.filter_urls(pages, {}, rules).collect()} == {
         "http://ads.new.com/promo/7": "block", "http://ads.one.com/news/7": "allow", "http://other/": "allow"}
     assert urls.learn_rules(spark.createDataFrame([], "url string, blocked boolean")) == []
+
+
+def test_long_paths_are_mined_as_one(spark):
+    # Made-up URLs: one page of 40 path words, labelled ten times, and ten others.
+    long = "http://spam.test/" + "/".join(f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(40))
+    links = [(long, True)] * 10 + [(f"http://good.test/{w}", False) for w in "abcdefghij"]
+    rules = urls.learn_rules(spark.createDataFrame(links, "url string, blocked boolean"), 0.05, 0.9)
+    blocking = [r for r in rules if r.verdict == "block"]
+    assert len(blocking) == 1 and len(blocking[0].tokens) == 42 and blocking[0].support == 0.5
+    pages = spark.createDataFrame([(long,), ("http://good.test/new",), ("http://other.test/waa",)], "url string")
+    assert [r.verdict for r in urls.filter_urls(pages, {}, rules).collect()] == ["block", "allow", "allow"]
+
+
+def test_rule_matching_equals_a_plain_loop(spark):
+    # Made-up rules and URLs over five tokens.
+    tokens = [f"path={w}" for w in "abcde"]
+    sets = [{t for i, t in enumerate(tokens) if n >> i & 1} for n in range(1, 32)]
+    rules = [urls.TokenRule(frozenset(s), "block" if len(s) % 2 else "allow", (7 * i % 10) / 10, 0.1) for i, s in enumerate(sets) if i % 3]
+    rows = spark.createDataFrame([(sorted(s),) for s in sets], "tokens array<string>")
+    for row in rows.select("tokens", urls.learnt_verdict(rows.tokens, rules).alias("verdict")).collect():
+        fit = [r for r in rules if r.tokens <= set(row.tokens)]
+        assert row.verdict == (max(fit, key=lambda r: (r.confidence, r.support, r.verdict)).verdict if fit else "allow")
