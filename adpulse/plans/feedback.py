@@ -26,16 +26,17 @@ def _impressions(spark: SparkSession, base: str) -> DataFrame:
                                   spark.read.parquet(os.path.join(base, "click_callbacks.parquet")))
 
 
-def ctr_feedback(spark: SparkSession, base: str, prior_weight: float = 100.0) -> DataFrame:
+def ctr_feedback(spark: SparkSession, base: str, prior_weight: float = 100.0, out: str | None = None) -> DataFrame:
     """Each ad's click-through rate, refreshed from logged impressions and the
     clicks reported on them.  Impressions of users on the click monitor's
-    final blacklist do not count.  The rates are saved for ranking to read."""
+    final blacklist do not count.  The rates are saved in ``out``, which must
+    not exist yet, for ``serving.score_ads`` to read."""
     users = read_table(spark, base, "ad_requests").select("request_id", "userid")
     fair = (_impressions(spark, base).join(users, "request_id", "left")
             .join(click_plans.final_click_blacklist(spark, base).select("userid").distinct(), "userid", "left_anti"))
     rates = Fb.refreshed_ctr(fair.select("ad_id", "clicked"), Pr.ad_ctr_values(read_table(spark, base, "kv_dump")), prior_weight)
-    path = os.path.join(run_path(spark, "ctr_feedback"), "rates")
-    write_table(rates, path)
+    path = out or os.path.join(run_path(spark, "ctr_feedback"), "rates")
+    write_table(rates, path, mode="error")
     return spark.read.parquet(path)
 
 

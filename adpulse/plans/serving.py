@@ -79,9 +79,12 @@ def label_catalog(spark: SparkSession, base: str) -> DataFrame:
                            read_table(spark, base, "label_name"))
 
 
-def score_ads(spark: SparkSession, base: str) -> DataFrame:
-    """CTR x price of every priced ad with a rate."""
-    return T.score_ads(read_table(spark, base, "advertisement"), ad_ctr_values(spark, base))
+def score_ads(spark: SparkSession, base: str, rates: str | None = None) -> DataFrame:
+    """CTR x price of every priced ad with a rate.  ``rates`` names the folder
+    of refreshed rates that click feedback saved; without it the rates of the
+    store export count."""
+    ctr = spark.read.parquet(rates).where("ctr is not null") if rates else ad_ctr_values(spark, base)
+    return T.score_ads(read_table(spark, base, "advertisement"), ctr)
 
 
 def best_ad_per_label(spark: SparkSession, base: str) -> DataFrame:

@@ -50,3 +50,12 @@ def test_click_through_daily_matches_reference_sql(spark, folder):
     from tests.conftest import assert_same, duck
     base = data_dir(folder)
     assert_same(P.ad_click_through_daily(spark, base), duck(base), P.AD_CLICK_THROUGH_DAILY_SQL)
+
+
+def test_ranking_reads_refreshed_rates(spark, scratch):
+    from adpulse.plans import serving
+    base = data_dir("sf0.001")
+    rates = {r.ad_id: r.ctr for r in P.ctr_feedback(spark, base, out=f"{scratch}/rates").collect()}
+    scored = serving.score_ads(spark, base, f"{scratch}/rates").collect()
+    assert scored and all(r.score == rates[r.ad_id] * r.price for r in scored)
+    assert {r.ad_id: r.score for r in scored} != {r.ad_id: r.score for r in serving.score_ads(spark, base).collect()}
