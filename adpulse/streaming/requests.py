@@ -58,17 +58,14 @@ def _limit_fold(limit: int, window_us: int):
         ids = rows["request_id"].to_numpy()
         order = np.lexsort((ids, ts))
         rows = rows.iloc[order]
-        ts, listed = ts[order], rows["listed"].to_numpy()
-        user = key[0]
+        ts = ts[order]
         anchor, n, banned = state.get if state.exists else (None, 0, False)
         size = len(rows)
         outcome = np.empty(size, dtype=object)
         trig = np.zeros(size, dtype=bool)
         for i in range(size):
             t = int(ts[i])
-            if user is None:
-                outcome[i] = "invalid"
-            elif listed[i] or banned:
+            if banned:
                 outcome[i] = "blocked"
             elif anchor is None or t >= anchor + window_us:
                 anchor, n = t, 1
@@ -80,8 +77,7 @@ def _limit_fold(limit: int, window_us: int):
                 banned = True
                 outcome[i] = "served"
                 trig[i] = True
-        if user is not None:
-            state.update((anchor, int(n), bool(banned)))
+        state.update((anchor, int(n), bool(banned)))
         yield pd.DataFrame({
             "request_id": rows["request_id"].to_numpy(dtype="int64"),
             "userid": rows["userid"].to_numpy(), "req_ts": rows["req_ts"].to_numpy(),
@@ -91,15 +87,23 @@ def _limit_fold(limit: int, window_us: int):
 
 def limited_stream(requests: DataFrame, blacklist: DataFrame, limit: int = L.DEFAULT_LIMIT,
                    window_ms: int = L.DEFAULT_WINDOW_MS) -> DataFrame:
-    """The request stream with outcome and triggers_ban, state per user."""
-    listed = blacklist.select("userid").distinct().withColumn("listed", F.lit(True))
-    flagged = (requests.join(listed, "userid", "left")
-               .select("request_id", "userid", "req_ts", "page",
-                       F.unix_micros("req_ts").alias("ts_us"),
-                       F.coalesce(F.col("listed"), F.lit(False)).alias("listed")))
-    return flagged.groupBy("userid").applyInPandasWithState(
-        _limit_fold(limit, window_ms * 1000), LIMITED, LIMIT_STATE, "append",
-        GroupStateTimeout.NoTimeout)
+    """The request stream with outcome and triggers_ban, state per user.
+
+    Requests without a user and those of listed users are settled without
+    state, so that neither gathers in one task.
+    """
+    requests = requests.select("request_id", "userid", "req_ts", "page")
+    known, listed = requests.where("userid is not null"), blacklist.select("userid")
+
+    def settled(rows: DataFrame, outcome: str) -> DataFrame:
+        return rows.select(*requests.columns, F.lit(outcome).alias("outcome"), F.lit(False).alias("triggers_ban"))
+
+    refused = settled(requests.where("userid is null"), "invalid").unionByName(
+        settled(known.join(listed, "userid", "left_semi"), "blocked"))
+    counted = (known.join(listed, "userid", "left_anti").withColumn("ts_us", F.unix_micros("req_ts"))
+               .groupBy("userid").applyInPandasWithState(
+                   _limit_fold(limit, window_ms * 1000), LIMITED, LIMIT_STATE, "append", GroupStateTimeout.NoTimeout))
+    return counted.unionByName(refused)
 
 
 def start_limit_requests_stream(spark: SparkSession, source: str, blacklist: DataFrame,
