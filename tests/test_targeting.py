@@ -50,6 +50,18 @@ def test_candidates_without_expanding_the_catalog(spark):
     assert ranks == {(1, 1): 1, (1, 2): 2, (2, 1): 1, (2, 3): 2, (2, 2): 3}
 
 
+def test_shared_labels_give_one_candidate_without_gathering_pairs(spark):
+    # Made-up ads and requests with several labels in common; one request is repeated.
+    catalog = spark.createDataFrame([(1, "a "), (1, "b"), (1, "c"), (1, "a"), (2, "c"), (2, "B"), (3, None), (4, "b")],
+                                    "ad_id bigint, label string")
+    labels = spark.createDataFrame([(1, ["a", "b", "c"]), (2, ["b", "c"]), (3, []), (4, ["B"]), (5, ["a"]), (5, ["b", "a"])],
+                                   "request_id bigint, labels array<string>")
+    pairs = T.labelled_candidates(labels, catalog)
+    assert sorted(map(tuple, pairs.collect())) == [(1, 1), (1, 2), (1, 4), (2, 1), (2, 2), (2, 4), (4, 2), (5, 1), (5, 4)]
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan[:plan.index("Join")]
+
+
 def test_trend_cases(spark):
     def ms(h, m, s, day=0):
         return 1_772_409_600_000 + day * 86_400_000 + ((h * 60 + m) * 60 + s) * 1000
