@@ -2,10 +2,11 @@
 serving on top of it, and answering searches against a saved index.
 
 The limit keeps (anchor, n, banned) per user in Spark's state store with no
-timeout, so bans never expire.  Within a micro-batch a user's rows are
-gathered and sorted by (time, id) before the fold; across micro-batches the
-order is the arrival order, so the stream equals the batch form when
-requests arrive in time order.
+timeout, so bans never expire.  Handing one group to Python costs far more
+than folding its few requests, so users share a fixed number of groups by a
+hash.  Within a micro-batch a group's rows are gathered and sorted by
+(time, id) before the fold; across micro-batches the order is the arrival
+order, so the stream equals the batch form when requests arrive in time order.
 """
 
 from __future__ import annotations
@@ -34,7 +35,10 @@ LIMITED = T.StructType([
     T.StructField("outcome", T.StringType()),
     T.StructField("triggers_ban", T.BooleanType()),
 ])
-LIMIT_STATE = "anchor long, n int, banned boolean"
+LIMIT_STATE = "userid array<string>, anchor array<long>, n array<int>, banned array<boolean>"
+#: Groups of users whose state is kept together.  Must stay the same for the
+#: life of a checkpoint.
+USER_GROUPS = 4096
 DECISIONS = T.StructType([
     T.StructField("request_id", T.LongType()),
     T.StructField("status", T.StringType()),
@@ -52,32 +56,24 @@ BANNED = T.StructType([T.StructField("userid", T.StringType())])
 
 def _limit_fold(limit: int, window_us: int):
     def fold(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        parts = list(chunks)
-        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        ts = rows["ts_us"].to_numpy()
-        ids = rows["request_id"].to_numpy()
-        order = np.lexsort((ids, ts))
-        rows = rows.iloc[order]
-        ts = ts[order]
-        anchor, n, banned = state.get if state.exists else (None, 0, False)
-        size = len(rows)
-        outcome = np.empty(size, dtype=object)
-        trig = np.zeros(size, dtype=bool)
-        for i in range(size):
-            t = int(ts[i])
-            if banned:
+        rows = pd.concat(list(chunks), ignore_index=True)
+        rows = rows.iloc[np.lexsort((rows["request_id"].to_numpy(), rows["ts_us"].to_numpy()))]
+        users = {user: seen for user, *seen in zip(*state.get)} if state.exists else {}
+        outcome = np.full(len(rows), "served", dtype=object)
+        trig = np.zeros(len(rows), dtype=bool)
+        for i, (user, t) in enumerate(zip(rows["userid"].tolist(), rows["ts_us"].tolist())):
+            seen = users.get(user)  # anchor, n, banned
+            if seen is None:
+                users[user] = [t, 1, False]
+            elif seen[2]:
                 outcome[i] = "blocked"
-            elif anchor is None or t >= anchor + window_us:
-                anchor, n = t, 1
-                outcome[i] = "served"
-            elif n < limit:
-                n += 1
-                outcome[i] = "served"
+            elif t >= seen[0] + window_us:
+                seen[:2] = t, 1
+            elif seen[1] < limit:
+                seen[1] += 1
             else:
-                banned = True
-                outcome[i] = "served"
-                trig[i] = True
-        state.update((anchor, int(n), bool(banned)))
+                seen[2] = trig[i] = True
+        state.update((list(users), *(list(column) for column in zip(*users.values()))))
         yield pd.DataFrame({
             "request_id": rows["request_id"].to_numpy(dtype="int64"),
             "userid": rows["userid"].to_numpy(), "req_ts": rows["req_ts"].to_numpy(),
@@ -87,7 +83,7 @@ def _limit_fold(limit: int, window_us: int):
 
 def limited_stream(requests: DataFrame, blacklist: DataFrame, limit: int = L.DEFAULT_LIMIT,
                    window_ms: int = L.DEFAULT_WINDOW_MS) -> DataFrame:
-    """The request stream with outcome and triggers_ban, state per user.
+    """The request stream with outcome and triggers_ban, with state for every user.
 
     Requests without a user and those of listed users are settled without
     state, so that neither gathers in one task.
@@ -101,7 +97,8 @@ def limited_stream(requests: DataFrame, blacklist: DataFrame, limit: int = L.DEF
     refused = settled(requests.where("userid is null"), "invalid").unionByName(
         settled(known.join(listed, "userid", "left_semi"), "blocked"))
     counted = (known.join(listed, "userid", "left_anti").withColumn("ts_us", F.unix_micros("req_ts"))
-               .groupBy("userid").applyInPandasWithState(
+               .withColumn("user_group", F.pmod(F.xxhash64("userid"), F.lit(USER_GROUPS)))
+               .groupBy("user_group").applyInPandasWithState(
                    _limit_fold(limit, window_ms * 1000), LIMITED, LIMIT_STATE, "append", GroupStateTimeout.NoTimeout))
     return counted.unionByName(refused)
 
