@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import random
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from adpulse.operators import limits as L
+from adpulse.streaming import requests as SR
 
 T0 = datetime(2026, 3, 2, tzinfo=timezone.utc)
 
@@ -115,3 +118,20 @@ def test_hot_user_reaches_the_fold_bounded(spark):
     got = {r.request_id: (r.outcome, r.triggers_ban)
            for r in L.limit_requests(requests, blacklist).collect()}
     assert got == _loop(rows, set())
+
+
+def test_streaming_limit_keeps_few_groups_of_users(spark, scratch, monkeypatch):
+    """Made-up requests in three micro-batches; all users share three groups of state."""
+    monkeypatch.setattr(SR, "USER_GROUPS", 3)
+    draw = random.Random(8)
+    times = sorted(draw.randrange(0, 400_000_000) for _ in range(900))
+    rows = [(i, f"u{draw.randrange(30)}" if i % 50 else None, t) for i, t in enumerate(times)]
+    source, state = os.path.join(scratch, "requests"), os.path.join(scratch, "state")
+    for at in range(0, 900, 300):
+        _frame(spark, rows[at:at + 300]).withColumn("page", F.lit("p")).coalesce(1).write.mode("append").parquet(source)
+        query = SR.start_limit_requests_stream(spark, source, spark.createDataFrame([("u3",)], "userid string"), state)
+        query.awaitTermination()
+        assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 3
+    got = {r.request_id: (r.outcome, r.triggers_ban) for r in SR.limited_outcomes(spark, state).collect()}
+    want = _loop(rows, ["u3"])
+    assert got == want and any(banned for _, banned in want.values())
