@@ -121,8 +121,12 @@ def top_ads_per_request(labels: DataFrame, catalog: DataFrame, scored: DataFrame
                  .where(F.col("place") <= k).drop("place").unionByName(any_label).withColumnRenamed("label", "ad_label"))
     wanted = labels.select("request_id", F.explode(
         F.when(F.size("labels") == 0, F.array(F.lit(None).cast("string"))).otherwise(F.col("labels"))).alias("label"))
-    met = (wanted.join(per_label, F.col("label").eqNullSafe(F.col("ad_label")))
-           .select("request_id", "ad_id", "score").distinct())
+    lists = (per_label.groupBy("ad_label").agg(F.collect_list(F.struct("ad_id", "score")).alias("top"))
+             .select("ad_label", F.col("top.ad_id").alias("ads"), F.col("top.score").alias("scores")))
+    # Whole lists move to their request once; repeats and ranks are settled there.
+    met = (wanted.join(lists, F.col("label").eqNullSafe(F.col("ad_label")))
+           .select("request_id", "ads", "scores").repartition("request_id")
+           .select("request_id", F.inline(F.arrays_zip("ads", "scores")).alias("ad_id", "score")).distinct())
     ranked = met.withColumn("rank", F.row_number().over(Window.partitionBy("request_id").orderBy(*best_first)))
     return (ranked.where(F.col("rank") <= k).join(catalog.select("ad_id", "url").distinct(), "ad_id", "left")
             .select("request_id", "rank", "ad_id", "url", "score"))

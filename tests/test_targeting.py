@@ -101,3 +101,11 @@ def test_ten_best_ads_per_request(spark):
         fit = {i for i, label, *_ in ads if i < 40 and (not labels or label.rstrip() in labels)}
         best = sorted(fit, key=lambda i: (-(i // 3), i))[:10]
         assert [r.ad_id for r in sorted(got, key=lambda r: r.rank) if r.request_id == request] == best
+
+
+def test_ten_best_ads_are_shuffled_to_their_request_once(spark):
+    catalog = spark.createDataFrame([(1, "x", "u1")], "ad_id bigint, label string, url string")
+    scored = spark.createDataFrame([(1, 1.0)], "ad_id bigint, score double")
+    labels = spark.createDataFrame([(7, ["x"])], "request_id bigint, labels array<string>")
+    plan = T.top_ads_per_request(labels, catalog, scored)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(request_id") == 1
