@@ -14,20 +14,25 @@ from pyspark.sql import functions as F
 from adpulse.functions import clicks as C
 
 
-def parse_clicks(click_log: DataFrame) -> DataFrame:
-    """Typed clicks, one per distinct seq whose line is valid.
+def typed_clicks(records: DataFrame) -> DataFrame:
+    """Typed clicks of ``records`` whose line is valid, copies included; for
+    landed records, which are there once.
 
     Columns: seq, arrival_ms, ts_ms, area, city, userid, adid.
     """
-    parsed = click_log.where(C.is_valid(F.col("value"))).select(
+    return records.where(C.is_valid(F.col("value"))).select(
         "seq",
         C.epoch_ms(F.col("arrival_ts")).alias("arrival_ms"),
         *C.parsed_columns(F.col("value")),
     )
+
+
+def parse_clicks(click_log: DataFrame) -> DataFrame:
+    """Typed clicks, one per distinct seq whose line is valid."""
     # Copies of a record are equal in every column, so a distinct over the
     # whole row keeps one; it plans as a hash aggregate with map-side
     # combine (first() over strings would force a sort aggregate).
-    return parsed.distinct()
+    return typed_clicks(click_log).distinct()
 
 
 def reject_click_lines(click_log: DataFrame) -> DataFrame:

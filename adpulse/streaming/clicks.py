@@ -151,7 +151,7 @@ def start_running_geo_totals(spark: SparkSession, source: str, stored: DataFrame
     totals = geo_counter_log(spark, state, stored)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        clicks = K.parse_clicks(land(batch, batch_id, landed).drop("arrival_hour"))
+        clicks = K.typed_clicks(land(batch, batch_id, landed))
         delta = K.geo_ad_daily_counts(clicks).persist()
         totals.apply(delta, _days(delta), batch_id)
         delta.unpersist()
@@ -202,31 +202,37 @@ def window_batches(batch_ms: int, length_ms: int = TREND_LENGTH_MS) -> int:
     return -(-length_ms // batch_ms)
 
 
-def trend_changes(counts: DataFrame, fresh: DataFrame, after: int | None, last: int, batch_ms: int,
+def trend_changes(counts: DataFrame, after: int | None, last: int, batch_ms: int,
                   length_ms: int = TREND_LENGTH_MS) -> DataFrame:
     """(as_of, adid, series): every change of an ad's trend since arrival batch
-    ``after``, up to ``last``.
+    ``after`` (None: since ever), up to ``last``.
 
-    ``counts`` holds clicks per (batch, adid, hm), of which ``fresh`` are new.
+    ``counts`` holds clicks per (batch, adid, hm); ``fresh`` marks new ones.
     An ad's trend changes when clicks come and again when they leave the
     window; between changes it stays as it is.  An empty series says that the
     ad has faded.  Clicks that arrive out of order restate their ad's changes.
     """
     span = window_batches(batch_ms, length_ms)
-    restated = fresh.groupBy("adid").agg(F.min("batch").alias("restated"))
-    changed = (counts.select("adid", F.explode(F.array(F.col("batch"), F.col("batch") + span)).alias("at")).distinct()
-               .join(restated, "adid", "left")
-               .where((F.col("at") <= last) & ((F.col("at") > (-1 if after is None else after)) | (F.col("at") >= F.col("restated")))))
-    # Batches meet those of their own stretch and the one before, never all of an ad's.
-    stretch = lambda column: F.floor(F.col(column) / span)
-    held = (changed.select("adid", "at", F.explode(F.array(stretch("at"), stretch("at") - 1)).alias("stretch"))
-            .join(counts.withColumn("stretch", stretch("batch")), ["adid", "stretch"])
-            .where((F.col("batch") <= F.col("at")) & (F.col("batch") > F.col("at") - span))
-            .groupBy("adid", "at", "hm").agg(F.sum("clicks").alias("clicks")))
-    series = held.groupBy("adid", "at").agg(F.sort_array(F.collect_list(F.struct("hm", "clicks"))).alias("series"))
-    return (changed.select("adid", "at").join(series, ["adid", "at"], "left")
-            .select(F.timestamp_millis((F.col("at") + 1) * batch_ms).alias("as_of"), "adid",
-                    F.coalesce("series", F.array().cast(TREND_SERIES)).alias("series")))
+    since = F.lit(True)
+    if after is not None:
+        restated = counts.where("fresh").groupBy("adid").agg(F.min("batch").alias("restated"))
+        counts = counts.join(restated, "adid", "left")
+        since = (F.col("at") > after) | (F.col("at") >= F.col("restated"))
+    else:
+        counts = counts.withColumn("restated", F.lit(None).cast("bigint"))
+    # A change needs the counts of its own stretch of batches and of the one
+    # before.  They are gathered once; an ad's whole history never is.
+    stretch = F.floor(F.col("batch") / span)
+    begin = F.col("stretch") * span
+    changed = (counts.select("adid", "restated", F.struct("batch", "hm", "clicks").alias("count"), F.explode(F.array(stretch, stretch + 1)).alias("stretch"))
+               .groupBy("adid", "stretch").agg(F.collect_list("count").alias("held"), F.first("restated").alias("restated"))
+               .withColumn("at", F.explode(F.array_distinct(F.transform(
+                   "held", lambda c: F.when(c["batch"] < begin, c["batch"] + span).otherwise(c["batch"])))))
+               .where((F.col("at") <= last) & since))
+    shown = changed.select("adid", "at", F.filter("held", lambda c: (c["batch"] <= F.col("at")) & (c["batch"] > F.col("at") - span)).alias("shown"))
+    series = F.transform(F.array_sort(F.array_distinct("shown.hm")), lambda hm: F.struct(hm.alias("hm"), F.aggregate(
+        "shown", F.lit(0).cast("bigint"), lambda n, c: n + F.when(c["hm"] == hm, c["clicks"]).otherwise(0)).alias("clicks")))
+    return shown.select(F.timestamp_millis((F.col("at") + 1) * batch_ms).alias("as_of"), "adid", series.cast(TREND_SERIES).alias("series"))
 
 
 def trend_at(changes: DataFrame, as_of) -> DataFrame:
@@ -258,15 +264,14 @@ class LiveTrend:
         last = max((b for b in (after, arrived) if b is not None), default=None)
         if last is None:
             return
-        fresh = clicks.groupBy("batch", "adid", "hm").agg(F.count(F.lit(1)).alias("clicks")).persist()
-        counts = (self.recent.read(batch_id - 1).unionByName(fresh)
-                  .groupBy("batch", "adid", "hm").agg(F.sum("clicks").alias("clicks"))).persist()
-        self.changes.write(trend_changes(counts, fresh, after, last, self.batch_ms), batch_id)
+        fresh = clicks.select("batch", "adid", "hm", F.lit(1).cast("bigint").alias("clicks"), F.lit(True).alias("fresh"))
+        counts = (self.recent.read(batch_id - 1).withColumn("fresh", F.lit(False)).unionByName(fresh)
+                  .groupBy("batch", "adid", "hm").agg(F.sum("clicks").alias("clicks"), F.max("fresh").alias("fresh"))).persist()
+        self.changes.write(trend_changes(counts, after, last, self.batch_ms), batch_id)
         # One window more than is shown: clicks that leave it are still to be
         # reported, and late files may restate it.
         self.recent.write(counts.where(F.col("batch") > last - 2 * window_batches(self.batch_ms)), batch_id)
         self.latest.write(spark.createDataFrame([(last,)], "batch bigint"), batch_id)
-        fresh.unpersist()
         counts.unpersist()
 
     def current(self) -> DataFrame:
@@ -371,7 +376,7 @@ def start_live_ad_trend(spark: SparkSession, source: str, state: str, *,
     def handle(batch: DataFrame, batch_id: int) -> None:
         arrived = batch.select("seq", "arrival_ts", "value").persist()
         records = land(arrived.where(F.col("seq").isNotNull()), batch_id, landed).drop("arrival_hour")
-        clicks = B.with_batch(K.parse_clicks(records), batch_ms)
+        clicks = B.with_batch(K.typed_clicks(records), batch_ms)
         trend.update(clicks.select("batch", "adid", C.utc_minute_label(F.col("ts_ms")).alias("hm")), arrived, batch_id)
         if show_trend:
             trend.current().show(10, truncate=False)

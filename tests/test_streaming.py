@@ -274,3 +274,12 @@ def test_clicks_without_a_valid_day_add_up(spark, scratch):
         _made_up_log(source, f"{order}.parquet", [(3 * order + i, order, f"{9 * 10 ** 18} a c u ad") for i in range(3)], order)
         SC.start_running_geo_totals(spark, source, geo, state).awaitTermination()
     assert [tuple(r) for r in SC.geo_counter_log(spark, state, geo).current().collect()] == [(None, "a", "c", "ad", 6)]
+
+
+def test_trend_changes_gather_counts_once(spark):
+    counts = spark.createDataFrame([(b, "ad", "10:00", 1, True) for b in (0, 1, 45)],
+                                   "batch bigint, adid string, hm string, clicks bigint, fresh boolean")
+    changes = SC.trend_changes(counts, None, 100, 3000)
+    assert changes._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    got = {int(r.as_of.replace(tzinfo=dt.timezone.utc).timestamp()) // 3 - 1: [x.clicks for x in r.series] for r in changes.collect()}
+    assert got == {0: [1], 1: [2], 40: [1], 41: [], 45: [1], 85: []}
