@@ -42,17 +42,18 @@ def with_batch(clicks: DataFrame, batch_ms: int = DEFAULT_BATCH_MS) -> DataFrame
     return clicks.withColumn("batch", C.arrival_batch(F.col("arrival_ms"), batch_ms))
 
 
-def _crossings(key_batches: DataFrame, threshold: int) -> DataFrame:
-    """(userid, batch) rows where a key's counter reaches the threshold."""
+def _crossings(key_batches: DataFrame, negative: DataFrame, threshold: int) -> DataFrame:
+    """(userid, batch) rows where a key's counter reaches the threshold;
+    ``negative`` has the keys whose counter starts below zero."""
     order = Window.partitionBy(*USER_KEY).orderBy("batch")
     running = Window.partitionBy(*USER_KEY).orderBy("batch").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     total = F.col("base") + F.sum("n").over(running)
-    bounded = (key_batches.where(F.col("base") >= 0)
+    bounded = (key_batches
                .withColumn("rn", F.row_number().over(order))
                .where(F.col("rn") <= threshold)
                .withColumn("counter", total))
-    unbounded = key_batches.where(F.col("base") < 0).withColumn("counter", total)
+    unbounded = negative.withColumn("counter", total)
     # Each branch keeps its key partitioning through both windows; the
     # union comes after, so no second shuffle.
     return (bounded.select("userid", "batch", "counter")
@@ -65,13 +66,16 @@ def _new_bans(kept: DataFrame, base_counts: DataFrame, threshold: int) -> DataFr
     """(userid, ban_batch) from clicks (with dt and batch) of users not yet
     banned, with counters starting at ``base_counts`` (dt, userid, adid,
     clicks)."""
-    # Pre-aggregate to one row per (key, batch) before the ranking shuffle.
-    per_batch = kept.groupBy(*USER_KEY, "batch").agg(F.count(F.lit(1)).alias("n"))
     base = (base_counts.groupBy(*USER_KEY)
             .agg(F.sum(F.coalesce(F.col("clicks"), F.lit(0))).alias("base")))
+    # Pre-aggregate to one row per (key, batch) before the ranking shuffle.
+    per_batch = kept.groupBy(*USER_KEY, "batch").agg(F.count(F.lit(1)).alias("n"))
     with_base = (per_batch.join(base, USER_KEY, "left")
                  .withColumn("base", F.coalesce(F.col("base"), F.lit(0))))
-    return (_crossings(with_base, threshold)
+    # Few keys start below zero: their clicks are picked out before counting.
+    negative = (kept.join(base.where("base < 0"), USER_KEY).groupBy(*USER_KEY, "batch", "base")
+                .agg(F.count(F.lit(1)).alias("n")))
+    return (_crossings(with_base.where("base >= 0"), negative, threshold)
             .groupBy("userid").agg(F.min("batch").alias("ban_batch")))
 
 

@@ -317,16 +317,18 @@ def start_monitor_clicks(spark: SparkSession, source: str, blacklist: DataFrame,
         arrived = batch.select("seq", "arrival_ts", "value").persist()
         records = land(arrived.where(F.col("seq").isNotNull()), batch_id, st.landed).drop("arrival_hour").persist()
         st.rejects.write(K.reject_click_lines(records), batch_id)
-        clicks = K.parse_clicks(records).persist()
+        clicks = K.typed_clicks(records).persist()
         touched = C.utc_day(F.col("ts_ms"))
         days = [r[0] for r in clicks.select(touched).distinct().collect()]
         timed = K.with_time_keys(clicks)
-        base = st.user_totals.previous(timed, days, batch_id).select(*B.USER_KEY, "clicks")
+        base = (st.user_totals.previous(timed, days, batch_id).select(*B.USER_KEY, "clicks")
+                .where("clicks is not null").persist())
         prior_bans = st.bans.read(before=batch_id).drop(BATCH_ID)
         accepted, bans = B.monitor_step(clicks, blacklist, base, prior_bans, threshold, batch_ms)
         bans = bans.persist()
-        accepted = accepted.persist()
         st.bans.write(bans, batch_id)
+        # Planned once the bans are there: they are few, the clicks many.
+        accepted = accepted.persist()
         # The first micro-batch also lists whom the job started with.
         listed = bans.select("userid") if batch_id else bans.select("userid").union(blacklist.select("userid"))
         st.blacklist.write(listed.distinct(), batch_id)
@@ -335,7 +337,7 @@ def start_monitor_clicks(spark: SparkSession, source: str, blacklist: DataFrame,
         st.trend.update(accepted, arrived, batch_id)
         if show_trend:
             st.trend.current().show(10, truncate=False)
-        for df in (accepted, bans, clicks, records, arrived):
+        for df in (accepted, bans, base, clicks, records, arrived):
             df.unpersist()
 
     stream = read_stream(spark, source, "click_log", fmt=fmt, options=options, max_files_per_trigger=max_files_per_trigger)

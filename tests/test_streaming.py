@@ -283,3 +283,8 @@ def test_trend_changes_gather_counts_once(spark):
     assert changes._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     got = {int(r.as_of.replace(tzinfo=dt.timezone.utc).timestamp()) // 3 - 1: [x.clicks for x in r.series] for r in changes.collect()}
     assert got == {0: [1], 1: [2], 40: [1], 41: [], 45: [1], 85: []}
+
+
+def test_monitor_looks_for_copies_only_when_landing(spark, monkeypatch):
+    monkeypatch.delattr(SC.K, "parse_clicks")
+    assert P.monitor_clicks(spark, data_dir("sf0.001")).count()
