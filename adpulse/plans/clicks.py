@@ -89,14 +89,25 @@ def dynamic_blacklist(spark: SparkSession, base: str,
                                read_table(spark, base, "user_ad_count"), threshold, batch_ms)
 
 
+def monitored(spark: SparkSession, base: str, threshold: int = B.DEFAULT_THRESHOLD,
+              batch_ms: int = B.DEFAULT_BATCH_MS, clicks: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """All valid clicks and the monitor's bans over them, for jobs that need
+    both.  The bans are saved, so that Spark knows how few they are and need
+    not shuffle the clicks to meet them.  ``clicks`` are the log's valid
+    clicks, each once, where a job has them already."""
+    clicks = monitor_clicks_input(spark, base) if clicks is None else cut_lineage(clicks)
+    path = os.path.join(run_path(spark, "click_bans"), "bans")
+    write_table(B.dynamic_blacklist(clicks, read_table(spark, base, "black_list"),
+                                    read_table(spark, base, "user_ad_count"), threshold, batch_ms), path)
+    return clicks, spark.read.parquet(path)
+
+
 def accepted(spark: SparkSession, base: str, threshold: int = B.DEFAULT_THRESHOLD,
-             batch_ms: int = B.DEFAULT_BATCH_MS) -> DataFrame:
-    """Accepted clicks (with batch) of the monitor over the whole log."""
-    clicks = monitor_clicks_input(spark, base)
-    blacklist = read_table(spark, base, "black_list")
-    bans = B.dynamic_blacklist(clicks, blacklist, read_table(spark, base, "user_ad_count"),
-                               threshold, batch_ms)
-    return B.accepted_clicks(clicks, blacklist, bans, batch_ms)
+             batch_ms: int = B.DEFAULT_BATCH_MS, clicks: DataFrame | None = None) -> DataFrame:
+    """Accepted clicks (with batch) of the monitor over the whole log;
+    ``clicks`` as for :func:`monitored`."""
+    clicks, bans = monitored(spark, base, threshold, batch_ms, clicks)
+    return B.accepted_clicks(clicks, read_table(spark, base, "black_list"), bans, batch_ms)
 
 
 def accepted_clicks(spark: SparkSession, base: str) -> DataFrame:

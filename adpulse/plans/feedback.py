@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.functions.clicks import epoch_ms, utc_day
+from adpulse.operators import blacklist as B
 from adpulse.operators import click_model as CM
 from adpulse.operators import feedback as Fb
 from adpulse.operators import profiles as Pr
@@ -26,29 +27,38 @@ def _impressions(spark: SparkSession, base: str) -> DataFrame:
                                   spark.read.parquet(os.path.join(base, "click_callbacks.parquet")))
 
 
-def ctr_feedback(spark: SparkSession, base: str, prior_weight: float = 100.0, out: str | None = None) -> DataFrame:
+def ctr_feedback(spark: SparkSession, base: str, prior_weight: float = 100.0, out: str | None = None,
+                 bans: DataFrame | None = None) -> DataFrame:
     """Each ad's click-through rate, refreshed from logged impressions and the
     clicks reported on them.  Impressions of users on the click monitor's
     final blacklist do not count.  The rates are saved in ``out``, which must
-    not exist yet, for ``serving.score_ads`` to read."""
+    not exist yet, for ``serving.score_ads`` to read.  ``bans`` are the click
+    monitor's, if they are known already."""
+    if bans is None:
+        bans = click_plans.dynamic_blacklist(spark, base)
+    banned = B.final_click_blacklist(read_table(spark, base, "black_list"), bans)
     users = read_table(spark, base, "ad_requests").select("request_id", "userid")
     fair = (_impressions(spark, base).join(users, "request_id", "left")
-            .join(click_plans.final_click_blacklist(spark, base).select("userid").distinct(), "userid", "left_anti"))
+            .join(banned.select("userid").distinct(), "userid", "left_anti"))
     rates = Fb.refreshed_ctr(fair.select("ad_id", "clicked"), Pr.ad_ctr_values(read_table(spark, base, "kv_dump")), prior_weight)
     path = out or os.path.join(run_path(spark, "ctr_feedback"), "rates")
     write_table(rates, path, mode="error")
     return spark.read.parquet(path)
 
 
-def realtime_user_targeting(spark: SparkSession, base: str, lookback_ms: int = HOUR_MS) -> DataFrame:
+def realtime_user_targeting(spark: SparkSession, base: str, lookback_ms: int = HOUR_MS,
+                            monitored: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """(userid, label, clicks, known): the labels of ads that users clicked in
-    the last hour of the log, and whether their stored profile has them."""
+    the last hour of the log, and whether their stored profile has them.
+    ``monitored`` are the log's clicks and bans, if they are known already."""
+    clicks, bans = monitored or click_plans.monitored(spark, base)
+    accepted = B.accepted_clicks(clicks, read_table(spark, base, "black_list"), bans)
     names = read_table(spark, base, "label_name").select(F.col("id").alias("label_id"), F.rtrim("name").alias("label"))
     ad_labels = (read_table(spark, base, "advertisement_label")
                  .select(F.col("advertisement_id").cast("string").alias("adid"), "label_id")
                  .join(names.where("label <> ''"), "label_id").select("adid", "label").distinct())
-    latest = click_plans.parse_clicks(spark, base).agg(F.max("arrival_ms")).scalar()
-    recent = Fb.recent_user_labels(click_plans.accepted(spark, base), ad_labels, latest - F.lit(lookback_ms))
+    latest = clicks.agg(F.max("arrival_ms")).scalar()
+    recent = Fb.recent_user_labels(accepted, ad_labels, latest - F.lit(lookback_ms))
     known = Pr.user_label_profiles(read_table(spark, base, "kv_dump")).select("userid", "label").distinct().withColumn("known", F.lit(True))
     return (recent.join(known, ["userid", "label"], "left")
             .select("userid", "label", "clicks", F.coalesce("known", F.lit(False)).alias("known")))
@@ -59,8 +69,11 @@ def refresh_profile_store(spark: SparkSession, base: str) -> DataFrame:
     those of recent clicks, refreshed click-through rates, and the request
     blacklist with its new bans.  Saves an export for the ad server."""
     kv = read_table(spark, base, "kv_dump")
-    users = Pr.user_label_profiles(kv).unionByName(realtime_user_targeting(spark, base).select("userid", "label"))
-    store = Pr.profile_store(users, Pr.page_label_profiles(kv), ctr_feedback(spark, base), serving.updated_request_blacklist(spark, base))
+    # Both feedback loops leave out whom the click monitor bans; it runs once.
+    monitored = click_plans.monitored(spark, base)
+    users = Pr.user_label_profiles(kv).unionByName(realtime_user_targeting(spark, base, monitored=monitored).select("userid", "label"))
+    store = Pr.profile_store(users, Pr.page_label_profiles(kv), ctr_feedback(spark, base, bans=monitored[1]),
+                             serving.updated_request_blacklist(spark, base))
     path = run_path(spark, "profile_store")
     write_table(store, f"{path}/store")
     saved = spark.read.parquet(f"{path}/store")

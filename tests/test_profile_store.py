@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from adpulse.operators import blacklist
 from adpulse.operators import profiles as Pr
 from adpulse.plans import feedback as P
 from adpulse.plans import serving
@@ -39,3 +40,10 @@ def test_lists_and_rates_by_hand(spark):
         ("label:page:http://x.test/:1", ("c",)), ("label:userId:u", ("a", "b"))]
     text = {r.store_key: r.store_values[0] for r in Pr.store_export(store).where("store_key like 'ctr:%'").collect()}
     assert text == {"ctr:1": "0.0005", "ctr:2": "1.0E-30", "ctr:3": "0.0", "ctr:5": "0.3333333333333333"}
+
+
+def test_refresh_runs_the_click_monitor_once(spark, monkeypatch):
+    runs, find_bans = [], blacklist.dynamic_blacklist
+    monkeypatch.setattr(blacklist, "dynamic_blacklist", lambda *args: runs.append(args) or find_bans(*args))
+    assert P.refresh_profile_store(spark, data_dir("sf0.001")).count()
+    assert len(runs) == 1
