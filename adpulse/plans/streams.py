@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.functions.clicks import epoch_ms, utc_day
+from adpulse.operators import clicks as K
 from adpulse.operators import profiles as Pr
 from adpulse.plans import clicks as click_plans
 from adpulse.plans.clicks import ACCEPTED_TIMED_CLICKS_SQL, TIMED_CLICKS_SQL
@@ -77,13 +78,14 @@ def counter_log_compaction(spark: SparkSession, base: str) -> DataFrame:
     into one snapshot each, together with the user change log and the landed
     records.  The last day on which records arrived is still open."""
     records = read_table(spark, base, "click_log")
-    clicks = cut_lineage(click_plans.accepted(spark, base))
     state = run_path(spark, "counter_logs")
     regional, users, landed = (make(spark, f"{state}/{name}") for make, name in (
         (SL.geo_change_log, "regional"), (SL.user_change_log, "users"), (SL.record_log, "landed")))
+    SL.log_records(landed, records)
+    # Landed records are there once, so their clicks need no further look for copies.
+    clicks = cut_lineage(click_plans.accepted(spark, base, clicks=K.typed_clicks(landed.read())))
     SL.log_changes(regional, clicks)
     SL.log_changes(users, clicks)
-    SL.log_records(landed, records)
     open_day = records.agg(utc_day(epoch_ms(F.max("arrival_ts")))).first()[0] or ""
     for log in (regional, users, landed):
         log.compact(open_day)

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from adpulse.operators import clicks
 from adpulse.plans import streams as P
 from adpulse.sources.commits import Markers
 from adpulse.sources.tables import read_table
@@ -74,3 +75,8 @@ def test_landed_records_stay_whole(spark, scratch):
     SL.log_records(log, records)
     log.compact("2026-03-04")
     assert rows_of_spark(log.read().drop("day")) == rows_of_spark(records.select("seq", "arrival_ts", "value").distinct())
+
+
+def test_compaction_looks_for_copies_only_when_landing(spark, monkeypatch):
+    monkeypatch.delattr(clicks, "parse_clicks")
+    assert P.counter_log_compaction(spark, data_dir("sf0.001")).count()
