@@ -14,11 +14,14 @@ The request limit bounds n: a user gets at most five ads a minute.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 USER_DAY = ["userid", "day"]
+TURN_COLUMNS = [*USER_DAY, "request_id", "labels", "label", "ad_id", "score"]
 ANY_LABEL = ""  # stands for the whole catalog; no profile has an empty label
 
 
@@ -48,32 +51,39 @@ def best_ads_by_label(catalog: DataFrame, scored: DataFrame, depth: int) -> Data
 
 
 def _in_turn(cap: int):
-    """Decide one user day: each request takes its best ad below the cap."""
-
-    def decide(requests: pd.DataFrame, lists: pd.DataFrame) -> pd.DataFrame:
-        ads = {label: list(zip(ids, scores)) for label, ids, scores in zip(lists["label"], lists["ad_ids"], lists["scores"])}
-        start = dict.fromkeys(ads, 0)  # ads before it have reached the cap
-        shown: dict[int, int] = {}
-        chosen = []
-        requests = requests.sort_values(["req_ts", "request_id"])
-        for labels in requests["labels"]:
-            best = None
-            for label in labels:
-                found = ads.get(label, [])
-                at = start.get(label, 0)
-                while at < len(found) and shown.get(found[at][0], 0) >= cap:
-                    at += 1
-                start[label] = at
-                if at < len(found):
-                    ad, score = found[at]
-                    best = min(best, (-score, ad)) if best else (-score, ad)
-            if best:
-                shown[best[1]] = shown.get(best[1], 0) + 1
-            chosen.append(best)
-        return pd.DataFrame({
-            "request_id": requests["request_id"].to_numpy(),
-            "ad_id": pd.array([int(c[1]) if c else None for c in chosen], dtype="Int64"),
-            "score": pd.array([float(-c[0]) if c else None for c in chosen], dtype="Float64")})
+    """Decide user days one after the other: each request takes its best ad
+    below the cap.  A user day's ad lists come before its requests."""
+
+    def decide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        user_day = None
+        for rows in batches:
+            requests, chosen = [], []
+            for user, day, request, labels, label, ids, scores in zip(*(rows[c] for c in TURN_COLUMNS)):
+                if (user, day) != user_day:
+                    user_day = user, day
+                    ads: dict[str, tuple] = {}
+                    start: dict[str, int] = {}  # ads before it have reached the cap
+                    shown: dict[int, int] = {}
+                if label is not None:
+                    ads[label] = ids, scores
+                    continue
+                best = None
+                for wanted in labels:
+                    found, score = ads.get(wanted, ((), ()))
+                    at = start.get(wanted, 0)
+                    while at < len(found) and shown.get(found[at], 0) >= cap:
+                        at += 1
+                    start[wanted] = at
+                    if at < len(found):
+                        best = min(best, (-score[at], found[at])) if best else (-score[at], found[at])
+                if best:
+                    shown[best[1]] = shown.get(best[1], 0) + 1
+                requests.append(request)
+                chosen.append(best)
+            yield pd.DataFrame({
+                "request_id": pd.array(requests, dtype="int64"),
+                "ad_id": pd.array([int(c[1]) if c else None for c in chosen], dtype="Int64"),
+                "score": pd.array([float(-c[0]) if c else None for c in chosen], dtype="Float64")})
 
     return decide
 
@@ -81,11 +91,15 @@ def _in_turn(cap: int):
 def choose_in_turn(requests: DataFrame, days: DataFrame, best: DataFrame, cap: int) -> DataFrame:
     """(request_id, ad_id, score) for ``requests`` (request_id, userid, day,
     req_ts, labels), decided in time order within each of ``days``; the ad is
-    null if all of a request's ads have reached the cap."""
+    null if all of a request's ads have reached the cap.
+
+    Each task walks through its sorted user days: there are far more of them
+    than could each be handed to Python as a group of its own.
+    """
     keyed = requests.withColumn("labels", F.when(F.size("labels") > 0, F.col("labels")).otherwise(F.array(F.lit(ANY_LABEL))))
     wanted = keyed.select(*USER_DAY, F.explode("labels").alias("label")).distinct().join(days, USER_DAY)
     lists = (wanted.join(best, "label").withColumn("ads", F.slice("ads", F.lit(1), F.col("depth")))
-             .select(*USER_DAY, "label", "ads.ad_id", "ads.score")
-             .toDF("list_userid", "list_day", "label", "ad_ids", "scores"))  # new names: both sides stem from one table
-    return (keyed.groupBy(*USER_DAY).cogroup(lists.groupBy("list_userid", "list_day"))
-            .applyInPandas(_in_turn(cap), "request_id bigint, ad_id bigint, score double"))
+             .select(*USER_DAY, F.lit(0).cast("bigint").alias("request_id"), "label", "ads.ad_id", "ads.score"))
+    turns = (keyed.select(*USER_DAY, "req_ts", "request_id", "labels").unionByName(lists, allowMissingColumns=True)
+             .repartition(*USER_DAY).sortWithinPartitions(*USER_DAY, F.col("label").isNull(), "req_ts", "request_id"))
+    return turns.select(*TURN_COLUMNS).mapInPandas(_in_turn(cap), "request_id bigint, ad_id bigint, score double")

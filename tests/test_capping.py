@@ -56,3 +56,14 @@ def test_ads_run_out_in_time_order(spark):
     scored = spark.createDataFrame([(1, 9.0), (2, 5.0), (3, 0.0)], "ad_id bigint, score double")
     chosen = Cp.choose_in_turn(requests, days, Cp.best_ads_by_label(catalog, scored, 5), cap=1)
     assert {r.request_id: r.ad_id for r in chosen.collect()} == {1: 1, 2: None, 3: 2, 4: None, 5: 3}
+
+
+def test_user_days_share_tasks_without_groups(spark):
+    # Made-up requests of two users, each shown both ads once.
+    requests = spark.createDataFrame([(10 * u + i, f"u{u}", "d", i, ["x"]) for u in (1, 2) for i in (1, 2, 3)],
+                                     "request_id bigint, userid string, day string, req_ts bigint, labels array<string>")
+    days = spark.createDataFrame([("u1", "d", 3), ("u2", "d", 3)], "userid string, day string, depth int")
+    best = spark.createDataFrame([("x", [(7, 2.0), (8, 1.0)])], "label string, ads array<struct<ad_id:bigint,score:double>>")
+    chosen = Cp.choose_in_turn(requests, days, best, cap=1)
+    assert "Group" not in chosen._jdf.queryExecution().executedPlan().toString()
+    assert {r.request_id: r.ad_id for r in chosen.collect()} == {11: 7, 12: 8, 13: None, 21: 7, 22: 8, 23: None}
