@@ -177,6 +177,20 @@ def test_passages_between_first_and_last_document(spark, monkeypatch, block):
     assert got == {(i + 50, i + 60, 80, 130) for i in range(0, 1000, 100)}
 
 
+def test_every_link_between_passages_joins_their_classes(spark):
+    """Versions 50, 70, 55 and 60 differ by one word each from the one before,
+    and from all others by more than the threshold allows."""
+    edits = {1: [9, 10, 11], 50: [], 70: [25], 55: [12, 25], 60: [12, 25, 38], 99: [38, 39, 40]}
+    texts = {i + k: f"{prose(80, 5000 + i + k)} {edited(prose(50, i), places)} {prose(80, 7000 + i + k)}"
+             for i in range(0, 2000, 100) for k, places in edits.items()}
+    rows = passages.shared_passages(frame(spark, texts)).collect()
+    links = {(r.doc_id, r.match_id) for r in rows}
+    for i in range(0, 2000, 100):
+        assert {(i + a, i + b) for a, b in ((50, 70), (70, 55), (55, 60))} <= links
+    assert {(r.doc_id, r.class_id, r.class_begin) for r in rows} == {
+        (i + k, i + 50, 80) for i in range(0, 2000, 100) for k in (50, 55, 60, 70)}
+
+
 def test_passages_in_reverse_order():
     """Side by side in both documents, and once more further on."""
     a, b, other = (np.random.default_rng(i).integers(0, 1 << 60, 60, dtype=np.uint64) for i in range(3))
