@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 SLOT_BITS = 26
 #: Bits of one bitmap as Spark's bitmap functions build them.
 _BITMAP = 1 << 15
+#: Bits that reach Spark's driver at once, 16 MB of them.
+_PART = 1 << 27
 
 
 def collect_slots(slots: DataFrame, slot_bits: int = SLOT_BITS) -> np.ndarray:
@@ -22,7 +24,8 @@ def collect_slots(slots: DataFrame, slot_bits: int = SLOT_BITS) -> np.ndarray:
     bitmaps = (slots.groupBy(F.bitmap_bucket_number(place).alias("number"))
                .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")))
     out = np.zeros(max(1, (1 << slot_bits) // _BITMAP) * _BITMAP // 8, np.uint8)
-    for row in bitmaps.toLocalIterator():
+    # Each partition is fetched by a job of its own, so there are few.
+    for row in bitmaps.repartition(max(1, (1 << slot_bits) // _PART)).toLocalIterator():
         at = (row["number"] - 1) * _BITMAP // 8
         out[at:at + _BITMAP // 8] = np.frombuffer(row["bits"], np.uint8)
     return out

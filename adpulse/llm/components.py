@@ -31,10 +31,10 @@ def component_ids(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
                         .where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     while True:
         # Done when no node has two parents and no parent has a parent.
-        parents = links.groupBy("a").agg(F.count("*").alias("n"))
-        open_ends = parents.where("n > 1").select("a").union(
-            links.select(F.col("b").alias("a")).join(parents.select("a"), "a", "left_semi"))
-        if open_ends.isEmpty():
+        ends = (links.select(F.col("a").alias("node"), F.lit(1).alias("parents"), F.lit(0).alias("children"))
+                .union(links.select("b", F.lit(0), F.lit(1)))
+                .groupBy("node").agg(F.sum("parents").alias("parents"), F.sum("children").alias("children")))
+        if not ends.where("parents > 1 or parents = 1 and children > 0").count():
             break
         links = cut_lineage(_stars(links))
     roots = links.select(F.col("b").alias("node")).distinct()

@@ -254,13 +254,29 @@ def _partners(own: np.ndarray | None, doc: np.ndarray, part: np.ndarray, near: n
         total = np.cumsum(np.pad(known, ((0, 0), (1, 0))), axis=1)
         return (total[:, width:] - total[:, :-width]).max(axis=1) >= threshold * width
 
+    # Of two sets this similar, the smaller one is as full of the other's as this.
+    full = 2 * threshold / (1 + threshold)
+
+    def rich(known: np.ndarray, again: np.ndarray) -> np.ndarray:
+        """Where some passage may be so full; a shingle said again does not count against it."""
+        total = np.cumsum(np.pad(np.where(known, 1 - full, np.where(again, 0, -full)), ((0, 0), (1, 0))), axis=1)
+        return (total[:, width:] - np.minimum.accumulate(total[:, :-width], axis=1)).max(axis=1) > -1e-9
+
+    order = np.argsort(near, axis=1, kind="stable")
+    ranked = np.take_along_axis(near, order, axis=1)
+    repeats = np.zeros(near.shape, bool)
+    np.put_along_axis(repeats, order[:, 1:], ranked[:, 1:] == ranked[:, :-1], axis=1)
+
     for i in np.flatnonzero(close.any(axis=1)):
         here, others = near[i][held[i]], np.flatnonzero(close[i] & (part != part[i]))
         others = others[dense(sets[np.ix_(others, slots[i])] & held[i])]
-        for j in others[dense(sets[i][slots[others]] & held[others])]:
-            if part[i] != part[j] and next(_shared(here, near[j][held[j]], [(0, len(here))], width, threshold), None):
-                part[part == part[j]] = part[i]
-                out.append((int(doc[i]), int(doc[j])))
+        others = others[dense(sets[i][slots[others]] & held[others])]
+        for some in np.split(others, range(256, len(others), 256)):
+            same = (near[i][:, None] == near[some][:, None, :]) & held[some][:, None, :]
+            for j in some[rich(same.any(axis=2), repeats[i]) | rich(same.any(axis=1), repeats[some])]:
+                if part[i] != part[j] and next(_shared(here, near[j][held[j]], [(0, len(here))], width, threshold), None):
+                    part[part == part[j]] = part[i]
+                    out.append((int(doc[i]), int(doc[j])))
     return out
 
 
@@ -270,9 +286,6 @@ def _pairs_in_blocks(members: DataFrame, across: bool, width: int, threshold: fl
     These are compared in blocks, which emit such pairs only: each block with
     itself or, ``across``, with all others.
     """
-    # Of those with the same words around, two documents stand for all.
-    members = cut_lineage(members.groupBy("value", "part", "near").agg(F.array_distinct(F.array(F.min("doc"), F.max("doc"))).alias("docs"))
-                          .select("value", "part", "near", F.explode("docs").alias("doc")))
     sizes = members.groupBy("value").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     placed = members.join(sizes, "value").withColumn("own", F.pmod(F.xxhash64("doc"), "blocks"))
     if across:
@@ -280,8 +293,10 @@ def _pairs_in_blocks(members: DataFrame, across: bool, width: int, threshold: fl
                   .where("own <> other"))
     else:
         placed = placed.withColumn("other", F.col("own"))
+    # Few bytes are much work here, so partitions are not put together by size.
+    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = (placed.select("value", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "doc", "part", "near")
-              .repartition("value", "low", "high").sortWithinPartitions("value", "low", "high", "doc"))
+              .repartition(partitions, "value", "low", "high").sortWithinPartitions("value", "low", "high", "doc"))
 
     def compare(batches):
         rest = None  # the last group may go on in the next batch
@@ -391,19 +406,29 @@ def shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", mi
     pairs = cut_lineage(_unordered(windows.select("doc", F.explode(F.array("low", "high")).alias("match")).where("doc <> match")))
     found = _compared(pairs, docs, width, threshold)
     classes = _classes(found)
+    # The first and the last document have been compared with all others.
+    between = windows.where("doc <> low and doc <> high")
     for across in (False, True):
-        inside = (windows["doc"] == classes["doc"]) & (windows["at"] >= classes["begin"]) & (windows["at"] <= classes["end"] - SHINGLE)
+        inside = (between["doc"] == classes["doc"]) & (between["at"] >= classes["begin"]) & (between["at"] <= classes["end"] - SHINGLE)
         # A document that shares nothing here is a class of its own.
-        part = F.coalesce(F.when(classes["doc"].isNotNull(), F.xxhash64("class_id", "class_begin")), F.xxhash64(windows["doc"]))
-        parts = windows.join(classes, inside, "left").groupBy("value", windows["doc"], "at").agg(F.min(part).alias("part"))
+        part = F.coalesce(F.when(classes["doc"].isNotNull(), F.xxhash64("class_id", "class_begin")), F.xxhash64(between["doc"]))
+        parts = between.join(classes, inside, "left").groupBy("value", between["doc"], "at").agg(F.min(part).alias("part"))
         mixed = parts.groupBy("value").agg(F.min("part").alias("a"), F.max("part").alias("b")).where("a < b").select("value")
         parts = cut_lineage(parts.join(mixed, "value", "left_semi"))
         asked = docs.where(among(F.col("doc"), parts.select("doc").distinct()))
         members = _windows(asked, run, width, parts.select("value").distinct(), int(np.ceil(width / threshold))).join(parts, ["value", "doc", "at"])
+        # Of those with the same words around, two documents stand for all.
+        members = cut_lineage(members.groupBy("value", "part", "near").agg(F.array_distinct(F.array(F.min("doc"), F.max("doc"))).alias("docs"))
+                              .select("value", "part", "near", F.explode("docs").alias("doc")))
         more = cut_lineage(_unordered(_pairs_in_blocks(members, across, width, threshold)).join(pairs, ["doc", "match"], "left_anti"))
         if not more.isEmpty():
             pairs, found = pairs.union(more), found.union(_compared(more, docs, width, threshold))
             classes = _classes(found)
+        # Only signatures of several blocks have anything left to compare.
+        wide = cut_lineage(members.groupBy("value").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK).select("value"))
+        if wide.isEmpty():
+            break
+        between = between.join(wide, "value", "left_semi")
     return (found.join(classes.withColumnsRenamed({"begin": "begin_word", "end": "end_word"}), ["doc", "begin_word", "end_word"])
             .select(F.col("doc").alias(key), "begin_word", "end_word", F.col("match").alias("match_id"), "match_begin", "match_end",
                     "similarity", "class_id", "class_begin"))

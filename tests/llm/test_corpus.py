@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from adpulse.llm import components, exact, jobs, mixing, near, passages, quality, ranking, tokens, toxicity
+from adpulse.llm.words import mix
 from tests.conftest import data_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, epoch int"
@@ -191,6 +192,28 @@ def test_every_link_between_passages_joins_their_classes(spark):
         (i + k, i + 50, 80) for i in range(0, 2000, 100) for k in (50, 55, 60, 70)}
 
 
+def test_versions_too_unlike_are_ruled_out_before_they_are_aligned(monkeypatch):
+    """Classes are those of all pairs, though few pairs are aligned."""
+    draw = np.random.default_rng(1)
+    base = draw.integers(1, 1 << 16, 121)
+    words = np.where(draw.random((80, 121)) < 0.06, draw.integers(1, 1 << 16, (80, 121)), base).astype(np.uint64)
+    near = np.maximum(sum(mix(words[:, k:k + 117] + np.uint64(k << 20)) for k in range(5)).astype(np.uint16), 1)
+    aligned, shared = [], passages._shared
+    monkeypatch.setattr(passages, "_shared", lambda *a: aligned.append(1) or shared(*a))
+    docs = np.arange(80)
+
+    def classes(pairs):
+        part = docs.copy()
+        for a, b in pairs:
+            part[part == part[b]] = part[a]
+        return {frozenset(np.flatnonzero(part == p).tolist()) for p in part}
+
+    got = passages._partners(None, docs, docs.copy(), near, 46, 0.8)
+    assert len(aligned) <= 2 * len(got) + 10
+    every = [(a, b) for a in docs for b in docs[:a] if next(shared(near[a], near[b], [(0, 117)], 46, 0.8), None)]
+    assert got and classes(got) == classes(every)
+
+
 def test_passages_in_reverse_order():
     """Side by side in both documents, and once more further on."""
     a, b, other = (np.random.default_rng(i).integers(0, 1 << 60, 60, dtype=np.uint64) for i in range(3))
